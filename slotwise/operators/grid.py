@@ -167,3 +167,20 @@ def unlisted_sheets(sheet_rows: DataFrame, sites: DataFrame) -> DataFrame:
         F.sum("_rows").cast("bigint").alias("rows"),
         F.max("_loaded").alias("last_loaded"),
     )
+
+
+def current_snapshot_sizes(sheet_rows: DataFrame, as_of: str | datetime | None) -> DataFrame:
+    """sheet_id and row_count (distinct rows) of every sheet's current snapshot.
+
+    Counted per (export, row block) first, so a huge snapshot is counted by
+    many tasks.
+    """
+    rows = loaded_rows(sheet_rows, as_of)
+    current = current_exports(export_heads(rows))
+    keyed = rows.join(current.select("export_id"), "export_id", "left_semi").select(
+        "sheet_id", "export_id", "row_idx"
+    )
+    distinct = keyed.distinct()
+    return distinct.groupBy("sheet_id", "export_id").agg(F.count(F.lit(1)).cast("int").alias("row_count")).select(
+        "sheet_id", "row_count"
+    )

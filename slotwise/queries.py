@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions import clock, text
-from slotwise.operators import grid, meetings, rows, schedule
+from slotwise.operators import grid, meetings, reports, rows, schedule
 from slotwise.session import use_utc
 from slotwise.sources import SourceTables
 
@@ -302,3 +302,50 @@ def unlisted_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exported sheets that no site publishes."""
     t = _tables(spark, source_dir)
     return grid.unlisted_sheets(t.sheet_rows, t.sites)
+
+
+# --------------------------------------------------------------- reports
+
+
+def row_counts(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Per-site raw, trimmed, kept and rejected-by-reason row counts."""
+    t = _tables(spark, source_dir)
+    assessed = rows.assess_rows(t.sheet_rows, t.sites, as_of)
+    snapshot_sizes = grid.current_snapshot_sizes(t.sheet_rows, as_of)
+    sites = rows.site_zones(t.sites, as_of).filter("zone_valid").select("site_id", "sheet_id")
+    return reports.row_counts(assessed, sites.join(snapshot_sizes, "sheet_id").select("site_id", "row_count"))
+
+
+def platform_mix(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Per site, meetings per connection platform and how many lack a link."""
+    return reports.platform_mix(_classified(spark, source_dir, as_of))
+
+
+def audience_mix(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Per site, meetings per audience restriction and open flag."""
+    return reports.audience_mix(_classified(spark, source_dir, as_of))
+
+
+def slot_histogram(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Per site, meetings per local weekday and hour of the sheet's clock."""
+    return reports.slot_histogram(_kept(spark, source_dir, as_of))
+
+
+def feedback_email_index(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Feedback addresses with how many sites and meetings name them."""
+    return reports.feedback_email_index(_classified(spark, source_dir, as_of))
+
+
+def shared_join_links(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Join links used on more than one sheet."""
+    return reports.shared_join_links(_kept(spark, source_dir, as_of))
+
+
+def duplicate_listings(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Meetings listed more than once on one site (same slot and link)."""
+    return reports.duplicate_listings(_kept(spark, source_dir, as_of))
+
+
+def reject_summary(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Rows and sites per validation outcome across all sites."""
+    return reports.reject_summary(_assessed(spark, source_dir, as_of))
