@@ -161,3 +161,39 @@ def site_status(
         F.when(F.col("zone_valid"), F.coalesce("_kept", F.lit(0))).cast("int").alias("meeting_count"),
         F.when(F.col("zone_valid"), F.coalesce("_rejected", F.lit(0))).cast("int").alias("rejected_count"),
     )
+
+
+def order_merged_meetings(merged: DataFrame) -> DataFrame:
+    """Add ``position`` to sheet and feed meetings of each site.
+
+    Order: next_occurrence ascending with nulls last, then source (sheet
+    before feed), then row_idx for sheet rows or feed_id, channel_pos,
+    session_pos for feed sessions. Sheet rows are blocked by row_idx, feed
+    sessions by feed, so every block holds a bounded number of rows.
+    """
+    keyed = merged.withColumns(
+        {
+            "_when": instant_sort_key("next_occurrence"),
+            "_block": F.when(
+                F.col("source") == 0, F.floor(F.col("row_idx") / F.lit(BLOCK_ROWS))
+            ).otherwise(F.col("feed_id")),
+        }
+    )
+    ranked = blocked_rank(
+        keyed,
+        group_cols=["site_id"],
+        block_cols=["_when", "source", "_block"],
+        order_within=[F.col("row_idx"), F.col("feed_id"), F.col("channel_pos"), F.col("session_pos")],
+        rank_col="position",
+    )
+    return ranked.drop("_when", "_block")
+
+
+def render_pages(documents: DataFrame, sites: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each document injected into its site's template: site_id, injected, page."""
+    paired = (
+        documents.join(sites.select("site_id", "template_key"), "site_id")
+        .join(templates.select("template_key", "html"), "template_key")
+    )
+    page, injected = inject(F.col("html"), F.col("document"))
+    return paired.select("site_id", injected.alias("injected"), page.alias("page"))

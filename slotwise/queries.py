@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions import clock, text
-from slotwise.operators import grid, meetings, reports, rows, schedule
-from slotwise.session import use_utc
+from slotwise.operators import feeds, grid, meetings, reports, rows, schedule
+from slotwise.plans import files, grid_store, publish
+from slotwise.session import shared_dir, use_utc
 from slotwise.sources import SourceTables
+from slotwise.streaming import refresh
 
 DEFAULT_AS_OF = "2025-01-08T17:00:00Z"
 
@@ -349,3 +351,187 @@ def duplicate_listings(spark: SparkSession, source_dir: str, as_of: Instant = DE
 def reject_summary(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
     """Rows and sites per validation outcome across all sites."""
     return reports.reject_summary(_assessed(spark, source_dir, as_of))
+
+
+# ------------------------------------------------------ documents and runs
+
+
+def _out(spark: SparkSession, job: str, source_dir: str) -> str:
+    """Output folder of a job under the shared folder, one per input folder."""
+    import hashlib
+
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/slotwise/{job}/{tag}"
+
+
+def schedule_json(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """The compact JSON schedule document of every ok site."""
+    inputs = publish.Inputs.of(_tables(spark, source_dir))
+    assessed, status = publish.evaluate(inputs, as_of)
+    ok = status.filter(F.col("status") == "ok").select("site_id")
+    return publish.documents_for(assessed, ok, as_of)
+
+
+def render_pages(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Every ok site's template with its schedule injected at the first marker."""
+    t = _tables(spark, source_dir)
+    return schedule.render_pages(schedule_json(spark, source_dir, as_of), t.sites, t.templates)
+
+
+def publish_schedules(
+    spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Scheduled run: publish every ok site's JSON and HTML; return site status."""
+    t = _tables(spark, source_dir)
+    return publish.publish(publish.Inputs.of(t), out_dir or _out(spark, "publish", source_dir), as_of)
+
+
+def publish_one_site(
+    spark: SparkSession,
+    source_dir: str,
+    site_id: str = "5b7f2c1e-0d3a-4e8b-9c61-a04f7d2e9b13",
+    as_of: Instant = DEFAULT_AS_OF,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Rebuild and publish one site on demand; return its status row."""
+    t = _tables(spark, source_dir)
+    return publish.publish_one(t, site_id, out_dir or _out(spark, "publish", source_dir), as_of)
+
+
+def gzip_json_sink(
+    spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF, folder: str | None = None
+) -> DataFrame:
+    """Gzip copies of every ok site's schedule document under ``folder``."""
+    t = _tables(spark, source_dir)
+    return publish.gzip_documents(t, folder or _out(spark, "schedules", source_dir), as_of)
+
+
+def changed_sites(
+    spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF, previous: Instant | None = None
+) -> DataFrame:
+    """Ok sites whose meeting list differs from the previous hourly run."""
+    return publish.changed_sites(_tables(spark, source_dir), as_of, previous)
+
+
+def forced_refresh(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Ok sites to republish: changed ones and those due a periodic refresh."""
+    return publish.forced_refresh(_tables(spark, source_dir), as_of)
+
+
+def current_grid_upsert(
+    spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF, store: str | None = None
+) -> DataFrame:
+    """Merge the exports loaded by as_of into the current-grid store; return it."""
+    t = _tables(spark, source_dir)
+    path = store or f"{_out(spark, 'current_grid', source_dir)}/{publish.run_stamp(as_of)}"
+    grid_store.merge_exports(grid.loaded_rows(t.sheet_rows, as_of), path)
+    return grid_store.current_grid_table(spark, path)
+
+
+def refresh_schedules_stream(
+    spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF, state_dir: str | None = None
+) -> DataFrame:
+    """Catch the refresh stream up on every export in ``source_dir`` and trigger
+    once at ``as_of``; return the status of that trigger."""
+    use_utc(spark)
+    base = state_dir or _out(spark, "refresh", source_dir)
+    fixed = clock.parse_instant(as_of)
+    query = refresh.start_refresh(
+        spark,
+        exports_dir=source_dir,
+        tables_dir=source_dir,
+        out_dir=f"{base}/out",
+        checkpoint_dir=f"{base}/state",
+        file_glob="sheet_rows.parquet",
+        clock=lambda: fixed,
+        available_now=True,
+    )
+    query.awaitTermination()
+    return refresh.last_status(spark, f"{base}/out", fixed).select(*publish.STATUS_COLUMNS)
+
+
+# ------------------------------------------------------------------ feeds
+
+
+def feed_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per distinct feed with its span and channel and session counts."""
+    return feeds.feed_scan(_tables(spark, source_dir).event_feeds)
+
+
+def ingest_event_feeds(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Flatten distinct feeds to sessions; write them and the unreadable starts."""
+    t = _tables(spark, source_dir)
+    folder = out_dir or _out(spark, "feeds", source_dir)
+    sessions = feeds.feed_sessions(t.event_feeds)
+    sessions.write.mode("overwrite").parquet(f"{folder}/sessions")
+    stored = spark.read.parquet(f"{folder}/sessions")
+    stored.filter(~F.col("valid")).write.mode("overwrite").parquet(f"{folder}/rejects")
+    return stored.select(
+        "feed_id", "site_id", "channel_pos", "session_pos", "title", "speaker", "start", "valid"
+    )
+
+
+def flatten_sessions(
+    spark: SparkSession,
+    source_dir: str,
+    prefix: str = feeds.DEFAULT_PREFIX,
+    contact_info: str | None = None,
+    fellowship: str = feeds.DEFAULT_FELLOWSHIP,
+) -> DataFrame:
+    """Each feed session as a published meeting with its channel's details."""
+    t = _tables(spark, source_dir)
+    return feeds.flatten_sessions(feeds.feed_sessions(t.event_feeds), prefix, contact_info, fellowship)
+
+
+def _feed_meetings_of_valid_sites(spark: SparkSession, source_dir: str, as_of: Instant, prefix: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    valid = rows.site_zones(t.sites, as_of).filter("zone_valid").select("site_id")
+    flat = feeds.flatten_sessions(feeds.feed_sessions(t.event_feeds), prefix)
+    return flat.join(valid, "site_id", "left_semi")
+
+
+def union_sessions(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Sheet meetings and feed meetings of every valid-zone site, duplicates kept."""
+    sheet = meetings.with_defaults(_kept(spark, source_dir, as_of)).select(
+        "site_id", "row_idx", F.col("name_out").alias("name"), "next_occurrence"
+    )
+    feed = _feed_meetings_of_valid_sites(spark, source_dir, as_of, feeds.DEFAULT_PREFIX).select(
+        "site_id", "feed_id", "channel_pos", "session_pos", "name", "next_occurrence"
+    )
+    return feeds.union_sessions(sheet, feed).select(
+        "site_id", "source", "row_idx", "feed_id", "channel_pos", "session_pos", "name", "next_occurrence"
+    )
+
+
+def publish_with_feeds(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: Instant = DEFAULT_AS_OF,
+    prefix: str = feeds.DEFAULT_PREFIX,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Every ok site's combined schedule of sheet meetings and feed sessions.
+
+    Writes the merged documents as ``<output_name>.json`` under ``out_dir``
+    and returns the ordered entries.
+    """
+    t = _tables(spark, source_dir)
+    inputs = publish.Inputs.of(t)
+    assessed, status = publish.evaluate(inputs, as_of)
+    ok = status.filter(F.col("status") == "ok").select("site_id")
+    sheet = meetings.sheet_meeting_json(rows.kept_rows(assessed).join(ok, "site_id", "left_semi")).select(
+        "site_id", "row_idx", F.col("name_out").alias("name"), "next_occurrence", "meeting_json"
+    )
+    flat = feeds.flatten_sessions(feeds.feed_sessions(t.event_feeds), prefix).join(ok, "site_id", "left_semi")
+    feed = feeds.feed_meeting_json(flat).select(
+        "site_id", "feed_id", "channel_pos", "session_pos", "name", "next_occurrence", "meeting_json"
+    )
+    folder = out_dir or _out(spark, "publish_with_feeds", source_dir)
+    ordered = schedule.order_merged_meetings(feeds.union_sessions(sheet, feed))
+    ordered = publish.persist(ordered, f"{folder}/runs/{publish.run_stamp(as_of)}/entries")
+    documents = schedule.site_documents(ordered, ok, as_of)
+    named = documents.join(t.sites.select("site_id", "output_name"), "site_id")
+    files.write_site_files(named, f"{folder}/site", "document", ".json").write.mode("overwrite").parquet(
+        f"{folder}/runs/{publish.run_stamp(as_of)}/published"
+    )
+    return ordered.select("site_id", "position", "source", "name", "next_occurrence")
