@@ -350,3 +350,85 @@ UNLISTED_SHEETS_SQL = """SELECT sheet_id, count(DISTINCT export_id)::BIGINT AS e
   count(DISTINCT (export_id, row_idx))::BIGINT AS rows, max(loaded_at) AS last_loaded
 FROM sheet_rows WHERE sheet_id NOT IN (SELECT sheet_id FROM sites WHERE sheet_id IS NOT NULL)
 GROUP BY sheet_id"""
+
+_FEED_STEPS = r"""
+feeds AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY feed_id) AS rn FROM event_feeds) WHERE rn = 1
+),
+chans AS (
+  SELECT feed_id, site_id, i - 1 AS channel_pos, channels[i] AS channel
+  FROM (SELECT *, generate_subscripts(channels, 1) AS i FROM feeds)
+),
+sess AS (
+  SELECT feed_id, site_id, channel_pos::INTEGER AS channel_pos, (j - 1)::INTEGER AS session_pos,
+    channel.connectionDetails AS conn, channel.sessions[j] AS s
+  FROM (SELECT *, generate_subscripts(channel.sessions, 1) AS j FROM chans)
+),
+sessions AS (
+  SELECT feed_id, site_id, channel_pos, session_pos, s.title AS title, s.speaker AS speaker,
+    CASE WHEN regexp_matches(s.startTimestamp,
+      '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$')
+      THEN TRY_CAST(s.startTimestamp AS TIMESTAMPTZ) END AS start,
+    conn.zoomId AS meeting_id, conn.zoomPassword AS password, conn.joinUrl AS join_url
+  FROM sess
+),
+flat AS (
+  SELECT feed_id, channel_pos, session_pos, site_id,
+    '\U0001f4fa ' || coalesce(title, '') || CASE WHEN speaker IS NOT NULL THEN ', with ' || speaker ELSE '' END AS name,
+    start AS next_occurrence
+  FROM sessions
+)
+"""
+_FEED_STEPS = _FEED_STEPS.replace("\\U0001f4fa", "\U0001f4fa")
+
+FEED_SCAN_SQL = "WITH " + _FEED_STEPS + r"""
+SELECT feed_id, site_id, title,
+  CASE WHEN regexp_matches(eventTimestamps.start, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$')
+       THEN TRY_CAST(eventTimestamps.start AS TIMESTAMPTZ) END AS event_start,
+  CASE WHEN regexp_matches(eventTimestamps."end", '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$')
+       THEN TRY_CAST(eventTimestamps."end" AS TIMESTAMPTZ) END AS event_end,
+  coalesce(len(channels), 0)::INTEGER AS channel_count,
+  coalesce(list_sum(list_transform(channels, lambda c: coalesce(len(c.sessions), 0))), 0)::INTEGER AS session_count
+FROM feeds"""
+
+INGEST_EVENT_FEEDS_SQL = "WITH " + _FEED_STEPS + """
+SELECT feed_id, site_id, channel_pos, session_pos, title, speaker, start, start IS NOT NULL AS valid FROM sessions"""
+
+FLATTEN_SESSIONS_SQL = "WITH " + _FEED_STEPS + """
+SELECT f.feed_id, f.channel_pos, f.session_pos, f.site_id, f.name, f.next_occurrence, 'zoom' AS platform,
+  false AS must_contact, s.meeting_id, s.password, s.join_url, NULL::VARCHAR AS contact_info, 'sa' AS fellowship,
+  false AS open_meeting, 'ALL' AS gender, 'en' AS language
+FROM flat f JOIN sessions s USING (feed_id, channel_pos, session_pos)"""
+
+UNION_SESSIONS_SQL = "WITH " + _STEPS + "," + _FEED_STEPS + """
+SELECT site_id, 0 AS source, row_idx, NULL::BIGINT AS feed_id, NULL::INTEGER AS channel_pos,
+  NULL::INTEGER AS session_pos, name_out AS name, next_occurrence FROM nexted
+UNION ALL
+SELECT site_id, 1, NULL, feed_id, channel_pos, session_pos, name, next_occurrence FROM flat
+WHERE site_id IN (SELECT site_id FROM zoned WHERE zone_valid)"""
+
+PUBLISH_WITH_FEEDS_SQL = "WITH " + _STEPS + "," + _STATUS + "," + _FEED_STEPS + """,
+entries AS (
+  SELECT site_id, 0 AS source, row_idx, NULL::BIGINT AS feed_id, NULL::INTEGER AS channel_pos,
+    NULL::INTEGER AS session_pos, name_out AS name, next_occurrence FROM nexted
+  UNION ALL
+  SELECT site_id, 1, NULL, feed_id, channel_pos, session_pos, name, next_occurrence FROM flat
+)
+SELECT site_id,
+  row_number() OVER (PARTITION BY site_id ORDER BY next_occurrence ASC NULLS LAST, source, row_idx,
+                     feed_id, channel_pos, session_pos)::INTEGER AS position,
+  source, name, next_occurrence
+FROM entries WHERE site_id IN (SELECT site_id FROM status WHERE status = 'ok')"""
+
+CURRENT_GRID_UPSERT_SQL = _with(
+    """SELECT r.sheet_id, r.export_id, r.row_idx, r.row_count, r.cells, h.exported_at
+FROM ranked r JOIN cur USING (export_id, sheet_id) JOIN heads h USING (export_id, sheet_id)"""
+)
+
+REFRESH_SCHEDULES_STREAM_SQL = PUBLISH_SCHEDULES_SQL
+
+PUBLISH_ONE_SITE_SQL = (
+    "WITH " + _STEPS + "," + _STATUS
+    + "SELECT site_id, status, meeting_count, rejected_count FROM status"
+    + " WHERE site_id = '5b7f2c1e-0d3a-4e8b-9c61-a04f7d2e9b13'"
+)

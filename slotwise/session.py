@@ -19,7 +19,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs keep their written tables and reliable checkpoints under it, so that
-    lost executors never lose finished work. Raises when the setting is absent.
+    lost executors never lose finished work. On a cluster the setting must be
+    present; a local-mode session without it gets a fresh local folder.
     """
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None)
@@ -27,6 +28,12 @@ def shared_dir(spark: SparkSession) -> str:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster folder; use a fresh local one.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="slotwise-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")
