@@ -13,7 +13,7 @@ import zoneinfo
 from datetime import datetime
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions import clock, text
@@ -41,6 +41,20 @@ def iana_zones() -> tuple[str, ...]:
     return tuple(sorted(zoneinfo.available_timezones()))
 
 
+@lru_cache(maxsize=1)
+def _zone_list_sql() -> str:
+    # Zone ids hold only letters, digits, '/', '_', '+' and '-', so quoting is safe.
+    return ", ".join(f"'{z}'" for z in iana_zones())
+
+
+def is_iana_zone(zone_sql: str) -> Column:
+    """True when the SQL expression ``zone_sql`` names an IANA zone (exact case).
+
+    Written as one IN list, which the optimizer turns into a hash-set lookup.
+    """
+    return F.expr(f"coalesce({zone_sql} IN ({_zone_list_sql()}), false)")
+
+
 def name_columns(trimmed: DataFrame) -> DataFrame:
     """The first eight cells as nullable text columns (empty text is null)."""
     return trimmed.select(
@@ -54,7 +68,7 @@ def site_zones(sites: DataFrame, as_of: str | datetime) -> DataFrame:
     """Sites with ``zone`` (timezone, default America/New_York), ``zone_valid``
     and, for valid zones, ``week_start``: the local Monday of as_of's week."""
     zone = clock.zone_or_default(F.col("timezone"))
-    valid = zone.isin(list(iana_zones()))
+    valid = is_iana_zone(f"coalesce(timezone, '{clock.DEFAULT_ZONE}')")
     safe_zone = F.when(valid, zone)
     return sites.select(
         "*",

@@ -122,32 +122,17 @@ def template_scan(templates: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def site_status(
-    sites: DataFrame,
-    sheet_rows: DataFrame,
-    templates: DataFrame,
-    assessed: DataFrame,
-    as_of: str | datetime,
-) -> DataFrame:
-    """Status of every site at ``as_of`` with its kept and rejected row counts.
-
-    Status is the first that applies: bad_timezone, no_source (no rows of its
-    sheet loaded by as_of), no_template, ok.
-    """
+def _site_health(sites: DataFrame, sheet_rows: DataFrame, templates: DataFrame, as_of: str | datetime) -> DataFrame:
+    """site_id, zone_valid and status of every site; needs no parsed rows."""
     zones = site_zones(sites, as_of)
     loaded_sheets = export_heads(loaded_rows(sheet_rows, as_of)).select("sheet_id").distinct().withColumn(
         "_has_rows", F.lit(True)
     )
     keys = templates.select("template_key").distinct().withColumn("_has_template", F.lit(True))
-    counts = assessed.groupBy("site_id").agg(
-        F.count_if(F.col("reject_reason").isNull()).alias("_kept"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("_rejected"),
-    )
     joined = (
         zones.select("site_id", "sheet_id", "template_key", "zone_valid")
         .join(loaded_sheets, "sheet_id", "left")
         .join(keys, "template_key", "left")
-        .join(counts, "site_id", "left")
     )
     status = (
         F.when(~F.col("zone_valid"), F.lit("bad_timezone"))
@@ -155,9 +140,35 @@ def site_status(
         .when(F.col("_has_template").isNull(), F.lit("no_template"))
         .otherwise(F.lit("ok"))
     )
+    return joined.select("site_id", "zone_valid", status.alias("status"))
+
+
+def ok_sites(sites: DataFrame, sheet_rows: DataFrame, templates: DataFrame, as_of: str | datetime) -> DataFrame:
+    """site_id of every site whose status is ok at ``as_of``."""
+    health = _site_health(sites, sheet_rows, templates, as_of)
+    return health.filter(F.col("status") == "ok").select("site_id")
+
+
+def site_status(
+    sites: DataFrame,
+    sheet_rows: DataFrame,
+    templates: DataFrame,
+    assessed: DataFrame,
+    as_of: str | datetime,
+) -> DataFrame:
+    """Status of every site at ``as_of`` with its kept and rejected row counts.
+
+    Status is the first that applies: bad_timezone, no_source (no rows of its
+    sheet loaded by as_of), no_template, ok.
+    """
+    counts = assessed.groupBy("site_id").agg(
+        F.count_if(F.col("reject_reason").isNull()).alias("_kept"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("_rejected"),
+    )
+    joined = _site_health(sites, sheet_rows, templates, as_of).join(counts, "site_id", "left")
     return joined.select(
         "site_id",
-        status.alias("status"),
+        "status",
         F.when(F.col("zone_valid"), F.coalesce("_kept", F.lit(0))).cast("int").alias("meeting_count"),
         F.when(F.col("zone_valid"), F.coalesce("_rejected", F.lit(0))).cast("int").alias("rejected_count"),
     )

@@ -79,10 +79,15 @@ def documents_for(assessed: DataFrame, ok_sites: DataFrame, as_of: str | datetim
 
 
 def evaluate(inputs: Inputs, as_of: str | datetime) -> tuple[DataFrame, DataFrame]:
-    """(assessed rows, status) without writing anything."""
+    """(assessed rows, site_id of ok sites) without writing anything.
+
+    Whether a site is ok depends only on its zone, its sheet's arrival and its
+    template, so the ok list is computed from those small tables and the
+    parsed rows are consumed once.
+    """
     assessed = rows.assess_rows(inputs.sheet_rows, inputs.sites, as_of)
-    status = schedule.site_status(inputs.sites, inputs.sheet_rows, inputs.templates, assessed, as_of)
-    return assessed, status
+    ok = schedule.ok_sites(inputs.sites, inputs.sheet_rows, inputs.templates, as_of)
+    return assessed, ok
 
 
 def publish(inputs: Inputs, out_dir: str, as_of: str | datetime, run_name: str | None = None) -> DataFrame:
@@ -130,8 +135,7 @@ def publish_one(tables: SourceTables, site_id: str, out_dir: str, as_of: str | d
 def gzip_documents(tables: SourceTables, folder: str, as_of: str | datetime) -> DataFrame:
     """Write ``folder/<output_name>.json.gz`` for every ok site; return the manifest."""
     inputs = Inputs.of(tables)
-    assessed, status = evaluate(inputs, as_of)
-    ok = status.filter(F.col("status") == "ok").select("site_id")
+    assessed, ok = evaluate(inputs, as_of)
     documents = documents_for(assessed, ok, as_of)
     named = documents.join(inputs.sites.select("site_id", "output_name"), "site_id")
     manifest = write_site_files(named, folder, "document", ".json.gz", compress=True)
@@ -185,8 +189,7 @@ def changed_sites(
     inputs = Inputs.of(tables)
 
     def digests(at: datetime) -> DataFrame:
-        assessed, status = evaluate(inputs, at)
-        ok = status.filter(F.col("status") == "ok").select("site_id")
+        assessed, ok = evaluate(inputs, at)
         return meeting_list_digests(assessed, ok)
 
     current = digests(now)

@@ -367,8 +367,7 @@ def _out(spark: SparkSession, job: str, source_dir: str) -> str:
 def schedule_json(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
     """The compact JSON schedule document of every ok site."""
     inputs = publish.Inputs.of(_tables(spark, source_dir))
-    assessed, status = publish.evaluate(inputs, as_of)
-    ok = status.filter(F.col("status") == "ok").select("site_id")
+    assessed, ok = publish.evaluate(inputs, as_of)
     return publish.documents_for(assessed, ok, as_of)
 
 
@@ -517,8 +516,7 @@ def publish_with_feeds(
     """
     t = _tables(spark, source_dir)
     inputs = publish.Inputs.of(t)
-    assessed, status = publish.evaluate(inputs, as_of)
-    ok = status.filter(F.col("status") == "ok").select("site_id")
+    assessed, ok = publish.evaluate(inputs, as_of)
     sheet = meetings.sheet_meeting_json(rows.kept_rows(assessed).join(ok, "site_id", "left_semi")).select(
         "site_id", "row_idx", F.col("name_out").alias("name"), "next_occurrence", "meeting_json"
     )
