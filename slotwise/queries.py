@@ -388,12 +388,18 @@ def publish_schedules(
 def publish_one_site(
     spark: SparkSession,
     source_dir: str,
-    site_id: str = "5b7f2c1e-0d3a-4e8b-9c61-a04f7d2e9b13",
+    site_id: str | None = None,
     as_of: Instant = DEFAULT_AS_OF,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Rebuild and publish one site on demand; return its status row."""
+    """Rebuild and publish one site on demand; return its status row.
+
+    Without ``site_id`` the first listed site (smallest site_id) is rebuilt.
+    """
     t = _tables(spark, source_dir)
+    if site_id is None:
+        first = t.sites.agg(F.min("site_id").alias("site_id")).first()
+        site_id = first.site_id if first is not None else ""
     return publish.publish_one(t, site_id, out_dir or _out(spark, "publish", source_dir), as_of)
 
 

@@ -430,5 +430,5 @@ REFRESH_SCHEDULES_STREAM_SQL = PUBLISH_SCHEDULES_SQL
 PUBLISH_ONE_SITE_SQL = (
     "WITH " + _STEPS + "," + _STATUS
     + "SELECT site_id, status, meeting_count, rejected_count FROM status"
-    + " WHERE site_id = '5b7f2c1e-0d3a-4e8b-9c61-a04f7d2e9b13'"
+    + " WHERE site_id = (SELECT min(site_id) FROM sites)"
 )
