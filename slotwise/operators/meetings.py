@@ -81,10 +81,9 @@ def meeting_record(
     )
 
 
-def sheet_meeting_json(kept: DataFrame) -> DataFrame:
-    """Kept, classified rows with ``meeting_json``: the compact JSON record."""
-    df = classify(with_defaults(kept))
-    record = meeting_record(
+def sheet_meeting_record() -> Column:
+    """The record of a sheet meeting from the columns of ``classify(with_defaults(...))``."""
+    return meeting_record(
         F.col("name_out"),
         F.col("next_occurrence"),
         F.col("platform"),
@@ -98,4 +97,9 @@ def sheet_meeting_json(kept: DataFrame) -> DataFrame:
         F.col("open_meeting"),
         F.col("gender"),
     )
-    return df.withColumn("meeting_json", F.to_json(record))
+
+
+def sheet_meeting_json(kept: DataFrame) -> DataFrame:
+    """Kept, classified rows with ``meeting_json``: the compact JSON record."""
+    df = classify(with_defaults(kept))
+    return df.withColumn("meeting_json", F.to_json(sheet_meeting_record()))

@@ -208,3 +208,33 @@ def render_pages(documents: DataFrame, sites: DataFrame, templates: DataFrame) -
     )
     page, injected = inject(F.col("html"), F.col("document"))
     return paired.select("site_id", injected.alias("injected"), page.alias("page"))
+
+
+def site_schedules(positioned: DataFrame, sites_ok: DataFrame, as_of: str | datetime) -> DataFrame:
+    """One nested schedule per site: site_id, metadata, meetings (ordered array).
+
+    ``positioned`` holds site_id, position and ``meeting`` (the record struct).
+    Like ``site_documents``, the array is built from fixed-size chunks; a site
+    without meetings gets an empty array.
+    """
+    chunks = positioned.groupBy(
+        "site_id", F.floor((F.col("position") - 1) / F.lit(CHUNK_MEETINGS)).alias("_chunk")
+    ).agg(
+        F.transform(
+            F.array_sort(F.collect_list(F.struct("position", "meeting"))), lambda m: m["meeting"]
+        ).alias("_part")
+    )
+    merged = chunks.groupBy("site_id").agg(
+        F.flatten(
+            F.transform(F.array_sort(F.collect_list(F.struct("_chunk", "_part"))), lambda c: c["_part"])
+        ).alias("_meetings")
+    )
+    meetings_type = merged.schema["_meetings"].dataType
+    metadata = F.struct(
+        F.lit("fullWeek").alias("scheduleType"), F.lit(clock.iso_text(as_of)).alias("generatedAt")
+    )
+    return sites_ok.select("site_id").join(merged, "site_id", "left").select(
+        "site_id",
+        metadata.alias("metadata"),
+        F.coalesce(F.col("_meetings"), F.array().cast(meetings_type)).alias("meetings"),
+    )

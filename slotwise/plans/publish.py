@@ -115,10 +115,10 @@ def publish(inputs: Inputs, out_dir: str, as_of: str | datetime, run_name: str |
     documents = persist(documents_for(assessed, ok, as_of), f"{run_dir}/documents")
 
     names = inputs.sites.select("site_id", "output_name")
-    json_files = write_site_files(documents.join(names, "site_id"), site_dir, "document", ".json")
-    pages = schedule.render_pages(documents, inputs.sites, inputs.templates).join(names, "site_id")
-    html_files = write_site_files(pages, site_dir, "page", ".html")
-    json_files.unionByName(html_files).write.mode("overwrite").parquet(f"{run_dir}/published")
+    pages = schedule.render_pages(documents, inputs.sites, inputs.templates)
+    both = documents.join(pages, "site_id").join(names, "site_id")
+    files = write_site_files(both, site_dir, outputs=[("document", ".json"), ("page", ".html")])
+    files.write.mode("overwrite").parquet(f"{run_dir}/published")
     return spark.read.parquet(f"{run_dir}/status").select(*STATUS_COLUMNS)
 
 

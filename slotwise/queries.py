@@ -539,3 +539,20 @@ def publish_with_feeds(
         f"{folder}/runs/{publish.run_stamp(as_of)}/published"
     )
     return ordered.select("site_id", "position", "source", "name", "next_occurrence")
+
+
+def meeting_records(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Each kept meeting's published record, nested and as compact JSON."""
+    df = meetings.sheet_meeting_json(_kept(spark, source_dir, as_of))
+    return df.select("site_id", "row_idx", meetings.sheet_meeting_record().alias("meeting"), "meeting_json")
+
+
+def build_schedules(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Every ok site's schedule as nested data: metadata and ordered meetings."""
+    inputs = publish.Inputs.of(_tables(spark, source_dir))
+    assessed, ok = publish.evaluate(inputs, as_of)
+    kept = rows.kept_rows(assessed).join(ok, "site_id", "left_semi")
+    positioned = schedule.order_sheet_meetings(
+        meetings.sheet_meeting_json(kept).withColumn("meeting", meetings.sheet_meeting_record())
+    )
+    return schedule.site_schedules(positioned, ok, as_of)

@@ -1,5 +1,6 @@
 """Explicit schemas and readers for the input tables."""
 
+from slotwise.sources.files import GRID_EXPORT_SCHEMA, read_grid_exports, read_template_files
 from slotwise.sources.tables import (
     EVENT_FEEDS_SCHEMA,
     SHEET_ROWS_SCHEMA,
@@ -13,6 +14,9 @@ from slotwise.sources.tables import (
 )
 
 __all__ = [
+    "GRID_EXPORT_SCHEMA",
+    "read_grid_exports",
+    "read_template_files",
     "EVENT_FEEDS_SCHEMA",
     "SHEET_ROWS_SCHEMA",
     "SITES_SCHEMA",

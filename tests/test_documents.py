@@ -116,3 +116,25 @@ def test_positions_follow_time_then_sheet_order(spark, tmp_path):
     doc = json.loads(queries.schedule_json(spark, folder, as_of="2024-01-10T17:00:00Z").first().document)
     assert [m["name"] for m in doc["meetings"]] == ["A", "D", "B", "C", "Out of range"]
     assert "nextOccurrence" not in doc["meetings"][-1]
+
+
+def test_nested_schedule_serialises_to_the_document(spark, data_root):
+    from pyspark.sql import functions as F
+
+    folder = f"{data_root}/sf0.001"
+    nested = queries.build_schedules(spark, folder).select(
+        "site_id", F.to_json(F.struct("metadata", "meetings")).alias("doc")
+    )
+    docs = {r.site_id: r.document for r in queries.schedule_json(spark, folder).collect()}
+    got = {r.site_id: r.doc for r in nested.collect()}
+    assert got.keys() == docs.keys()
+    for site_id, doc in docs.items():
+        assert json.loads(got[site_id]) == json.loads(doc)
+
+
+def test_meeting_records_match_json(spark, data_root):
+    from pyspark.sql import functions as F
+
+    df = queries.meeting_records(spark, f"{data_root}/sf0.001")
+    bad = df.filter(F.to_json("meeting") != F.col("meeting_json")).count()
+    assert bad == 0 and df.count() > 0
