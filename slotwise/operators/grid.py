@@ -42,13 +42,17 @@ def export_heads(rows: DataFrame) -> DataFrame:
 
 
 def current_exports(heads: DataFrame) -> DataFrame:
-    """The current snapshot of every sheet: sheet_id, export_id, exported_at."""
+    """The current snapshot of every sheet: sheet_id, export_id, exported_at.
+
+    One row per sheet, cached so that the several branches that filter rows
+    to current snapshots share one computation.
+    """
     newest = F.max(F.struct("exported_at", "export_id")).alias("_newest")
     return heads.groupBy("sheet_id").agg(newest).select(
         "sheet_id",
         F.col("_newest.export_id").alias("export_id"),
         F.col("_newest.exported_at").alias("exported_at"),
-    )
+    ).cache()
 
 
 def ranked_rows(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from slotwise.functions import clock
 from slotwise.operators.grid import export_heads, loaded_rows
 from slotwise.operators.ranking import BLOCK_ROWS, blocked_rank
 from slotwise.operators.rows import site_zones
+from slotwise.session import materialize
 
 # Marker in a template that the schedule replaces (first occurrence only).
 INJECT_MARKER = "/* INJECT_SCHEDULE_JSON */"
@@ -25,9 +26,17 @@ def instant_sort_key(ts_col: str) -> F.Column:
     return F.coalesce(F.unix_micros(F.col(ts_col)), F.lit(_NULL_LAST))
 
 
-def order_sheet_meetings(kept: DataFrame) -> DataFrame:
+def order_sheet_meetings(kept: DataFrame, materialized: bool = False) -> DataFrame:
     """Add ``position``: 1-based per site by next_occurrence (nulls last), then
-    row_idx. Computed in blocks, so one huge site is ranked by many tasks."""
+    row_idx. Start minutes are segments (a few thousand per week) and row
+    blocks split each segment, so one huge site is ranked by many tasks.
+
+    The ranking reads its input twice (counts and rows), so the input is
+    checkpointed first unless ``materialized`` says it is already a written
+    table.
+    """
+    if not materialized:
+        kept = materialize(kept)
     keyed = kept.withColumns(
         {
             "_when": instant_sort_key("next_occurrence"),
@@ -37,7 +46,8 @@ def order_sheet_meetings(kept: DataFrame) -> DataFrame:
     ranked = blocked_rank(
         keyed,
         group_cols=["site_id"],
-        block_cols=["_when", "_row_block"],
+        segment_cols=["_when"],
+        block_cols=["_row_block"],
         order_within=[F.col("row_idx")],
         rank_col="position",
     )
@@ -174,7 +184,7 @@ def site_status(
     )
 
 
-def order_merged_meetings(merged: DataFrame) -> DataFrame:
+def order_merged_meetings(merged: DataFrame, materialized: bool = False) -> DataFrame:
     """Add ``position`` to sheet and feed meetings of each site.
 
     Order: next_occurrence ascending with nulls last, then source (sheet
@@ -193,7 +203,8 @@ def order_merged_meetings(merged: DataFrame) -> DataFrame:
     ranked = blocked_rank(
         keyed,
         group_cols=["site_id"],
-        block_cols=["_when", "source", "_block"],
+        segment_cols=["_when", "source"],
+        block_cols=["_block"],
         order_within=[F.col("row_idx"), F.col("feed_id"), F.col("channel_pos"), F.col("session_pos")],
         rank_col="position",
     )

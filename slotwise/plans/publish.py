@@ -67,15 +67,20 @@ def persist(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def positioned_sheet_meetings(kept: DataFrame) -> DataFrame:
+def positioned_sheet_meetings(kept: DataFrame, materialized: bool = False) -> DataFrame:
     """Kept rows with meeting_json and their per-site position."""
-    return schedule.order_sheet_meetings(meetings.sheet_meeting_json(kept))
+    return schedule.order_sheet_meetings(meetings.sheet_meeting_json(kept), materialized)
 
 
-def documents_for(assessed: DataFrame, ok_sites: DataFrame, as_of: str | datetime) -> DataFrame:
-    """Documents (site_id, document, meeting_count) of the given sites."""
+def documents_for(
+    assessed: DataFrame, ok_sites: DataFrame, as_of: str | datetime, materialized: bool = False
+) -> DataFrame:
+    """Documents (site_id, document, meeting_count) of the given sites.
+
+    ``materialized`` tells that ``assessed`` is already a written table.
+    """
     kept = rows.kept_rows(assessed).join(ok_sites.select("site_id"), "site_id", "left_semi")
-    return schedule.site_documents(positioned_sheet_meetings(kept), ok_sites, as_of)
+    return schedule.site_documents(positioned_sheet_meetings(kept, materialized), ok_sites, as_of)
 
 
 def evaluate(inputs: Inputs, as_of: str | datetime) -> tuple[DataFrame, DataFrame]:
@@ -112,7 +117,7 @@ def publish(inputs: Inputs, out_dir: str, as_of: str | datetime, run_name: str |
         f"{run_dir}/status",
     )
     ok = status.filter(F.col("status") == "ok").select("site_id")
-    documents = persist(documents_for(assessed, ok, as_of), f"{run_dir}/documents")
+    documents = persist(documents_for(assessed, ok, as_of, materialized=True), f"{run_dir}/documents")
 
     names = inputs.sites.select("site_id", "output_name")
     pages = schedule.render_pages(documents, inputs.sites, inputs.templates)

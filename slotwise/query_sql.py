@@ -245,7 +245,7 @@ WHERE next_occurrence >= {AS_OF} AND next_occurrence < {AS_OF} + INTERVAL 60 MIN
 
 MEETINGS_IN_PROGRESS_SQL = _with(
     f"""SELECT site_id, row_idx, name_out AS name, next_occurrence,
-  floor(epoch_us({AS_OF} - next_occurrence) / 60000000)::INTEGER AS minutes_elapsed
+  floor((epoch_us({AS_OF}) - epoch_us(next_occurrence)) / 60000000)::INTEGER AS minutes_elapsed
 FROM nexted WHERE next_occurrence <= {AS_OF} AND next_occurrence > {AS_OF} - INTERVAL 60 MINUTE"""
 )
 
@@ -343,7 +343,7 @@ LATE_SNAPSHOTS_SQL = """WITH heads AS (
    AND n.loaded_at < l.loaded_at
 )
 SELECT sheet_id, export_id, exported_at, loaded_at, newer_export_id,
-  floor(epoch_us(loaded_at - newer_loaded) / 1000000)::BIGINT AS lag_seconds
+  floor((epoch_us(loaded_at) - epoch_us(newer_loaded)) / 1000000)::BIGINT AS lag_seconds
 FROM pairs WHERE rn = 1"""
 
 UNLISTED_SHEETS_SQL = """SELECT sheet_id, count(DISTINCT export_id)::BIGINT AS exports,

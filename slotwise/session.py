@@ -45,3 +45,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def materialize(df):
+    """Checkpoint ``df`` under the shared folder and return the checkpointed copy.
+
+    Used where one expensive intermediate feeds several branches of a plan
+    (for example the counts and the rows of a ranking): the branches then read
+    the written copy instead of recomputing its lineage, and a lost executor
+    never forces the lineage to run again.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

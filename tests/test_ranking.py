@@ -23,7 +23,9 @@ def test_blocked_rank_matches_sort(spark):
             "_blk": F.floor(F.col("row_idx") / F.lit(7)),
         }
     )
-    ranked = blocked_rank(keyed, ["g"], ["_when", "_blk"], [F.col("row_idx")], rank_col="pos", total_col="n")
+    ranked = blocked_rank(
+        keyed, ["g"], ["_blk"], [F.col("row_idx")], rank_col="pos", total_col="n", segment_cols=["_when"]
+    )
     got = {(r.g, r.row_idx): (r.pos, r.n) for r in ranked.collect()}
     for g in ("hot", "a", "b"):
         rows = sorted(
@@ -39,3 +41,14 @@ def test_instant_sort_key_puts_nulls_last(spark):
     )
     keys = {r.i: r.k for r in df.select("i", instant_sort_key("ts").alias("k")).collect()}
     assert keys[1] > keys[2]
+
+
+def test_blocked_rank_without_segments(spark):
+    data = [("e1", i) for i in (5, 1, 9, 2, 7, 100, 3)] + [("e2", 4)]
+    df = spark.createDataFrame(data, "g string, row_idx int").withColumn("_blk", F.floor(F.col("row_idx") / 3))
+    ranked = blocked_rank(df, ["g"], ["_blk"], [F.col("row_idx")], rank_col="pos", total_col="n")
+    got = sorted((r.g, r.row_idx, r.pos, r.n) for r in ranked.collect())
+    assert got == [
+        ("e1", 1, 1, 7), ("e1", 2, 2, 7), ("e1", 3, 3, 7), ("e1", 5, 4, 7),
+        ("e1", 7, 5, 7), ("e1", 9, 6, 7), ("e1", 100, 7, 7), ("e2", 4, 1, 1),
+    ]
