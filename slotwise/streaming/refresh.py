@@ -11,7 +11,8 @@ with a one-row-per-batch tick source: every trigger yields a micro-batch, and
    at the trigger's clock.
 
 The query's checkpoint records which export files were consumed, so a
-restarted stream resumes without loss or double counting.
+restarted stream resumes without loss or double counting. The stream is meant
+to own its session: it clears the session's cache after every trigger.
 """
 
 from __future__ import annotations
@@ -77,6 +78,10 @@ def start_refresh(
         tables = SourceTables(spark, tables_dir)
         inputs = Inputs(tables.sites, grid_store.store_as_sheet_rows(spark, store), tables.templates)
         publish(inputs, out_dir, as_of, run_name=run_stamp(as_of))
+        # Each trigger plans with a new clock; drop the small per-run caches
+        # (current snapshots) so that a stream running for months does not
+        # accumulate them.
+        spark.catalog.clearCache()
 
     writer = (
         stream.writeStream.foreachBatch(refresh)
