@@ -54,13 +54,11 @@ def order_sheet_meetings(kept: DataFrame, materialized: bool = False) -> DataFra
     return ranked.drop("_when", "_row_block")
 
 
-def site_documents(positioned: DataFrame, sites_ok: DataFrame, as_of: str | datetime) -> DataFrame:
-    """One compact JSON schedule per site in ``sites_ok`` (site_id only).
+def chunked_meetings(positioned: DataFrame) -> DataFrame:
+    """Meetings joined in fixed-size chunks of positions, by many tasks.
 
-    ``positioned`` holds site_id, position and meeting_json. Meetings are
-    first joined in fixed-size chunks by many tasks; only the short list of a
-    site's chunks is then concatenated per site. A site without meetings gets
-    ``"meetings":[]``.
+    Returns site_id, _chunk, _part (the chunk's JSON records joined by commas),
+    _n (meetings in the chunk) and _digest (SHA-256 of _part).
     """
     chunks = positioned.groupBy(
         "site_id", F.floor((F.col("position") - 1) / F.lit(CHUNK_MEETINGS)).alias("_chunk")
@@ -74,18 +72,47 @@ def site_documents(positioned: DataFrame, sites_ok: DataFrame, as_of: str | date
         ).alias("_part"),
         F.count(F.lit(1)).alias("_n"),
     )
-    bodies = chunks.groupBy("site_id").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("_chunk", "_part"))), lambda c: c["_part"]),
-            ",",
-        ).alias("_body"),
+    return chunks.withColumn("_digest", F.sha2("_part", 256))
+
+
+def _ordered_join(struct_cols: list[str], value: str) -> F.Column:
+    return F.array_join(
+        F.transform(F.array_sort(F.collect_list(F.struct(*struct_cols))), lambda c: c[value]), ","
+    )
+
+
+def site_documents(positioned: DataFrame, sites_ok: DataFrame, as_of: str | datetime) -> DataFrame:
+    """One compact JSON schedule per site in ``sites_ok`` (site_id only).
+
+    ``positioned`` holds site_id, position and meeting_json. Meetings are
+    first joined in fixed-size chunks by many tasks; only the short list of a
+    site's chunks is then concatenated per site. A site without meetings gets
+    ``"meetings":[]``. Returns site_id, document, meeting_count and digest
+    (SHA-256 over the chunk digests in order: equal meeting lists give equal
+    digests, whatever the clock in the metadata).
+    """
+    bodies = chunked_meetings(positioned).groupBy("site_id").agg(
+        _ordered_join(["_chunk", "_part"], "_part").alias("_body"),
         F.sum("_n").alias("_count"),
+        F.sha2(_ordered_join(["_chunk", "_digest"], "_digest"), 256).alias("_list_digest"),
     )
     head = '{"metadata":{"scheduleType":"fullWeek","generatedAt":"' + clock.iso_text(as_of) + '"},"meetings":['
     return sites_ok.select("site_id").join(bodies, "site_id", "left").select(
         "site_id",
         F.concat(F.lit(head), F.coalesce(F.col("_body"), F.lit("")), F.lit("]}")).alias("document"),
         F.coalesce(F.col("_count"), F.lit(0)).cast("int").alias("meeting_count"),
+        F.coalesce(F.col("_list_digest"), F.lit("")).alias("digest"),
+    )
+
+
+def meeting_list_digests(positioned: DataFrame, sites_ok: DataFrame) -> DataFrame:
+    """site_id and digest of each site's ordered meeting list (as in
+    ``site_documents``), without assembling the documents."""
+    per_site = chunked_meetings(positioned).groupBy("site_id").agg(
+        F.sha2(_ordered_join(["_chunk", "_digest"], "_digest"), 256).alias("_list_digest")
+    )
+    return sites_ok.select("site_id").join(per_site, "site_id", "left").select(
+        "site_id", F.coalesce(F.col("_list_digest"), F.lit("")).alias("digest")
     )
 
 

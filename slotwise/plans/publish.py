@@ -150,47 +150,24 @@ def gzip_documents(tables: SourceTables, folder: str, as_of: str | datetime) ->
 
 
 def meeting_list_digests(assessed: DataFrame, ok_sites: DataFrame) -> DataFrame:
-    """SHA-256 of each ok site's ordered meeting list (no metadata).
-
-    Digests are taken per fixed-size chunk of positions and then over the
-    ordered chunk digests, so the full list is never assembled in one value.
-    """
+    """Digest of each ok site's ordered meeting list (no metadata)."""
     kept = rows.kept_rows(assessed).join(ok_sites.select("site_id"), "site_id", "left_semi")
-    positioned = positioned_sheet_meetings(kept)
-    chunks = positioned.groupBy(
-        "site_id", F.floor((F.col("position") - 1) / F.lit(schedule.CHUNK_MEETINGS)).alias("_chunk")
-    ).agg(
-        F.sha2(
-            F.array_join(
-                F.transform(
-                    F.array_sort(F.collect_list(F.struct("position", "meeting_json"))),
-                    lambda m: m["meeting_json"],
-                ),
-                ",",
-            ),
-            256,
-        ).alias("_digest")
-    )
-    per_site = chunks.groupBy("site_id").agg(
-        F.sha2(
-            F.array_join(
-                F.transform(F.array_sort(F.collect_list(F.struct("_chunk", "_digest"))), lambda c: c["_digest"]),
-                ",",
-            ),
-            256,
-        ).alias("digest")
-    )
-    return ok_sites.select("site_id").join(per_site, "site_id", "left").select(
-        "site_id", F.coalesce("digest", F.lit("")).alias("digest")
-    )
+    return schedule.meeting_list_digests(positioned_sheet_meetings(kept), ok_sites)
 
 
 def changed_sites(
-    tables: SourceTables, as_of: str | datetime, previous: str | datetime | None = None
+    tables: SourceTables,
+    as_of: str | datetime,
+    previous: str | datetime | None = None,
+    previous_documents: str | None = None,
 ) -> DataFrame:
-    """Ok sites at ``as_of`` whose meeting list differs from the run at ``previous``."""
+    """Ok sites at ``as_of`` whose meeting list differs from the run at ``previous``.
+
+    With ``previous_documents`` (the documents table an earlier publishing run
+    wrote, holding site_id and digest) the earlier run is read, not rebuilt;
+    sites missing from it were not ok then and count as changed.
+    """
     now = clock.parse_instant(as_of)
-    before = clock.parse_instant(previous) if previous is not None else now - timedelta(hours=1)
     inputs = Inputs.of(tables)
 
     def digests(at: datetime) -> DataFrame:
@@ -198,7 +175,13 @@ def changed_sites(
         return meeting_list_digests(assessed, ok)
 
     current = digests(now)
-    prior = digests(before).withColumnRenamed("digest", "_prior")
+    if previous_documents is not None:
+        prior = tables.spark.read.parquet(previous_documents).select(
+            "site_id", F.col("digest").alias("_prior")
+        )
+    else:
+        before = clock.parse_instant(previous) if previous is not None else now - timedelta(hours=1)
+        prior = digests(before).withColumnRenamed("digest", "_prior")
     return current.join(prior, "site_id", "left").select(
         "site_id", (F.col("_prior").isNull() | (F.col("_prior") != F.col("digest"))).alias("changed")
     )

@@ -102,3 +102,18 @@ def test_changed_sites_detects_rollover(spark, tmp_path):
     assert changed == {"a": True, "b": True, "c": True}
     steady = {r.site_id: r.changed for r in queries.changed_sites(spark, folder, "2024-01-11T05:00:00Z").collect()}
     assert steady == {"a": False, "b": False, "c": False}
+
+
+def test_changed_sites_from_stored_documents_equals_recompute(spark, tmp_path):
+    from slotwise.plans import publish as plans
+    from slotwise.sources import SourceTables
+
+    folder = three_sites(spark, tmp_path / "in")
+    out = str(tmp_path / "out")
+    for previous, now in (("2024-01-11T02:00:00Z", "2024-01-11T03:00:00Z"), ("2024-01-11T04:00:00Z", "2024-01-11T05:00:00Z")):
+        queries.publish_schedules(spark, folder, previous, out_dir=out).collect()
+        stored = os.path.join(out, "runs", plans.run_stamp(previous), "documents")
+        tables = SourceTables(spark, folder)
+        from_store = sorted(tuple(r) for r in plans.changed_sites(tables, now, previous_documents=stored).collect())
+        rebuilt = sorted(tuple(r) for r in plans.changed_sites(tables, now, previous).collect())
+        assert from_store == rebuilt
