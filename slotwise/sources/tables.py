@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -125,7 +126,11 @@ def read_event_feeds(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SourceTables:
-    """The four input tables of one run, read lazily from one folder."""
+    """The four input tables of one run, read lazily from one folder.
+
+    Each table is read once per instance, so its files are listed once and
+    every branch of a query plan shares the same relation.
+    """
 
     spark: SparkSession
     base_dir: str
@@ -133,18 +138,18 @@ class SourceTables:
     def path(self, name: str) -> str:
         return f"{self.base_dir.rstrip('/')}/{name}.parquet"
 
-    @property
+    @cached_property
     def sites(self) -> DataFrame:
         return read_sites(self.spark, self.path("sites"))
 
-    @property
+    @cached_property
     def sheet_rows(self) -> DataFrame:
         return read_sheet_rows(self.spark, self.path("sheet_rows"))
 
-    @property
+    @cached_property
     def templates(self) -> DataFrame:
         return read_templates(self.spark, self.path("templates"))
 
-    @property
+    @cached_property
     def event_feeds(self) -> DataFrame:
         return read_event_feeds(self.spark, self.path("event_feeds"))
