@@ -432,3 +432,13 @@ PUBLISH_ONE_SITE_SQL = (
     + "SELECT site_id, status, meeting_count, rejected_count FROM status"
     + " WHERE site_id = (SELECT min(site_id) FROM sites)"
 )
+
+# The meetings arrays of schedule_json as rows: one row per meeting of an ok
+# site, with its 1-based place in the array and every published field
+# (absent keys as NULL).
+SCHEDULE_JSON_MEETINGS_SQL = "WITH " + _STEPS + "," + _STATUS + """
+SELECT site_id, position, name_out AS name,
+  strftime(timezone('UTC', next_occurrence), '%Y-%m-%dT%H:%M:%S.%gZ') AS next_occurrence,
+  platform, must_contact, meeting_id, password, join_url, contact_info, feedback_email,
+  coalesce(notes, '') AS notes, open_meeting, gender
+FROM upcoming WHERE site_id IN (SELECT site_id FROM status WHERE status = 'ok')"""
