@@ -8,7 +8,8 @@ clock used when none is given.
 
 from __future__ import annotations
 
-from datetime import datetime
+import hashlib
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -238,8 +239,6 @@ def meetings_starting_soon(
 ) -> DataFrame:
     """Meetings of every site starting within ``window_minutes`` after as_of."""
     start = clock.parse_instant(as_of)
-    from datetime import timedelta
-
     end = start + timedelta(minutes=window_minutes)
     kept = meetings.with_defaults(_kept(spark, source_dir, as_of))
     soon = kept.filter(
@@ -258,8 +257,6 @@ def meetings_starting_soon(
 
 def meetings_in_progress(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
     """Meetings under way at as_of, given the fixed 60-minute duration."""
-    from datetime import timedelta
-
     now = clock.parse_instant(as_of)
     began = now - timedelta(minutes=meetings.DURATION_MINUTES)
     kept = meetings.with_defaults(_kept(spark, source_dir, as_of))
@@ -358,8 +355,6 @@ def reject_summary(spark: SparkSession, source_dir: str, as_of: Instant = DEFAUL
 
 def _out(spark: SparkSession, job: str, source_dir: str) -> str:
     """Output folder of a job under the shared folder, one per input folder."""
-    import hashlib
-
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/slotwise/{job}/{tag}"
 
