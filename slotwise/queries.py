@@ -9,6 +9,7 @@ clock used when none is given.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -421,9 +422,13 @@ def forced_refresh(spark: SparkSession, source_dir: str, as_of: Instant = DEFAUL
 def current_grid_upsert(
     spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF, store: str | None = None
 ) -> DataFrame:
-    """Merge the exports loaded by as_of into the current-grid store; return it."""
+    """Merge the exports loaded by as_of into the current-grid store; return it.
+
+    Without ``store`` a fresh store is used, so a run never merges into rows
+    left by a run over other input at the same path.
+    """
     t = _tables(spark, source_dir)
-    path = store or f"{_out(spark, 'current_grid', source_dir)}/{publish.run_stamp(as_of)}"
+    path = store or f"{_out(spark, 'current_grid', source_dir)}/{uuid.uuid4().hex}"
     grid_store.merge_exports(grid.loaded_rows(t.sheet_rows, as_of), path)
     return grid_store.current_grid_table(spark, path)
 
@@ -432,9 +437,13 @@ def refresh_schedules_stream(
     spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF, state_dir: str | None = None
 ) -> DataFrame:
     """Catch the refresh stream up on every export in ``source_dir`` and trigger
-    once at ``as_of``; return the status of that trigger."""
+    once at ``as_of``; return the status of that trigger.
+
+    Pass ``state_dir`` to resume an earlier stream; without it the stream
+    starts from fresh state.
+    """
     use_utc(spark)
-    base = state_dir or _out(spark, "refresh", source_dir)
+    base = state_dir or f"{_out(spark, 'refresh', source_dir)}/{uuid.uuid4().hex}"
     fixed = clock.parse_instant(as_of)
     query = refresh.start_refresh(
         spark,
