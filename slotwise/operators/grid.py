@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.clock import parse_instant
-from slotwise.operators.ranking import BLOCK_ROWS, blocked_rank
+from slotwise.operators.ranking import BLOCK_ROWS
 
 # Rows before the first meeting (title, column labels, instructions) and
 # after the last one (footers), removed by position without looking at them.
@@ -58,24 +58,39 @@ def current_exports(heads: DataFrame) -> DataFrame:
 def ranked_rows(rows: DataFrame) -> DataFrame:
     """Distinct (export_id, row_idx) rows with ``rank`` (0-based) and ``row_count``.
 
-    Copies are dropped and positions assigned in one shuffle keyed by
-    (export_id, row block), so a giant snapshot is spread over many tasks.
+    Rows are gathered per (export, block of 4096 positions) as a set: partial
+    aggregation drops repeated deliveries on the map side, so even a row
+    delivered millions of times crosses the shuffle once per map task, and a
+    block holds at most 4096 distinct rows. Sorting a block's set gives each
+    row its place in the block; running sums over the block sizes (one small
+    row per block) give the block offsets. The rows are shuffled once.
     """
     keyed = rows.withColumn("_row_block", F.floor(F.col("row_idx") / F.lit(BLOCK_ROWS)))
-    distinct = keyed.repartition("export_id", "_row_block").dropDuplicates(
-        ["export_id", "_row_block", "row_idx"]
-    )
-    ranked = blocked_rank(
-        distinct,
-        group_cols=["export_id"],
-        block_cols=["_row_block"],
-        order_within=[F.col("row_idx")],
-        rank_col="_rank1",
-        total_col="row_count",
-    )
-    return ranked.withColumn("rank", (F.col("_rank1") - 1).cast("int")).withColumn(
-        "row_count", F.col("row_count").cast("int")
-    ).drop("_rank1", "_row_block")
+    blocks = keyed.groupBy("export_id", "_row_block").agg(
+        F.max("sheet_id").alias("sheet_id"),
+        F.array_sort(F.collect_set(F.struct("row_idx", "cells"))).alias("_rows"),
+    )
+    sizes = blocks.select("export_id", "_row_block", F.size("_rows").alias("_n"))
+    earlier = (
+        Window.partitionBy("export_id").orderBy("_row_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = sizes.select(
+        "export_id",
+        "_row_block",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"),
+        F.sum("_n").over(Window.partitionBy("export_id")).cast("int").alias("row_count"),
+    )
+    exploded = blocks.join(offsets, ["export_id", "_row_block"]).select(
+        "sheet_id", "export_id", "_base", "row_count", F.posexplode("_rows").alias("_pos", "_row")
+    )
+    return exploded.select(
+        "sheet_id",
+        "export_id",
+        F.col("_row.row_idx").alias("row_idx"),
+        F.col("_row.cells").alias("cells"),
+        (F.col("_base") + F.col("_pos")).cast("int").alias("rank"),
+        "row_count",
+    )
 
 
 def grid_scan(sheet_rows: DataFrame, as_of: str | datetime | None) -> DataFrame:

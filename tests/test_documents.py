@@ -138,3 +138,32 @@ def test_meeting_records_match_json(spark, data_root):
     df = queries.meeting_records(spark, f"{data_root}/sf0.001")
     bad = df.filter(F.to_json("meeting") != F.col("meeting_json")).count()
     assert bad == 0 and df.count() > 0
+
+
+def test_feed_merged_documents_follow_the_entries(spark, data_root, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    source = f"{data_root}/odd"
+    out = str(tmp_path / "merged")
+    entries = queries.publish_with_feeds(spark, source, out_dir=out)
+    names = dict(
+        (r.site_id, r.output_name) for r in spark.read.parquet(f"{source}/sites.parquet").collect()
+    )
+    by_site = {}
+    for r in entries.orderBy("site_id", "position").collect():
+        by_site.setdefault(r.site_id, []).append(r)
+    assert entries.filter(F.col("source") == 1).count() > 0
+    for site_id, rows in by_site.items():
+        with open(os.path.join(out, "site", f"{names[site_id]}.json"), encoding="utf-8") as f:
+            doc = json.load(f)
+        assert [m["name"] for m in doc["meetings"]] == [r.name for r in rows]
+        for m, r in zip(doc["meetings"], rows):
+            if r.source == 1:
+                assert m["metadata"]["fellowship"] == "sa"
+                assert m["connectionDetails"]["platform"] == "zoom"
+                assert m["connectionDetails"]["mustContactForConnectionInfo"] is False
+                assert m["metadata"]["restrictions"] == {"openMeeting": False, "gender": "ALL"}
+            else:
+                assert "fellowship" not in m["metadata"]

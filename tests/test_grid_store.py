@@ -58,3 +58,13 @@ def test_late_snapshots_are_reported(spark):
     rows = spark.createDataFrame(old + new + other, SHEET_ROWS_SCHEMA)
     late = grid.late_snapshots(rows).collect()
     assert [(r.export_id, r.newer_export_id, r.lag_seconds) for r in late] == [(10, 11, 3 * 86400)]
+
+
+def test_ranking_collapses_many_copies_of_one_row(spark):
+    # One header row delivered 500 times, spread over 10 input partitions.
+    rows = export("s9", 90, [["Monday", "7:00 PM", f"Row {i}"] for i in range(6)])
+    copies = [rows[0]] * 500 + rows[1:] * 3
+    df = spark.createDataFrame(copies, SHEET_ROWS_SCHEMA).repartition(10)
+    ranked = sorted((r.row_idx, r.rank, r.row_count) for r in grid.ranked_rows(df).collect())
+    n = len(rows)
+    assert ranked == [(i, i, n) for i in range(n)]
