@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions import clock
-from slotwise.operators.grid import export_heads, loaded_rows
+from slotwise.operators.grid import current_exports, export_heads, loaded_rows
 from slotwise.operators.ranking import BLOCK_ROWS, blocked_rank
 from slotwise.operators.rows import site_zones
 from slotwise.session import materialize
@@ -162,8 +162,10 @@ def template_scan(templates: DataFrame, sites: DataFrame) -> DataFrame:
 def _site_health(sites: DataFrame, sheet_rows: DataFrame, templates: DataFrame, as_of: str | datetime) -> DataFrame:
     """site_id, zone_valid and status of every site; needs no parsed rows."""
     zones = site_zones(sites, as_of)
-    loaded_sheets = export_heads(loaded_rows(sheet_rows, as_of)).select("sheet_id").distinct().withColumn(
-        "_has_rows", F.lit(True)
+    # Every sheet with a row loaded by as_of has a current snapshot, and the
+    # (cached) current-snapshot table holds one row per such sheet.
+    loaded_sheets = current_exports(export_heads(loaded_rows(sheet_rows, as_of))).select(
+        "sheet_id", F.lit(True).alias("_has_rows")
     )
     keys = templates.select("template_key").distinct().withColumn("_has_template", F.lit(True))
     joined = (

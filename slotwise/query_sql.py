@@ -442,3 +442,6 @@ SELECT site_id, position, name_out AS name,
   platform, must_contact, meeting_id, password, join_url, contact_info, feedback_email,
   coalesce(notes, '') AS notes, open_meeting, gender
 FROM upcoming WHERE site_id IN (SELECT site_id FROM status WHERE status = 'ok')"""
+
+# Site status needs no files written, so it equals the publishing run's result.
+SITE_STATUS_SQL = PUBLISH_SCHEDULES_SQL
