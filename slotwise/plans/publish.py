@@ -68,8 +68,9 @@ def persist(df: DataFrame, path: str) -> DataFrame:
 
 
 def positioned_sheet_meetings(kept: DataFrame, materialized: bool = False) -> DataFrame:
-    """Kept rows with meeting_json and their per-site position."""
-    return schedule.order_sheet_meetings(meetings.sheet_meeting_json(kept), materialized)
+    """site_id, row_idx, next_occurrence, meeting_json and per-site position."""
+    records = meetings.sheet_meeting_json(kept).select("site_id", "row_idx", "next_occurrence", "meeting_json")
+    return schedule.order_sheet_meetings(records, materialized)
 
 
 def documents_for(

@@ -213,7 +213,9 @@ def flag_valid_id(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT
 
 
 def _positioned(spark: SparkSession, source_dir: str, as_of: Instant) -> DataFrame:
-    return schedule.order_sheet_meetings(meetings.with_defaults(_kept(spark, source_dir, as_of)))
+    kept = meetings.with_defaults(_kept(spark, source_dir, as_of))
+    # Only the ordered columns are kept, so the checkpoint before ordering is small.
+    return schedule.order_sheet_meetings(kept.select("site_id", "row_idx", "name_out", "next_occurrence"))
 
 
 def upcoming_meetings(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
@@ -557,6 +559,8 @@ def build_schedules(spark: SparkSession, source_dir: str, as_of: Instant = DEFAU
     assessed, ok = publish.evaluate(inputs, as_of)
     kept = rows.kept_rows(assessed).join(ok, "site_id", "left_semi")
     positioned = schedule.order_sheet_meetings(
-        meetings.sheet_meeting_json(kept).withColumn("meeting", meetings.sheet_meeting_record())
+        meetings.sheet_meeting_json(kept).select(
+            "site_id", "row_idx", "next_occurrence", meetings.sheet_meeting_record().alias("meeting")
+        )
     )
     return schedule.site_schedules(positioned, ok, as_of)
