@@ -117,3 +117,26 @@ def test_changed_sites_from_stored_documents_equals_recompute(spark, tmp_path):
         from_store = sorted(tuple(r) for r in plans.changed_sites(tables, now, previous_documents=stored).collect())
         rebuilt = sorted(tuple(r) for r in plans.changed_sites(tables, now, previous).collect())
         assert from_store == rebuilt
+
+
+def test_forced_refresh_republishes_changed_or_due_sites(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from slotwise.plans import publish as plans
+    from slotwise.sources import SourceTables
+
+    folder = three_sites(spark, tmp_path / "in")
+    tables = SourceTables(spark, folder)
+    now = "2024-01-11T05:00:00Z"  # nothing rolls over between 04:00 and 05:00 UTC
+    recent = spark.createDataFrame(
+        [("a", datetime(2024, 1, 11, 4, tzinfo=timezone.utc)), ("b", datetime(2024, 1, 10, 4, tzinfo=timezone.utc))],
+        "site_id string, published_at timestamp",
+    )
+    got = {r.site_id: r for r in plans.forced_refresh(tables, now, last_published=recent).collect()}
+    assert sorted(got) == ["a", "b", "c"]
+    for r in got.values():
+        assert 6 <= r.refresh_hours <= 12
+        assert r.publish == (r.changed or r.refresh_due)
+    assert not got["a"].changed and not got["a"].refresh_due and not got["a"].publish
+    assert got["b"].refresh_due and got["b"].publish  # 25 hours since its last publication
+    assert got["c"].published_at is None and got["c"].publish  # never published
