@@ -35,10 +35,16 @@ CELL_NAMES = (
 REJECT_REASONS = ("missing_time", "time_no_digit", "no_connection", "bad_weekday", "bad_time")
 
 
+# Names in Python's copy of the zone database that Spark's time-zone functions
+# (Java's zone rules) do not accept; a site naming one is treated as invalid
+# rather than failing the job.
+UNSUPPORTED_ZONES = ("Factory", "ROC", "localtime")
+
+
 @lru_cache(maxsize=1)
 def iana_zones() -> tuple[str, ...]:
     """Zone ids of the IANA time zone database (a few hundred, exact case)."""
-    return tuple(sorted(zoneinfo.available_timezones()))
+    return tuple(sorted(set(zoneinfo.available_timezones()) - set(UNSUPPORTED_ZONES)))
 
 
 @lru_cache(maxsize=1)

@@ -140,3 +140,15 @@ def test_forced_refresh_republishes_changed_or_due_sites(spark, tmp_path):
     assert not got["a"].changed and not got["a"].refresh_due and not got["a"].publish
     assert got["b"].refresh_due and got["b"].publish  # 25 hours since its last publication
     assert got["c"].published_at is None and got["c"].publish  # never published
+
+
+def test_zone_names_spark_cannot_use_are_invalid(spark, tmp_path):
+    folder = write_tables(
+        spark,
+        tmp_path / "in",
+        sites=[site("f", "sheet-f", timezone_name="Factory"), site("u", "sheet-u", timezone_name="Europe/Berlin")],
+        rows=export("sheet-f", 1, BODY) + export("sheet-u", 2, BODY),
+        templates=[template("f.template.html"), template("u.template.html")],
+    )
+    status = {r.site_id: r.status for r in queries.site_status(spark, folder, AS_OF).collect()}
+    assert status == {"f": "bad_timezone", "u": "ok"}
