@@ -59,3 +59,31 @@ def test_stream_matches_batch_after_restart(spark, tmp_path):
     assert final == batch
     assert first["a"] == 1 and dict((r[0], r[2]) for r in final)["a"] == 1
     assert dict((r[0], r[1]) for r in final)["c"] == "no_source"
+
+
+def test_trigger_without_new_exports_still_republishes(spark, tmp_path):
+    import json
+
+    tables_dir = write_tables(
+        spark,
+        tmp_path / "tables",
+        sites=[site("a", "sheet-a")],
+        rows=exports()[0],
+        templates=[template("a.template.html")],
+    )
+    landing = tmp_path / "landing"
+    os.makedirs(landing)
+    staging = str(tmp_path / "staging")
+    spark.createDataFrame(exports()[0], SHEET_ROWS_SCHEMA).coalesce(1).write.parquet(staging)
+    part = [n for n in os.listdir(staging) if n.endswith(".parquet")][0]
+    shutil.copy(os.path.join(staging, part), landing / "export-0.parquet")
+    state, out = str(tmp_path / "state"), str(tmp_path / "out")
+    later = AS_OF + timedelta(days=1)
+    for at in (AS_OF, later):
+        q = refresh.start_refresh(spark, str(landing), tables_dir, out, state, clock=lambda at=at: at, available_now=True)
+        q.awaitTermination()
+    assert [r.status for r in refresh.last_status(spark, out, later).collect()] == ["ok"]
+    with open(os.path.join(out, "site", "a.json"), encoding="utf-8") as f:
+        doc = json.load(f)
+    assert doc["metadata"]["generatedAt"] == "2024-01-11T17:00:00.000Z"
+    assert len(doc["meetings"]) == 1
