@@ -12,13 +12,12 @@ documents quote lists just the documents that consist mostly of it.
 Lists are not expanded into all pairs. Every document of a list is first held
 against one or two documents of that list; links found there merge documents
 into components, and only documents of different components are compared
-further. Every comparison ends with the full shingle sets.
+further. Every link is confirmed on the full shingle sets of both texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -60,12 +59,35 @@ def _signatures(width: int):
     return run
 
 
-def _full_sets(width: int):
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress texts, which then travel and wait for comparison in a third of the space."""
+    codec = pa.Codec("zstd", 1)
+    for batch in batches:
+        texts = [(x.as_py() or "").encode() for x in batch.column("text")]
+        packed = [codec.compress(x, asbytes=True) for x in texts]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array([len(x) for x in texts], pa.int64()), pa.array(packed, pa.binary())],
+            ["id", "length", "packed"],
+        )
+
+
+def _confirmed(width: int, percent: int):
+    """Keeps the pairs whose full shingle sets reach the similarity."""
+    def texts(batch: pa.RecordBatch, end: str) -> pa.Array:
+        codec = pa.Codec("zstd", 1)
+        rows = zip(batch.column(f"packed_{end}"), batch.column(f"length_{end}"), strict=True)
+        return pa.array([codec.decompress(x.as_py(), n.as_py(), asbytes=True) for x, n in rows], pa.binary()).cast(pa.string())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, "text"):
-                sets = list(shingle_sets(part.column("text"), width))
-                yield pa.RecordBatch.from_arrays([part.column("id"), _longs(sets)], ["id", "shingles"])
+            for low in range(0, batch.num_rows, 256):
+                part = batch.slice(low, 256)
+                sets = zip(shingle_sets(texts(part, "a"), width), shingle_sets(texts(part, "b"), width), strict=True)
+                keep = []
+                for a, b in sets:
+                    common = len(np.intersect1d(a, b, assume_unique=True))
+                    keep.append(100 * common >= percent * (len(a) + len(b) - common))
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
@@ -82,7 +104,7 @@ def _rarest_values(classes: DataFrame, threshold: float) -> DataFrame:
     kept = (
         values.join(shared, "value")
         .groupBy("id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
+        .agg(F.sort_array(F.collect_set(F.struct("count", "value"))).alias("shared"))
     )
     needed = F.least(F.lit(_overlap(threshold)), F.ceil(F.lit(threshold) * F.col("size") - 1e-9))
     # Values that no other sketch holds are the rarest; they fill places but list nothing.
@@ -95,29 +117,22 @@ def _rarest_values(classes: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _links(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width: int, threshold: float) -> DataFrame:
+def _links(pairs: DataFrame, classes: DataFrame, packed: DataFrame, width: int, threshold: float) -> DataFrame:
     """The pairs ``(a, b)`` whose sketches allow, and whose full sets reach, the threshold."""
-    sketch = lambda end: classes.select(F.col("id").alias(end), F.col("sketch").alias(f"sketch_{end}"), F.col("size").alias(f"size_{end}"))
+
+    def sketch(end: str) -> DataFrame:
+        return classes.select(*[F.col(c).alias(f"{c}_{end}" if c != "id" else end) for c in ("id", "size", "sketch")])
+
+    def text(end: str) -> DataFrame:
+        return packed.select(*[F.col(c).alias(f"{c}_{end}" if c != "id" else end) for c in ("id", "length", "packed")])
+
     both = pairs.join(sketch("a"), "a").join(sketch("b"), "b")
     shared = F.size(F.array_intersect("sketch_a", "sketch_b"))
-    larger = F.greatest("size_a", "size_b")
-    likely = both.where(
-        shared >= F.least(F.lit(_overlap(threshold)), F.ceil(F.lit(threshold) * larger - 1e-9))
-    ).select("a", "b", "size_a", "size_b")
-    likely = materialize(likely)
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = documents.join(wanted, "id", "left_semi").mapInArrow(
-        _full_sets(width), "id bigint, shingles array<bigint>"
-    )
-    sets = materialize(sets)
-    end = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    percent = round(100 * threshold)
+    fewest = F.ceil(F.lit(threshold) * F.greatest("size_a", "size_b") - 1e-9)
+    likely = both.where(shared >= F.least(F.lit(_overlap(threshold)), fewest)).select("a", "b")
     return materialize(
-        likely.join(end("a"), "a").join(end("b"), "b")
-        .select("a", "b", common.cast("bigint").alias("common"), (F.size("set_a") + F.size("set_b")).cast("bigint").alias("sizes"))
-        .where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common")))
-        .select("a", "b")
+        likely.join(text("a"), "a").join(text("b"), "b")
+        .mapInArrow(_confirmed(width, round(100 * threshold)), "a bigint, b bigint")
     )
 
 
@@ -150,7 +165,7 @@ def near_duplicates(
     keys = ["key1", "key2", "size"]
     first = signed.where("size > 0 AND id IS NOT NULL").groupBy(keys).agg(F.min("id").alias("id"))
     first = materialize(first)
-    classes = materialize(signed.join(first, [*keys, "id"], "left_semi").select("id", "size", "sketch").distinct())
+    classes = materialize(signed.join(first, [*keys, "id"], "left_semi").select("id", "size", "sketch"))
     lists = materialize(_rarest_values(classes, threshold))
 
     heads = lists.groupBy("value").agg(
@@ -164,6 +179,9 @@ def near_duplicates(
         F.when(F.col("length") > LONG_LIST, F.array("first", "drawn"))
         .otherwise(F.array("first")).alias("heads"),
     ))
+    listed = lists.join(heads, "value", "left_semi").select("id").distinct()
+    texts = documents.where("id IS NOT NULL").mapInArrow(_packed, "id bigint, length bigint, packed binary")
+    packed = materialize(texts.join(listed, "id", "left_semi"))
     pairs = (
         lists.join(heads, "value")
         .select("id", F.explode("heads").alias("head"))
@@ -171,7 +189,7 @@ def near_duplicates(
         .select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b"))
         .distinct()
     )
-    links = _links(pairs, classes, documents, width, threshold)
+    links = _links(pairs, classes, packed, width, threshold)
     groups = connected_components(links)
 
     # Documents of one list that are still apart, without those compared above.
@@ -194,7 +212,7 @@ def near_duplicates(
         .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
         .distinct()
     )
-    more = _links(rest, classes, documents, width, threshold)
+    more = _links(rest, classes, packed, width, threshold)
     groups = connected_components(
         more.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
     )
