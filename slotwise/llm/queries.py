@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotwise.llm.inner_products import largest_products
 from slotwise.llm.near_duplicates import near_duplicates
 
 
@@ -17,3 +18,14 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's group of near-equal texts (five-word shingles, similarity 0.75)."""
     return near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector's links with vectors of its label at a cosine of 0.93 or more."""
+    return similar_vectors(_table(spark, source_dir, "embeddings"), cosine=0.93)
+
+
+def largest_inner_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five largest inner products for every fiftieth vector, against all vectors."""
+    vectors = _table(spark, source_dir, "embeddings")
+    return largest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
