@@ -136,6 +136,26 @@ def _links(pairs: DataFrame, classes: DataFrame, packed: DataFrame, width: int,
     )
 
 
+def _shingle_rows(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", 1)
+        for batch in batches:
+            for n, x, name in zip(batch.column("length"), batch.column("packed"), batch.column("id"), strict=True):
+                text = codec.decompress(x.as_py(), n.as_py(), asbytes=True)
+                (found,) = shingle_sets(pa.array([text], pa.binary()).cast(pa.string()), width)
+                ids = np.full(len(found), name.as_py(), dtype=np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found.view(np.int64))], ["id", "shingle"])
+
+    return run
+
+
+def _shared_counts(packed: DataFrame, width: int) -> DataFrame:
+    """``(id, shared)``: how many shingles of each text at least one other text holds."""
+    rows = packed.mapInArrow(_shingle_rows(width), "id bigint, shingle bigint")
+    common = rows.groupBy("shingle").count().where("count > 1").select("shingle")
+    return rows.join(common, "shingle").groupBy("id").agg(F.count("*").alias("shared"))
+
+
 def near_duplicates(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -192,7 +212,8 @@ def near_duplicates(
     links = _links(pairs, classes, packed, width, threshold)
     groups = connected_components(links)
 
-    # Documents of one list that are still apart, without those compared above.
+    # Documents of one list that are still apart, without those compared above. A document
+    # links with no other if too few of its shingles occur anywhere else among them.
     placed = lists.join(heads, "value").join(groups.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.where("length > 2").select(
         "value", "id", "size", "heads", F.coalesce("component", "id").alias("component")
@@ -201,13 +222,17 @@ def near_duplicates(
     largest = counted.groupBy("value").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts")
     ).where("parts > 1")
-    placed = materialize(placed.join(largest, "value"))
-    apart = placed.where("component <> largest AND NOT array_contains(heads, id)").select(
-        "value", F.col("id").alias("x"), F.col("size").alias("size_x"), F.col("component").alias("component_x")
+    placed = materialize(placed.join(largest, "value").where("NOT array_contains(heads, id)").drop("heads"))
+    shared = _shared_counts(packed.join(placed.select("id").distinct(), "id", "left_semi"), width)
+    apart = placed.where("component <> largest").join(shared, "id").where(
+        F.col("shared") >= F.lit(threshold) * F.col("size") - 1e-9
+    ).select(
+        "value", F.col("id").alias("x"), F.col("size").alias("size_x"), F.col("component").alias("component_x"), "shared"
     )
+    fewest = F.lit(threshold / (1 + threshold)) * (F.col("size") + F.col("size_x")) - 1e-6
     rest = (
         apart.join(placed, "value")
-        .where("component <> component_x AND NOT array_contains(heads, id)")
+        .where((F.col("component") != F.col("component_x")) & (F.col("shared") >= fewest))
         .where(F.least("size", "size_x") >= F.lit(threshold) * F.greatest("size", "size_x") - 1e-9)
         .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
         .distinct()
