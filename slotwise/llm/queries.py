@@ -6,9 +6,21 @@ Each function takes the session and the folder that holds the Parquet tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotwise.llm.inner_products import largest_products
+from slotwise.llm.mixing import mix_sources
 from slotwise.llm.near_duplicates import near_duplicates
+from slotwise.llm.personal_data import find_personal_data
+from slotwise.llm.quality import quality_scores
+from slotwise.llm.sharding import shard_documents
+from slotwise.llm.similar_vectors import similar_vectors
+from slotwise.session import materialize
+
+#: Target weights of the training mixture; languages and sources not named weigh 1.
+MIXTURE = {"domain": {"long": 3.0, "medium": 2.0}, "lang": {"en": 3.0}}
+#: Lowest quality score of a document that is kept.
+KEEP_QUALITY = 0.3
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -29,3 +41,36 @@ def largest_inner_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five largest inner products for every fiftieth vector, against all vectors."""
     vectors = _table(spark, source_dir, "embeddings")
     return largest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each document enters a training mixture of domains, languages and sources."""
+    return mixture_copies(_table(spark, source_dir, "documents"))
+
+
+def mixture_copies(documents: DataFrame) -> DataFrame:
+    """Copies of each used document; its domain is the length of its text, in words."""
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))
+    narrow = materialize(documents.select("doc_id", "lang", "source", words.cast("bigint").alias("n_words")))
+    domain = F.when(F.col("n_words") < 200, "short").when(F.col("n_words") < 1000, "medium").otherwise("long")
+    return mix_sources(narrow.withColumn("domain", domain), ["domain", "lang", "source"], "n_words", weights=MIXTURE)
+
+
+def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents dealt out to 24 shards of even size, equal texts together."""
+    return shard_documents(_table(spark, source_dir, "documents"), shards=24)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, source_dir, "labels").where(~held_out)
+    scored = quality_scores(_table(spark, source_dir, "documents"), labels)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= KEEP_QUALITY).cast("int").alias("predicted")
+    )
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document, by fixed patterns and learned labels."""
+    return find_personal_data(_table(spark, source_dir, "documents"))
