@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.components import connected_components
-from slotwise.llm.words import mix, pieces, shingle_sets
+from slotwise.llm.words import mix, pack_texts, pieces, shingle_sets, unpack_texts
 from slotwise.session import materialize
 
 SKETCH = 32
@@ -59,30 +59,14 @@ def _signatures(width: int):
     return run
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress texts, which then travel and wait for comparison in a third of the space."""
-    codec = pa.Codec("zstd", 1)
-    for batch in batches:
-        texts = [(x.as_py() or "").encode() for x in batch.column("text")]
-        packed = [codec.compress(x, asbytes=True) for x in texts]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array([len(x) for x in texts], pa.int64()), pa.array(packed, pa.binary())],
-            ["id", "length", "packed"],
-        )
-
-
 def _confirmed(width: int, percent: int):
     """Keeps the pairs whose full shingle sets reach the similarity."""
-    def texts(batch: pa.RecordBatch, end: str) -> pa.Array:
-        codec = pa.Codec("zstd", 1)
-        rows = zip(batch.column(f"packed_{end}"), batch.column(f"length_{end}"), strict=True)
-        return pa.array([codec.decompress(x.as_py(), n.as_py(), asbytes=True) for x, n in rows], pa.binary()).cast(pa.string())
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
-                sets = zip(shingle_sets(texts(part, "a"), width), shingle_sets(texts(part, "b"), width), strict=True)
+                a, b = (shingle_sets(unpack_texts(part, end), width) for end in ("_a", "_b"))
+                sets = zip(a, b, strict=True)
                 keep = []
                 for a, b in sets:
                     common = len(np.intersect1d(a, b, assume_unique=True))
@@ -138,13 +122,12 @@ def _links(pairs: DataFrame, classes: DataFrame, packed: DataFrame, width: int,
 
 def _shingle_rows(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", 1)
         for batch in batches:
-            for n, x, name in zip(batch.column("length"), batch.column("packed"), batch.column("id"), strict=True):
-                text = codec.decompress(x.as_py(), n.as_py(), asbytes=True)
-                (found,) = shingle_sets(pa.array([text], pa.binary()).cast(pa.string()), width)
-                ids = np.full(len(found), name.as_py(), dtype=np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found.view(np.int64))], ["id", "shingle"])
+            for low in range(0, batch.num_rows, 256):
+                part = batch.slice(low, 256)
+                for name, found in zip(part.column("id"), shingle_sets(unpack_texts(part), width), strict=True):
+                    ids = np.full(len(found), name.as_py(), dtype=np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found.view(np.int64))], ["id", "shingle"])
 
     return run
 
@@ -200,7 +183,7 @@ def near_duplicates(
         .otherwise(F.array("first")).alias("heads"),
     ))
     listed = lists.join(heads, "value", "left_semi").select("id").distinct()
-    texts = documents.where("id IS NOT NULL").mapInArrow(_packed, "id bigint, length bigint, packed binary")
+    texts = documents.where("id IS NOT NULL").mapInArrow(pack_texts, "id bigint, length bigint, packed binary")
     packed = materialize(texts.join(listed, "id", "left_semi"))
     pairs = (
         lists.join(heads, "value")

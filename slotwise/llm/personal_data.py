@@ -14,8 +14,9 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.session import materialize
@@ -95,8 +96,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             contexts.append(list(_labelled(text, spans)))
         numbers = [pa.array([x[k] for x in counts], pa.int64()) for k in range(4)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), *numbers, pa.array(hashes, pa.string()), pa.array(texts, pa.string()), pa.array(contexts, _CONTEXTS)],
-            ["id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans", "contexts"],
+            [batch.column("id"), batch.column("row_key"), *numbers, pa.array(hashes, pa.string()), pa.array(texts, pa.string()), pa.array(contexts, _CONTEXTS)],
+            ["id", "row_key", *(f"n_{k}" for k in KINDS), "base_sha256", "spans", "contexts"],
         )
 
 
@@ -117,6 +118,11 @@ def _trusted_labels(contexts: DataFrame, rounds: int, least: int, share: float)
     return labels.where(F.col("score") >= share).select("label")
 
 
+def row_key(id_column: str, text_column: str) -> Column:
+    """Tells rows apart, also those that repeat an id with another text."""
+    return F.xxhash64(F.col(id_column), F.col(text_column))
+
+
 def find_personal_data(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -127,18 +133,19 @@ def find_personal_data(
 ) -> DataFrame:
     """Find personal data in every whole text.
 
-    Returns ``(id_column, n_email, n_ip, n_card, n_phone, base_sha256, spans)`` per row:
+    Returns ``(id_column, n_email, n_ip, n_card, n_phone, base_sha256, spans, row_key)`` per row:
     counts of the fixed patterns, the SHA-256 of their list, and the list of all spans as
     ``kind:start:end`` in code points, end exclusive, sorted by start and kind. Spans that
     learned labels add have the kind ``id``; a label needs ``least`` known values and a
     score of ``share``. Null texts count as empty; empty texts have no spans.
     """
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
+                             row_key(id_column, text_column).alias("row_key"))
     kind = texts.schema["id"].dataType.simpleString()
     item = "struct<label: string, value: string, seed: boolean, likely: boolean, start: bigint, end: bigint>"
     found = materialize(texts.mapInArrow(
         _search,
-        f"id {kind}, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string, contexts array<{item}>",
+        f"id {kind}, row_key bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string, contexts array<{item}>",
     )).withColumn("row", F.monotonically_increasing_id())
     contexts = found.where(F.size("contexts") > 0).select("row", F.explode("contexts").alias("c")).select("row", "c.*")
     labels = _trusted_labels(contexts, rounds, least, share)
@@ -154,5 +161,32 @@ def find_personal_data(
     merged = F.array_join(F.transform(F.array_sort(order), lambda s: s["span"]), ",")
     return found.join(added, "row", "left").select(
         F.col("id").alias(id_column), "n_email", "n_ip", "n_card", "n_phone", "base_sha256",
-        F.when(F.col("added").isNull(), F.col("spans")).otherwise(merged).alias("spans"),
+        F.when(F.col("added").isNull(), F.col("spans")).otherwise(merged).alias("spans"), "row_key",
     )
+
+
+def _mask(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    out = []
+    for text, found in zip(texts, spans, strict=True):
+        if found:
+            parts, at = [], 0
+            for kind, start, end in (x.split(":") for x in found.split(",")):
+                if int(start) >= at:
+                    parts += [text[at : int(start)], f"[{kind.upper()}]"]
+                at = max(at, int(end))
+            text = "".join(parts) + text[at:]
+        out.append(text)
+    return pd.Series(out, dtype=object)
+
+
+def mask_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The same rows and columns with every found span replaced by its kind in brackets.
+
+    Overlapping spans become one mark, that of the first. Other text, also null and empty
+    text, stays as it is.
+    """
+    spans = find_personal_data(documents, id_column, text_column).where("spans <> ''")
+    spans = spans.select("row_key", F.col("spans").alias("_spans")).dropDuplicates(["row_key"])
+    keyed = documents.withColumn("row_key", row_key(id_column, text_column))
+    masked = F.pandas_udf(_mask, "string")(F.col(text_column), F.col("_spans"))
+    return keyed.join(spans, "row_key", "left").withColumn(text_column, masked).select(documents.columns)

@@ -5,13 +5,18 @@ Each function takes the session and the folder that holds the Parquet tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.llm.inner_products import largest_products
+from slotwise.llm.language_model import score_texts
+from slotwise.llm.main_text import extract_main_texts
 from slotwise.llm.mixing import mix_sources
 from slotwise.llm.near_duplicates import near_duplicates
 from slotwise.llm.personal_data import find_personal_data
+from slotwise.llm.pieces import encode_texts
 from slotwise.llm.quality import quality_scores
 from slotwise.llm.sharding import shard_documents
 from slotwise.llm.similar_vectors import similar_vectors
@@ -74,3 +79,28 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data in every document, by fixed patterns and learned labels."""
     return find_personal_data(_table(spark, source_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and other boilerplate."""
+    return extract_main_texts(_table(spark, source_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = score_texts(_table(spark, source_dir, "documents"), ~held_out)
+    return scored.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def tokenizer_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in a folder of tokenizer files (default: TOKENIZER_DIR)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, with a check that they decode to its text."""
+    return encode_texts(_table(spark, source_dir, "documents"), tokenizer_model())

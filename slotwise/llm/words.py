@@ -138,3 +138,26 @@ def pieces(batch: pa.RecordBatch, text: str, size: int = 4 * SEGMENT) -> Iterato
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, side="right")) - 1)
         yield batch.slice(low, high - low)
         low = high
+
+
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``text`` by its byte length and its compressed bytes; other columns stay.
+
+    Texts that are shuffled or kept for later take about a third of the space this way.
+    """
+    codec = pa.Codec("zstd", 1)
+    for batch in batches:
+        texts = [(x.as_py() or "").encode() for x in batch.column("text")]
+        packed = [codec.compress(x, asbytes=True) for x in texts]
+        others = [c for c in batch.schema.names if c not in ("id", "text")]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array(map(len, texts), pa.int64()), pa.array(packed, pa.binary()), *map(batch.column, others)],
+            ["id", "length", "packed", *others],
+        )
+
+
+def unpack_texts(rows: pa.RecordBatch | pa.Table, end: str = "") -> pa.Array:
+    """The texts that ``pack_texts`` compressed."""
+    codec = pa.Codec("zstd", 1)
+    packed = zip(rows.column(f"packed{end}").to_pylist(), rows.column(f"length{end}").to_pylist(), strict=True)
+    return pa.array([codec.decompress(x, n, asbytes=True) for x, n in packed], pa.large_binary()).cast(pa.large_string())

@@ -2,7 +2,7 @@ import hashlib
 import random
 import re
 
-from slotwise.llm.personal_data import find_personal_data
+from slotwise.llm.personal_data import find_personal_data, mask_personal_data
 from slotwise.llm.quality import quality_scores
 
 
@@ -58,6 +58,15 @@ def test_labels_of_known_values_reveal_others(spark):
     assert got[103] == "id:9:20" and got[101] == "" and got[102] == "" and got[0].count(":") == 2
 
 
+def test_masked_texts_keep_everything_else(spark):
+    # Made-up addresses and numbers.
+    rows = [(1, "é me@site.example, +1 555 555 0100!", "a"), (1, "é me@site.example, +1 555 555 0100!", "a"), (1, "plain", "b"),
+            (None, "at 10.0.0.1", "c"), (2, None, "d"), (3, "", "e")]
+    got = mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans string")).collect()
+    want = [(1, "é [EMAIL], [PHONE]!", "a")] * 2 + [(1, "plain", "b"), (None, "at [IP]", "c"), (2, None, "d"), (3, "", "e")]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
 def test_held_out_quality(spark):
     rng = random.Random(4)
     words = ["river", "stone", "Maple", "quiet", "seven", "under", "glass,", "path.", "Winter", "lamp"]
