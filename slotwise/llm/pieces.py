@@ -60,6 +60,10 @@ class PieceModel:
         joined = [(int(a) * len(order) + int(b), i) for i, (a, b) in enumerate(zip(self.left, self.right, strict=True)) if a != i]
         self.pairs, self.joined = map(np.array, zip(*sorted(joined), strict=True)) if joined else (np.array([-1]), np.array([0]))
         self.longest = max(map(len, self.order))
+        self.lengths = np.array([len(p) for p in self.order])
+        self.codes = np.full((self.longest, len(order)), -1, dtype=np.int64)
+        for i, p in enumerate(self.order):
+            self.codes[: len(p), i] = list(map(ord, p))
         self.known: dict[str, bytes] = {}
 
     @staticmethod
@@ -111,10 +115,7 @@ class PieceModel:
             width *= 2
             if width >= self.longest or ordered.size == rank.max():
                 break
-        codes = np.full((len(self.order), self.longest), -1, dtype=np.int64)
-        lengths = np.array([len(p) for p in self.order])
-        for i, p in enumerate(self.order):
-            codes[i, : len(p)] = list(map(ord, p))
+        lengths = self.lengths
         padded = np.concatenate([text.astype(np.int64), np.full(self.longest, -1)])
         used = np.flatnonzero(lengths)
 
@@ -128,7 +129,7 @@ class PieceModel:
                     here = (order == 0) & (k < lengths[used])
                     if not here.any():
                         break
-                    order[here] = np.sign(padded[start[here] + k] - codes[used[here], k])
+                    order[here] = np.sign(padded[start[here] + k] - self.codes[k, used[here]])
                 less = (order < 0) | (after & (order == 0))
                 less &= low < high
                 low, high = np.where(less, middle + 1, low), np.where(less | (low >= high), high, middle)
@@ -145,7 +146,7 @@ class PieceModel:
         text = np.frombuffer(("\0".join(words) + "\0").encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         firsts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
         starts, names = self.occurrences(text)
-        sizes = np.array([len(p) for p in self.order])[names]
+        sizes = self.lengths[names]
         covered = np.zeros(len(text), dtype=bool)
         covered[starts[sizes == 1]] = True
         unknown = np.flatnonzero(~covered)
@@ -178,7 +179,8 @@ class PieceModel:
                 else:
                     out += [self.bytes[b] for b in reversed(word[len(word) - end + start :][:1].encode())]
                 at = start
-            self.known[word] = np.array(out[::-1], dtype=np.int32).tobytes()
+            key = word[1:] if word[0] == SPACE else SPACE + word
+            self.known[key] = np.array(out[::-1], dtype=np.int32).tobytes()
 
     def _run_of_spaces(self, count: int) -> bytes:
         parts, at = [1] * count, 0
@@ -193,22 +195,27 @@ class PieceModel:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of every text."""
         split = [(self.prefix + t.replace(" ", SPACE)).split(SPACE) if t else [] for t in texts]
-        new = {w for words in split for w in words[1:]} - {""}
-        new = {SPACE + w for w in new} | {words[0] for words in split if words and words[0]}
+        # Words after a space are known by themselves, a first word without one as "▁word".
+        first = [words[0] if words else "" for words in split]
+        split = [words[1:] for words in split]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = sorted(new - self.known.keys())
+        new = set().union(*split) - self.known.keys() - {""}
+        new = sorted({SPACE + w for w in new} | {w for w in first if w and SPACE + w not in self.known})
         if new:
             self.learn(new)
         bare = np.array([self.spaces[1]], dtype=np.int32).tobytes()
         out = []
-        for words in split:
-            parts, spaces = [self.known[words[0]]] if words and words[0] else [], 0
-            for word in words[1:]:
+        for start, words in zip(first, split, strict=True):
+            parts, spaces = [self.known[SPACE + start]] if start else [], 0
+            if "" not in words:
+                parts += map(self.known.__getitem__, words)
+                words = []
+            for word in words:
                 if not word:
                     spaces += 1
                     continue
-                found = self.known[SPACE + word]
+                found = self.known[word]
                 if spaces:
                     if found[:4] == bare:  # the word's own space joins the run
                         spaces, found = spaces + 1, found[4:]
