@@ -10,7 +10,7 @@ def test_odd_rows_pass_all_stages(spark):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, docs, source)
         assert after.columns == columns, name
-        before, docs = docs, spark.createDataFrame(after.toPandas().astype(object).where(lambda x: x.notna(), None), docs.schema)
+        before, docs = docs, spark.createDataFrame(after.collect(), docs.schema)
         assert 0 < docs.count() <= 4 * before.count(), name
     last = corpus_pipeline.STAGES[-1][1](spark, docs, source)
     assert last.where("NOT restored").isEmpty() and last.count() == docs.count()
