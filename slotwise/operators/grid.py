@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.clock import parse_instant
 from slotwise.operators.ranking import BLOCK_ROWS
+from slotwise.session import materialize
 
 # Rows before the first meeting (title, column labels, instructions) and
 # after the last one (footers), removed by position without looking at them.
@@ -44,15 +45,16 @@ def export_heads(rows: DataFrame) -> DataFrame:
 def current_exports(heads: DataFrame) -> DataFrame:
     """The current snapshot of every sheet: sheet_id, export_id, exported_at.
 
-    One row per sheet, cached so that the several branches that filter rows
-    to current snapshots share one computation.
+    One row per sheet, written once by each call so that the branches that filter
+    rows to current snapshots share it. Nothing outlives the run, so a later run
+    reads the input afresh.
     """
     newest = F.max(F.struct("exported_at", "export_id")).alias("_newest")
-    return heads.groupBy("sheet_id").agg(newest).select(
+    return materialize(heads.groupBy("sheet_id").agg(newest).select(
         "sheet_id",
         F.col("_newest.export_id").alias("export_id"),
         F.col("_newest.exported_at").alias("exported_at"),
-    ).cache()
+    ))
 
 
 def ranked_rows(rows: DataFrame) -> DataFrame:

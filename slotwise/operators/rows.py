@@ -38,7 +38,7 @@ REJECT_REASONS = ("missing_time", "time_no_digit", "no_connection", "bad_weekday
 # Names in Python's copy of the zone database that Spark's time-zone functions
 # (Java's zone rules) do not accept; a site naming one is treated as invalid
 # rather than failing the job.
-UNSUPPORTED_ZONES = ("Factory", "ROC", "localtime")
+UNSUPPORTED_ZONES = ("Factory", "localtime")
 
 
 @lru_cache(maxsize=1)
@@ -74,6 +74,7 @@ def site_zones(sites: DataFrame, as_of: str | datetime) -> DataFrame:
     """Sites with ``zone`` (timezone, default America/New_York), ``zone_valid``
     and, for valid zones, ``week_start``: the local Monday of as_of's week."""
     zone = clock.zone_or_default(F.col("timezone"))
+    zone = F.when(zone == "ROC", "Asia/Taipei").otherwise(zone)  # a link Java does not know
     valid = is_iana_zone(f"coalesce(timezone, '{clock.DEFAULT_ZONE}')")
     safe_zone = F.when(valid, zone)
     return sites.select(

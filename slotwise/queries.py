@@ -121,11 +121,20 @@ def _kept(spark: SparkSession, source_dir: str, as_of: Instant, wall_clock: bool
     return rows.kept_rows(_assessed(spark, source_dir, as_of, wall_clock))
 
 
-def quarantine_rows(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
-    """Every trimmed row of every valid-zone site with its first failing check."""
-    return _assessed(spark, source_dir, as_of).select(
+def quarantine_rows(
+    spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Every trimmed row of every valid-zone site with its first failing check.
+
+    The rows that fail one are also written to the table ``rejects`` under ``out_dir``.
+    """
+    folder = out_dir or f"{_out(spark, 'quarantine', source_dir)}/{uuid.uuid4().hex}"
+    judged = _assessed(spark, source_dir, as_of).select(
         "site_id", "sheet_id", "row_idx", "reject_reason", "day_text", "time_text", "name"
     )
+    judged = publish.persist(judged, f"{folder}/rows")
+    judged.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/rejects")
+    return judged
 
 
 def slot_to_instant(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
@@ -309,13 +318,20 @@ def unlisted_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------- reports
 
 
-def row_counts(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
-    """Per-site raw, trimmed, kept and rejected-by-reason row counts."""
+def row_counts(
+    spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Per-site raw, trimmed, kept and rejected-by-reason row counts.
+
+    They are also written to the table ``metrics`` under ``out_dir``.
+    """
+    folder = out_dir or f"{_out(spark, 'row_counts', source_dir)}/{uuid.uuid4().hex}"
     t = _tables(spark, source_dir)
     assessed = rows.assess_rows(t.sheet_rows, t.sites, as_of)
     snapshot_sizes = grid.current_snapshot_sizes(t.sheet_rows, as_of)
     sites = rows.site_zones(t.sites, as_of).filter("zone_valid").select("site_id", "sheet_id")
-    return reports.row_counts(assessed, sites.join(snapshot_sizes, "sheet_id").select("site_id", "row_count"))
+    counts = reports.row_counts(assessed, sites.join(snapshot_sizes, "sheet_id").select("site_id", "row_count"))
+    return publish.persist(counts, f"{folder}/metrics")
 
 
 def platform_mix(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
@@ -447,13 +463,16 @@ def refresh_schedules_stream(
     use_utc(spark)
     base = state_dir or f"{_out(spark, 'refresh', source_dir)}/{uuid.uuid4().hex}"
     fixed = clock.parse_instant(as_of)
+    # The table is one file or, as Spark writes it, a folder of part files.
+    table = _tables(spark, source_dir).path("sheet_rows")
+    is_folder = any(not f.endswith("/sheet_rows.parquet") for f in spark.read.parquet(table).inputFiles())
     query = refresh.start_refresh(
         spark,
-        exports_dir=source_dir,
+        exports_dir=table if is_folder else source_dir,
         tables_dir=source_dir,
         out_dir=f"{base}/out",
         checkpoint_dir=f"{base}/state",
-        file_glob="sheet_rows.parquet",
+        file_glob="*.parquet" if is_folder else "sheet_rows.parquet",
         clock=lambda: fixed,
         available_now=True,
     )

@@ -78,10 +78,6 @@ def start_refresh(
         tables = SourceTables(spark, tables_dir)
         inputs = Inputs(tables.sites, grid_store.store_as_sheet_rows(spark, store), tables.templates)
         publish(inputs, out_dir, as_of, run_name=run_stamp(as_of))
-        # Each trigger plans with a new clock; drop the small per-run caches
-        # (current snapshots) so that a stream running for months does not
-        # accumulate them.
-        spark.catalog.clearCache()
 
     writer = (
         stream.writeStream.foreachBatch(refresh)
