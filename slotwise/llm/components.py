@@ -33,8 +33,7 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
     open_links = ends.select(_scrambled(F.col("a")).alias("a"), _scrambled(F.col("b")).alias("b"))
     while not open_links.isEmpty():
         both = open_links.unionByName(open_links.select(F.col("a").alias("b"), F.col("b").alias("a")))
-        points = materialize(both.groupBy("a").agg(F.min("b").alias("to"))
-                             .select("a", F.least("a", "to").alias("to")))
+        points = both.groupBy("a").agg(F.min("b").alias("to")).select("a", F.least("a", "to").alias("to"))
         further = points.select(F.col("a").alias("to"), F.col("to").alias("next"))
         points = materialize(points.join(further, "to").select("a", F.col("next").alias("to")))
         nodes = nodes.join(points.withColumnRenamed("a", "root"), "root", "left").select(

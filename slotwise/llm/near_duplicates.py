@@ -207,15 +207,14 @@ def near_duplicates(
     ).where("parts > 1")
     placed = materialize(placed.join(largest, "value").where("NOT array_contains(heads, id)").drop("heads"))
     shared = _shared_counts(packed.join(placed.select("id").distinct(), "id", "left_semi"), width)
-    apart = placed.where("component <> largest").join(shared, "id").where(
-        F.col("shared") >= F.lit(threshold) * F.col("size") - 1e-9
-    ).select(
-        "value", F.col("id").alias("x"), F.col("size").alias("size_x"), F.col("component").alias("component_x"), "shared"
-    )
+    placed = materialize(placed.join(shared, "id").where(F.col("shared") >= F.lit(threshold) * F.col("size") - 1e-9))
+    apart = placed.where("component <> largest").select("value", *[
+        F.col(a).alias(b) for a, b in (("id", "x"), ("size", "size_x"), ("component", "component_x"), ("shared", "shared_x"))
+    ])
     fewest = F.lit(threshold / (1 + threshold)) * (F.col("size") + F.col("size_x")) - 1e-6
     rest = (
         apart.join(placed, "value")
-        .where((F.col("component") != F.col("component_x")) & (F.col("shared") >= fewest))
+        .where((F.col("component") != F.col("component_x")) & (F.least("shared", "shared_x") >= fewest))
         .where(F.least("size", "size_x") >= F.lit(threshold) * F.greatest("size", "size_x") - 1e-9)
         .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
         .distinct()
