@@ -1,88 +1,89 @@
-"""A stored table holding exactly the newest snapshot of every sheet.
-
-Arriving export rows are merged in batches. The table is partitioned by a hash
-bucket of ``sheet_id``; a merge reads only the buckets its batch touches,
-keeps each sheet's newest snapshot (greatest exported_at, then export_id) among
-stored and arriving rows, drops repeated deliveries, and overwrites just those
-buckets. The merged rows are checkpointed under the shared folder before the
-overwrite, so the job never reads the files it replaces.
-
-Merging is idempotent: the same input, in any batches and any order, gives
-the same table, and an older snapshot - even one that arrives later - never
-replaces a newer one.
+"""A stored table of sheet snapshots that only ever grows.
+
+Arriving export rows are merged in batches. A merge writes the rows that the store does
+not hold yet to a folder of their own, a small table of the snapshots among them, and
+last a one-row commit that names the batch. Nothing stored is rewritten or removed, and
+readers see committed batches only, so a merge that stops half-way loses nothing and can
+simply run again.
+
+For a clock the store gives each sheet's newest snapshot loaded by then (greatest
+exported_at, then export_id), also when newer ones have arrived since. Only batches that
+hold such a snapshot are read. The result is the same for any split and order of the
+deliveries; an older snapshot - even one that arrives later - never replaces a newer one.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from slotwise.operators import grid
-from slotwise.session import ensure_checkpoint_dir
 from slotwise.sources.tables import SHEET_ROWS_SCHEMA
 
-DEFAULT_BUCKETS = 64
 ROW_COLUMNS = [f.name for f in SHEET_ROWS_SCHEMA.fields]
-STORE_SCHEMA = StructType(
-    [*SHEET_ROWS_SCHEMA.fields, StructField("row_count", IntegerType()), StructField("bucket", IntegerType())]
-)
-
+SNAPSHOT_COLUMNS = ["sheet_id", "export_id", "exported_at", "loaded_at"]
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("sheet_id"), F.lit(buckets)).cast("int")
 
-
-def read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored current grid, or None before the first merge."""
+def _stored(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """One of the store's tables with the batch of each row; empty before the first merge."""
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SHEET_ROWS_SCHEMA if f.name in columns)
+    schema = f"{fields}, batch string" if fields else "batch string"
     try:
-        df = spark.read.schema(STORE_SCHEMA).parquet(path)
-        df.schema  # resolves the path
-        return df
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def merge_exports(batch: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> int:
-    """Merge arriving sheet rows into the store at ``path``; return buckets rewritten."""
-    spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
-    arriving = batch.select(*ROW_COLUMNS).withColumn("bucket", _bucket(buckets))
-    # At most ``buckets`` small integers: the partitions this batch can change.
-    touched = sorted(r.bucket for r in arriving.select("bucket").distinct().collect())
-    if not touched:
-        return 0
-    stored = read_store(spark, path)
-    combined = arriving
-    if stored is not None:
-        combined = stored.filter(F.col("bucket").isin(touched)).select(*ROW_COLUMNS, "bucket").unionByName(arriving)
-    current = grid.current_exports(grid.export_heads(combined)).select("export_id")
-    newest = combined.join(current, "export_id", "left_semi").dropDuplicates(["export_id", "row_idx"])
-    sizes = newest.groupBy("export_id").agg(F.count(F.lit(1)).cast("int").alias("row_count"))
-    merged = newest.join(sizes, "export_id").select(*[f.name for f in STORE_SCHEMA.fields]).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-    return len(touched)
+def _snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The snapshots of every committed batch, one small row for each batch holding them."""
+    committed = _stored(spark, f"{path}/commits", [])
+    return _stored(spark, f"{path}/snapshots", SNAPSHOT_COLUMNS).join(committed, "batch", "left_semi")
 
 
-def current_grid_table(spark: SparkSession, path: str) -> DataFrame:
-    """The store's rows: sheet_id, export_id, row_idx, row_count, cells, exported_at."""
-    stored = read_store(spark, path)
-    if stored is None:
-        return spark.createDataFrame([], STORE_SCHEMA).select(
-            "sheet_id", "export_id", "row_idx", "row_count", "cells", "exported_at"
-        )
-    return stored.select("sheet_id", "export_id", "row_idx", "row_count", "cells", "exported_at")
+def _rows_of(spark: SparkSession, path: str, snapshots: DataFrame) -> DataFrame:
+    """The stored rows of the given snapshots; other batches are not read."""
+    rows = _stored(spark, f"{path}/rows", ROW_COLUMNS)
+    return rows.join(snapshots.select("batch", "export_id"), ["batch", "export_id"], "left_semi").select(*ROW_COLUMNS)
 
 
-def store_as_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The store in the shape of the sheet_rows input table."""
-    stored = read_store(spark, path)
-    if stored is None:
-        return spark.createDataFrame([], SHEET_ROWS_SCHEMA)
-    return stored.select(*ROW_COLUMNS)
+def merge_exports(batch: DataFrame, path: str) -> None:
+    """Add the sheet rows that the store at ``path`` does not hold yet."""
+    spark = batch.sparkSession
+    if batch.isEmpty():
+        return
+    arriving = batch.select(*ROW_COLUMNS)
+    known = _snapshots(spark, path).join(arriving.select("export_id").distinct(), "export_id", "left_semi")
+    row = ["export_id", "row_idx", "cells", "loaded_at"]
+    name = uuid.uuid4().hex
+    rows = f"{path}/rows/batch={name}"
+    arriving.join(_rows_of(spark, path, known).select(*row), row, "left_anti").write.parquet(rows)
+    added = spark.read.schema(SHEET_ROWS_SCHEMA).parquet(rows)
+    if added.isEmpty():
+        return
+    added.select(*SNAPSHOT_COLUMNS).distinct().write.parquet(f"{path}/snapshots/batch={name}")
+    spark.createDataFrame([(name,)], "batch string").coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
+def current_sheet_rows(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """Rows of every sheet's newest snapshot at ``as_of``, in the shape of sheet_rows.
+
+    A row delivered again within one batch appears as often as it was delivered.
+    """
+    loaded = grid.loaded_rows(_snapshots(spark, path), as_of)
+    current = grid.current_exports(loaded).select("export_id")
+    rows = _rows_of(spark, path, loaded.join(current, "export_id", "left_semi"))
+    return grid.loaded_rows(rows, as_of)
+
+
+def current_grid_table(spark: SparkSession, path: str, as_of: str | datetime | None = None) -> DataFrame:
+    """Distinct rows of every sheet's newest snapshot at ``as_of``, with its row_count."""
+    rows = current_sheet_rows(spark, path, as_of)
+    exported = grid.export_heads(rows).select("export_id", "exported_at")
+    return grid.ranked_rows(rows).join(exported, "export_id").select(
+        "sheet_id", "export_id", "row_idx", "row_count", "cells", "exported_at"
+    )

@@ -440,15 +440,15 @@ def forced_refresh(spark: SparkSession, source_dir: str, as_of: Instant = DEFAUL
 def current_grid_upsert(
     spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF, store: str | None = None
 ) -> DataFrame:
-    """Merge the exports loaded by as_of into the current-grid store; return it.
+    """Merge the exports loaded by as_of into the snapshot store; return the current grid.
 
-    Without ``store`` a fresh store is used, so a run never merges into rows
-    left by a run over other input at the same path.
+    Without ``store`` each input folder has a store of its own under the shared folder,
+    which later runs go on with.
     """
     t = _tables(spark, source_dir)
-    path = store or f"{_out(spark, 'current_grid', source_dir)}/{uuid.uuid4().hex}"
+    path = store or _out(spark, "snapshots", source_dir)
     grid_store.merge_exports(grid.loaded_rows(t.sheet_rows, as_of), path)
-    return grid_store.current_grid_table(spark, path)
+    return grid_store.current_grid_table(spark, path, as_of)
 
 
 def refresh_schedules_stream(

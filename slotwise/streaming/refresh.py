@@ -5,14 +5,13 @@ trigger must rebuild every site. The stream therefore unions the export rows
 with a one-row-per-batch tick source: every trigger yields a micro-batch, and
 ``foreachBatch``
 
-1. merges the batch's export rows into the current-grid store (idempotent,
-   so a batch replayed after a failure changes nothing), then
-2. runs the publisher over the store, with fresh ``sites`` and ``templates``,
-   at the trigger's clock.
+1. adds the batch's export rows to the snapshot store (a batch replayed after
+   a failure changes nothing), then
+2. runs the publisher over each sheet's newest snapshot at the trigger's
+   clock, with fresh ``sites`` and ``templates``.
 
 The query's checkpoint records which export files were consumed, so a
-restarted stream resumes without loss or double counting. The stream is meant
-to own its session: it clears the session's cache after every trigger.
+restarted stream resumes without loss or double counting.
 """
 
 from __future__ import annotations
@@ -62,7 +61,7 @@ def start_refresh(
     """
     use_utc(spark)
     checkpoint_dir = checkpoint_dir.rstrip("/")
-    store = f"{checkpoint_dir}/current_grid"
+    store = f"{checkpoint_dir}/snapshots"
     rows = export_stream(spark, exports_dir, file_glob).withColumn("_tick", F.lit(None).cast("bigint"))
     ticks = (
         spark.readStream.format("rate-micro-batch")
@@ -76,7 +75,7 @@ def start_refresh(
         grid_store.merge_exports(batch.filter(F.col("_tick").isNull()).drop("_tick"), store)
         as_of = clock()
         tables = SourceTables(spark, tables_dir)
-        inputs = Inputs(tables.sites, grid_store.store_as_sheet_rows(spark, store), tables.templates)
+        inputs = Inputs(tables.sites, grid_store.current_sheet_rows(spark, store, as_of), tables.templates)
         publish(inputs, out_dir, as_of, run_name=run_stamp(as_of))
 
     writer = (

@@ -1,7 +1,11 @@
-"""The current-grid store keeps exactly the newest snapshot, idempotently."""
+"""The snapshot store gives each sheet's newest snapshot, however rows arrive."""
 
+import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from slotwise.operators import grid
 from slotwise.plans import grid_store
 from slotwise.sources import SHEET_ROWS_SCHEMA
@@ -53,6 +57,50 @@ def test_store_matches_batch_current_grid(spark, tmp_path):
     assert got == want
 
 
+def test_store_answers_for_a_clock_before_its_last_load(spark, tmp_path):
+    old, new, other = snapshots()
+    rows = spark.createDataFrame(old + new + other, SHEET_ROWS_SCHEMA)
+    path = str(tmp_path / "store")
+    newest = export("s1", 12, [["Monday", "9:00 PM", "Newest"]], exported_at=T + timedelta(days=8),
+                    loaded_at=T + timedelta(days=9))
+    rows = rows.unionByName(spark.createDataFrame(newest, SHEET_ROWS_SCHEMA))
+    grid_store.merge_exports(rows, path)
+    for day, exports in ((0, {20}), (3, {11, 20}), (6, {11, 20}), (9, {12, 20})):
+        found = grid_store.current_grid_table(spark, path, T + timedelta(days=day)).collect()
+        assert {r.export_id for r in found} == exports
+
+
+def test_a_merge_that_stops_loses_nothing(spark, tmp_path, monkeypatch):
+    old, new, other = snapshots()
+    path = str(tmp_path / "store")
+    grid_store.merge_exports(spark.createDataFrame(old + other, SHEET_ROWS_SCHEMA), path)
+    before = table(spark, path)
+    write = DataFrameWriter.parquet
+    for part in ("snapshots", "commits"):
+
+        def stop(self, target, *args, part=part, **kwargs):
+            if f"/{part}" in target:
+                raise InterruptedError(part)
+            return write(self, target, *args, **kwargs)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+        with pytest.raises(InterruptedError):
+            grid_store.merge_exports(spark.createDataFrame(new, SHEET_ROWS_SCHEMA), path)
+        monkeypatch.undo()
+        assert table(spark, path) == before
+    grid_store.merge_exports(spark.createDataFrame(new, SHEET_ROWS_SCHEMA), path)
+    assert {r[1] for r in table(spark, path)} == {11, 20}
+
+
+def test_a_repeated_delivery_adds_no_batch(spark, tmp_path):
+    _, new, other = snapshots()
+    path = str(tmp_path / "store")
+    for rows in (new[:2], new + other, new, other[1:]):
+        grid_store.merge_exports(spark.createDataFrame(rows, SHEET_ROWS_SCHEMA), path)
+    assert len([x for x in os.listdir(f"{path}/snapshots") if x.startswith("batch=")]) == 2
+    assert len(table(spark, path)) == len(new) + len(other)
+
+
 def test_late_snapshots_are_reported(spark):
     old, new, other = snapshots()
     rows = spark.createDataFrame(old + new + other, SHEET_ROWS_SCHEMA)

@@ -61,6 +61,20 @@ def test_stream_matches_batch_after_restart(spark, tmp_path):
     assert dict((r[0], r[1]) for r in final)["c"] == "no_source"
 
 
+def test_stream_matches_batch_at_a_clock_inside_the_load_history(spark, tmp_path):
+    tables_dir = write_tables(
+        spark,
+        tmp_path / "tables",
+        sites=[site("a", "sheet-a"), site("b", "sheet-b")],
+        rows=[r for batch in exports() for r in batch]
+        + export("sheet-a", 9, [["Sunday", "7:00 PM", "Later", "1"]] * 3, exported_at=AS_OF, loaded_at=AS_OF + timedelta(days=2)),
+        templates=[template("a.template.html"), template("b.template.html")],
+    )
+    for as_of in (AS_OF, AS_OF + timedelta(days=3), T + timedelta(days=1)):
+        stream = sorted(tuple(r) for r in queries.refresh_schedules_stream(spark, tables_dir, as_of).collect())
+        assert stream == sorted(tuple(r) for r in queries.site_status(spark, tables_dir, as_of).collect())
+
+
 def test_trigger_without_new_exports_still_republishes(spark, tmp_path):
     import json
 
