@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.components import connected_components
@@ -101,19 +101,19 @@ def _rarest_values(classes: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _links(pairs: DataFrame, classes: DataFrame, packed: DataFrame, width: int, threshold: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose sketches allow, and whose full sets reach, the threshold."""
+def _likely(one: str, other: str, threshold: float) -> Column:
+    """Whether two sketches, in columns with these endings, allow the threshold."""
+    shared = F.size(F.array_intersect(f"sketch{one}", f"sketch{other}"))
+    fewest = F.ceil(F.lit(threshold) * F.greatest(f"size{one}", f"size{other}") - 1e-9)
+    return shared >= F.least(F.lit(_overlap(threshold)), fewest)
 
-    def sketch(end: str) -> DataFrame:
-        return classes.select(*[F.col(c).alias(f"{c}_{end}" if c != "id" else end) for c in ("id", "size", "sketch")])
+
+def _links(likely: DataFrame, packed: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets reach the threshold."""
 
     def text(end: str) -> DataFrame:
         return packed.select(*[F.col(c).alias(f"{c}_{end}" if c != "id" else end) for c in ("id", "length", "packed")])
 
-    both = pairs.join(sketch("a"), "a").join(sketch("b"), "b")
-    shared = F.size(F.array_intersect("sketch_a", "sketch_b"))
-    fewest = F.ceil(F.lit(threshold) * F.greatest("size_a", "size_b") - 1e-9)
-    likely = both.where(shared >= F.least(F.lit(_overlap(threshold)), fewest)).select("a", "b")
     return materialize(
         likely.join(text("a"), "a").join(text("b"), "b")
         .mapInArrow(_confirmed(width, round(100 * threshold)), "a bigint, b bigint")
@@ -167,7 +167,6 @@ def near_duplicates(
     )
     keys = ["key1", "key2", "size"]
     first = signed.where("size > 0 AND id IS NOT NULL").groupBy(keys).agg(F.min("id").alias("id"))
-    first = materialize(first)
     classes = materialize(signed.join(first, [*keys, "id"], "left_semi").select("id", "size", "sketch"))
     lists = materialize(_rarest_values(classes, threshold))
 
@@ -192,7 +191,10 @@ def near_duplicates(
         .select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b"))
         .distinct()
     )
-    links = _links(pairs, classes, packed, width, threshold)
+    for end in ("a", "b"):
+        sketch = classes.select(F.col("id").alias(end), F.col("size").alias(f"size_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+        pairs = pairs.join(sketch, end)
+    links = _links(pairs.where(_likely("_a", "_b", threshold)).select("a", "b"), packed, width, threshold)
     groups = connected_components(links)
 
     # Documents of one list that are still apart, without those compared above. A document
@@ -207,19 +209,21 @@ def near_duplicates(
     ).where("parts > 1")
     placed = materialize(placed.join(largest, "value").where("NOT array_contains(heads, id)").drop("heads"))
     shared = _shared_counts(packed.join(placed.select("id").distinct(), "id", "left_semi"), width)
-    placed = materialize(placed.join(shared, "id").where(F.col("shared") >= F.lit(threshold) * F.col("size") - 1e-9))
-    apart = placed.where("component <> largest").select("value", *[
-        F.col(a).alias(b) for a, b in (("id", "x"), ("size", "size_x"), ("component", "component_x"), ("shared", "shared_x"))
+    placed = placed.join(shared, "id").where(F.col("shared") >= F.lit(threshold) * F.col("size") - 1e-9)
+    placed = materialize(placed.join(classes.select("id", "sketch"), "id"))
+    apart = placed.where("component <> largest").select("value", F.col("id").alias("x"), *[
+        F.col(c).alias(f"{c}_x") for c in ("size", "component", "shared", "sketch")
     ])
     fewest = F.lit(threshold / (1 + threshold)) * (F.col("size") + F.col("size_x")) - 1e-6
     rest = (
         apart.join(placed, "value")
         .where((F.col("component") != F.col("component_x")) & (F.least("shared", "shared_x") >= fewest))
         .where(F.least("size", "size_x") >= F.lit(threshold) * F.greatest("size", "size_x") - 1e-9)
+        .where(_likely("", "_x", threshold))
         .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
         .distinct()
     )
-    more = _links(rest, classes, packed, width, threshold)
+    more = _links(rest, packed, width, threshold)
     groups = connected_components(
         more.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
     )
