@@ -31,6 +31,9 @@ from slotwise.session import materialize
 SKETCH = 32
 #: Lists longer than this are also compared with a document drawn by the list's value.
 LONG_LIST = 8
+#: Different draws. The lists of one group mostly draw the same few documents, so a
+#: document is held against a few others, not against another one for each of its lists.
+DRAWS = 4
 
 
 def _longs(sets: list[np.ndarray]) -> pa.Array:
@@ -172,7 +175,7 @@ def near_duplicates(
 
     heads = lists.groupBy("value").agg(
         F.min("id").alias("first"),
-        F.min_by("id", F.xxhash64("id", "value")).alias("drawn"),
+        F.min_by("id", F.xxhash64("id", F.pmod("value", F.lit(DRAWS)))).alias("drawn"),
         F.count("*").alias("length"),
     ).where("length > 1")
     heads = materialize(heads.select(
