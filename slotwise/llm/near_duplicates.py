@@ -208,20 +208,23 @@ def near_duplicates(
         F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts")
     ).where("parts > 1")
     placed = materialize(placed.join(largest, "value").where("NOT array_contains(heads, id)").drop("heads"))
-    shared = _shared_counts(packed.join(placed.select("id").distinct(), "id", "left_semi"), width)
+    listed = placed.groupBy("id").agg(F.collect_set("value").alias("listed"))  # at most SKETCH values
+    shared = _shared_counts(packed.join(listed.select("id"), "id", "left_semi"), width)
     placed = placed.join(shared, "id").where(F.col("shared") >= F.lit(threshold) * F.col("size") - 1e-9)
-    placed = materialize(placed.join(classes.select("id", "sketch"), "id"))
+    placed = materialize(placed.join(listed, "id").join(classes.select("id", "sketch"), "id"))
     apart = placed.where("component <> largest").select("value", F.col("id").alias("x"), *[
-        F.col(c).alias(f"{c}_x") for c in ("size", "component", "shared", "sketch")
+        F.col(c).alias(f"{c}_x") for c in ("size", "component", "shared", "sketch", "listed")
     ])
     fewest = F.lit(threshold / (1 + threshold)) * (F.col("size") + F.col("size_x")) - 1e-6
     rest = (
         apart.join(placed, "value")
         .where((F.col("component") != F.col("component_x")) & (F.least("shared", "shared_x") >= fewest))
         .where(F.least("size", "size_x") >= F.lit(threshold) * F.greatest("size", "size_x") - 1e-9)
+        .where((F.col("component") == F.col("largest")) | (F.col("id") < F.col("x")))
         .where(_likely("", "_x", threshold))
+        # Two documents meet in many lists; their pair is made in the first of these only.
+        .where(F.col("value") == F.array_min(F.array_intersect("listed", "listed_x")))
         .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
-        .distinct()
     )
     more = _links(rest, packed, width, threshold)
     groups = connected_components(
