@@ -9,12 +9,8 @@ from slotwise.session import materialize
 
 
 def _scrambled(node: Column) -> Column:
-    """A one-to-one map of 64-bit integers whose order has little to do with theirs."""
-    for _ in range(3):
-        node = node.bitwiseXOR(F.shiftleft(node, 13))
-        node = node.bitwiseXOR(F.shiftrightunsigned(node, 7))
-        node = node.bitwiseXOR(F.shiftleft(node, 17))
-    return node
+    """An order that has little to do with the nodes' own; no two 64-bit integers share a place."""
+    return F.xxhash64(node)
 
 
 def connected_components(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:

@@ -227,11 +227,15 @@ def near_duplicates(
         .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
     )
     more = _links(rest, packed, width, threshold)
-    groups = connected_components(
-        more.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-    )
-    members = first.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        *keys, F.coalesce("component", "id").alias("component_id")
+    for end in ("a", "b"):
+        of_end = groups.select(F.col("node").alias(end), F.col("component").alias("to"))
+        more = more.join(of_end, end, "left").withColumn(end, F.coalesce("to", end)).drop("to")
+    merged = connected_components(more).select(F.col("node").alias("group"), F.col("component").alias("merged"))
+    members = (
+        first.join(groups.withColumnRenamed("node", "id"), "id", "left")
+        .withColumn("group", F.coalesce("component", "id"))
+        .join(merged, "group", "left")
+        .select(*keys, F.coalesce("merged", "group").alias("component_id"))
     )
     return signed.select("id", *keys).join(members, keys, "left").select(
         F.col("id").alias(id_column),
