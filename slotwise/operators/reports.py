@@ -108,3 +108,29 @@ def reject_summary(assessed: DataFrame) -> DataFrame:
     return per_site.groupBy("reason").agg(
         F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("sites")
     )
+
+
+def reject_details(assessed: DataFrame) -> DataFrame:
+    """Rejected rows per site, check and exact weekday and time text."""
+    rejected = assessed.filter(F.col("reject_reason").isNotNull())
+    return rejected.groupBy("site_id", "reject_reason", "day_text", "time_text").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def meeting_directory(kept: DataFrame) -> DataFrame:
+    """Upcoming meetings of all sites; rows with equal start and join link are one meeting.
+
+    A text without a colon is a remark, not a link, and one mailbox may serve many
+    meetings, so such rows stay meetings of their own.
+    """
+    link = text.trim_ws(F.col("join_url"))
+    shared = link.contains(":") & (text.platform(F.col("join_url")) != "email")
+    rows = kept.filter(F.col("next_occurrence").isNotNull()).withColumn("_link", F.when(shared, link))
+    alone = F.when(F.col("_link").isNull(), F.struct("site_id", "row_idx"))
+    merged = rows.withColumn("_alone", alone).groupBy("next_occurrence", "_link", "_alone").agg(
+        F.min(F.struct("site_id", "row_idx", F.col("name_out").alias("name"), "join_url")).alias("_first"),
+        F.array_sort(F.collect_set("site_id")).alias("sites"),
+        F.count(F.lit(1)).alias("listings"),
+    )
+    return merged.select(
+        "_first.site_id", "_first.row_idx", "_first.name", "next_occurrence", "_first.join_url", "sites", "listings"
+    )

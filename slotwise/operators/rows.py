@@ -61,11 +61,13 @@ def is_iana_zone(zone_sql: str) -> Column:
     return F.expr(f"coalesce({zone_sql} IN ({_zone_list_sql()}), false)")
 
 
-def name_columns(trimmed: DataFrame) -> DataFrame:
-    """The first eight cells as nullable text columns (empty text is null)."""
+def name_columns(trimmed: DataFrame, *keys: str) -> DataFrame:
+    """The first eight cells as nullable text columns (empty text is null).
+
+    ``keys`` are the columns kept beside them, ``sheet_id`` and ``row_idx`` by default.
+    """
     return trimmed.select(
-        "sheet_id",
-        "row_idx",
+        *(keys or ("sheet_id", "row_idx")),
         *[text.cell(F.col("cells"), i).alias(name) for i, name in enumerate(CELL_NAMES)],
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions import clock, text
-from slotwise.operators import feeds, grid, meetings, reports, rows, schedule
+from slotwise.operators import feeds, grid, history, meetings, reports, rows, schedule
 from slotwise.plans import files, grid_store, publish
 from slotwise.session import shared_dir, use_utc
 from slotwise.sources import SourceTables
@@ -369,6 +369,27 @@ def reject_summary(spark: SparkSession, source_dir: str, as_of: Instant = DEFAUL
     return reports.reject_summary(_assessed(spark, source_dir, as_of))
 
 
+def reject_details(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Rejected rows per site, check and spelling, to tell volunteers what to fix."""
+    return reports.reject_details(_assessed(spark, source_dir, as_of))
+
+
+def meeting_directory(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Upcoming meetings of all sites, each once, with the sites that list it."""
+    return reports.meeting_directory(meetings.with_defaults(_kept(spark, source_dir, as_of)))
+
+
+def listing_history(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """When each listing of every sheet appeared and when it was changed or removed."""
+    return history.listing_history(_tables(spark, source_dir).sheet_rows, as_of)
+
+
+def publication_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The snapshot and number of meetings every past publication showed."""
+    t = _tables(spark, source_dir)
+    return history.publication_audit(t.sites, t.sheet_rows, t.publication_log)
+
+
 # ------------------------------------------------------ documents and runs
 
 

@@ -321,6 +321,22 @@ REJECT_SUMMARY_SQL = _with(
 FROM assessed GROUP BY 1"""
 )
 
+REJECT_DETAILS_SQL = _with(
+    """SELECT site_id, reject_reason, day_text, time_text, count(*)::BIGINT AS rows
+FROM assessed WHERE reject_reason IS NOT NULL GROUP BY ALL"""
+)
+
+MEETING_DIRECTORY_SQL = _with(
+    f"""SELECT min_by(site_id, (site_id, row_idx)) AS site_id, min_by(row_idx, (site_id, row_idx)) AS row_idx,
+  min_by(name_out, (site_id, row_idx)) AS name, next_occurrence,
+  arg_min_null(join_url, (site_id, row_idx)) AS join_url,
+  list_sort(list(DISTINCT site_id)) AS sites, count(*)::BIGINT AS listings
+FROM (SELECT *, CASE WHEN contains(join_url, ':') AND platform <> 'email' THEN {_trim('join_url')}
+        ELSE site_id || ' ' || row_idx END AS meeting
+      FROM upcoming WHERE next_occurrence IS NOT NULL)
+GROUP BY next_occurrence, meeting"""
+)
+
 ATTACH_TEMPLATE_SQL = """SELECT s.site_id, s.template_key, (t.template_key IS NOT NULL) AS has_template,
   CASE WHEN t.template_key IS NOT NULL THEN
     ((length(t.html) - length(replace(t.html, '/* INJECT_SCHEDULE_JSON */', ''))) // 26)::INTEGER END AS marker_count

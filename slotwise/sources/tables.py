@@ -103,6 +103,10 @@ EVENT_FEEDS_SCHEMA = StructType(
     ]
 )
 
+PUBLICATION_LOG_SCHEMA = StructType(
+    [StructField("site_id", StringType()), StructField("published_at", TimestampType())]
+)
+
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
@@ -126,7 +130,7 @@ def read_event_feeds(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SourceTables:
-    """The four input tables of one run, read lazily from one folder.
+    """The input tables of one run, read lazily from one folder.
 
     Each table is read once per instance, so its files are listed once and
     every branch of a query plan shares the same relation.
@@ -153,3 +157,7 @@ class SourceTables:
     @cached_property
     def event_feeds(self) -> DataFrame:
         return read_event_feeds(self.spark, self.path("event_feeds"))
+
+    @cached_property
+    def publication_log(self) -> DataFrame:
+        return _read(self.spark, self.path("publication_log"), PUBLICATION_LOG_SCHEMA)
