@@ -128,16 +128,19 @@ def current_grid(sheet_rows: DataFrame, as_of: str | datetime | None) -> DataFra
     return ranked_rows(rows)
 
 
-def trim_rows(ranked: DataFrame) -> DataFrame:
-    """Drop the first three and last two rows of each snapshot by rank."""
-    return ranked.filter(
-        (F.col("rank") >= HEADER_ROWS) & (F.col("rank") <= F.col("row_count") - (FOOTER_ROWS + 1))
-    )
+def trim_rows(ranked: DataFrame, skip_head: int = HEADER_ROWS, skip_tail: int = FOOTER_ROWS) -> DataFrame:
+    """Drop the first ``skip_head`` and last ``skip_tail`` rows of each snapshot by rank."""
+    return ranked.filter((F.col("rank") >= skip_head) & (F.col("rank") < F.col("row_count") - skip_tail))
 
 
-def trim_grid(sheet_rows: DataFrame, as_of: str | datetime | None) -> DataFrame:
+def trim_grid(
+    sheet_rows: DataFrame,
+    as_of: str | datetime | None,
+    skip_head: int = HEADER_ROWS,
+    skip_tail: int = FOOTER_ROWS,
+) -> DataFrame:
     """Rows between the header and footer rows of every current snapshot."""
-    return trim_rows(current_grid(sheet_rows, as_of)).select(
+    return trim_rows(current_grid(sheet_rows, as_of), skip_head, skip_tail).select(
         "sheet_id", "export_id", "row_idx", "cells"
     )
 

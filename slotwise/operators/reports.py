@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions import text
+from slotwise.operators.grid import FOOTER_ROWS
 from slotwise.operators.rows import REJECT_REASONS
 
 
-def row_counts(assessed: DataFrame, sites_with_snapshot: DataFrame) -> DataFrame:
+def row_counts(assessed: DataFrame, sites_with_snapshot: DataFrame, skip_tail: int = FOOTER_ROWS) -> DataFrame:
     """Raw, trimmed, kept and rejected-by-reason counts per site.
 
     ``sites_with_snapshot`` holds site_id and row_count (the current
@@ -32,7 +33,7 @@ def row_counts(assessed: DataFrame, sites_with_snapshot: DataFrame) -> DataFrame
     joined = sites_with_snapshot.join(per_site, "site_id", "left")
     return joined.select(
         "site_id",
-        (F.col("row_count") - 2).cast("bigint").alias("raw_rows"),
+        (F.col("row_count") - skip_tail).cast("bigint").alias("raw_rows"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions import clock, text
-from slotwise.operators.grid import trim_grid
+from slotwise.operators.grid import FOOTER_ROWS, HEADER_ROWS, trim_grid
 
 # Names of the first eight cells, left to right; later cells are ignored.
 CELL_NAMES = (
@@ -127,6 +127,8 @@ def assess_rows(
     sites: DataFrame,
     as_of: str | datetime,
     wall_clock: bool = False,
+    skip_head: int = HEADER_ROWS,
+    skip_tail: int = FOOTER_ROWS,
 ) -> DataFrame:
     """Every trimmed current row of every valid-zone site, judged.
 
@@ -136,7 +138,7 @@ def assess_rows(
     week when ``wall_clock``).
     """
     as_of_dt = clock.parse_instant(as_of)
-    parsed = parse_rows(name_columns(trim_grid(sheet_rows, as_of_dt)))
+    parsed = parse_rows(name_columns(trim_grid(sheet_rows, as_of_dt, skip_head, skip_tail)))
     zones = site_zones(sites, as_of_dt).filter("zone_valid").select(
         "site_id", "sheet_id", "zone", "week_start"
     )

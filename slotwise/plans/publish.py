@@ -48,6 +48,9 @@ class Inputs:
     sites: DataFrame
     sheet_rows: DataFrame
     templates: DataFrame
+    #: Rows dropped at the start and end of every sheet.
+    skip_head: int = grid.HEADER_ROWS
+    skip_tail: int = grid.FOOTER_ROWS
 
     @classmethod
     def of(cls, tables: SourceTables, site_ids: list[str] | None = None) -> "Inputs":
@@ -103,15 +106,17 @@ def publish(inputs: Inputs, out_dir: str, as_of: str | datetime, run_name: str |
     run_dir = f"{out_dir}/runs/{run_name or run_stamp(as_of)}"
     site_dir = f"{out_dir}/site"
 
-    assessed = persist(rows.assess_rows(inputs.sheet_rows, inputs.sites, as_of), f"{run_dir}/rows")
+    judged = rows.assess_rows(
+        inputs.sheet_rows, inputs.sites, as_of, skip_head=inputs.skip_head, skip_tail=inputs.skip_tail
+    )
+    assessed = persist(judged, f"{run_dir}/rows")
     assessed.filter(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS).write.mode("overwrite").parquet(
         f"{run_dir}/rejects"
     )
     sizes = grid.current_snapshot_sizes(inputs.sheet_rows, as_of)
     valid = rows.site_zones(inputs.sites, as_of).filter("zone_valid").select("site_id", "sheet_id")
-    reports.row_counts(assessed, valid.join(sizes, "sheet_id").select("site_id", "row_count")).write.mode(
-        "overwrite"
-    ).parquet(f"{run_dir}/metrics")
+    sized = valid.join(sizes, "sheet_id").select("site_id", "row_count")
+    reports.row_counts(assessed, sized, inputs.skip_tail).write.mode("overwrite").parquet(f"{run_dir}/metrics")
 
     status = persist(
         schedule.site_status(inputs.sites, inputs.sheet_rows, inputs.templates, assessed, as_of),

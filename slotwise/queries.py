@@ -19,7 +19,7 @@ from slotwise.functions import clock, text
 from slotwise.operators import feeds, grid, history, meetings, reports, rows, schedule
 from slotwise.plans import files, grid_store, publish
 from slotwise.session import shared_dir, use_utc
-from slotwise.sources import SourceTables
+from slotwise.sources import SourceTables, read_grid_exports, read_template_files
 from slotwise.streaming import refresh
 
 DEFAULT_AS_OF = "2025-01-08T17:00:00Z"
@@ -420,6 +420,26 @@ def publish_schedules(
     return publish.publish(publish.Inputs.of(t), out_dir or _out(spark, "publish", source_dir), as_of)
 
 
+def publish_from_files(
+    sites: DataFrame,
+    exports_dir: str,
+    templates_dir: str,
+    out_dir: str,
+    as_of: Instant = DEFAULT_AS_OF,
+    skip_head: int = grid.HEADER_ROWS,
+    skip_tail: int = grid.FOOTER_ROWS,
+) -> DataFrame:
+    """Publish ``sites`` from JSON sheet exports and HTML template files.
+
+    Sheets lose their first ``skip_head`` and last ``skip_tail`` rows, whatever these
+    hold; take ``skip_tail=0`` for exports that leave out trailing rows.
+    """
+    spark = sites.sparkSession
+    use_utc(spark)
+    sheet_rows, templates = read_grid_exports(spark, exports_dir), read_template_files(spark, templates_dir)
+    return publish.publish(publish.Inputs(sites, sheet_rows, templates, skip_head, skip_tail), out_dir, as_of)
+
+
 def publish_one_site(
     spark: SparkSession,
     source_dir: str,
