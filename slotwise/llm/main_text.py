@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 _TAG = re.compile(r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"<]*"|'[^'<]*')*+)>""")
 _HINTS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_WORDS = re.compile(r"[a-z]+")
+_WORDS = re.compile(r"[a-z]{2,}")
 #: Elements whose content is never text of the page.
 HIDDEN = {"script", "style", "template", "noscript", "svg", "iframe", "textarea", "select", "button", "title", "object"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -30,13 +30,19 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that an unclosed paragraph or item does not outlive.
 CLOSED_BY_PARENT = {"p", "li", "dt", "dd", "td", "th", "tr", "option"}
-BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog"}
+BOILERPLATE = {"nav", "footer", "aside", "menu", "dialog"}
 CONTENT = {"article", "main"}
-#: Words in class, id and role that mark menus, notices, adverts and comments.
+#: Names in class, id and role that mark menus, notices, adverts and comments.
 MARKS = {"ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
          "consent", "cookie", "cookies", "disqus", "footer", "login", "menu", "modal", "nav", "navbar", "navigation",
          "newsletter", "notice", "pagination", "popup", "promo", "related", "search", "share", "sharing", "sidebar",
          "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Marks of places whose articles are readers' comments or teasers of other pages.
+OTHERS = {"comment", "comments", "disqus", "related"}
+#: Words that a mark may be joined with and still name the same thing, as in "site-footer". Others
+#: change the meaning: "has-sidebar" and "category-social" say something about the content.
+JOINED = {"area", "article", "bar", "block", "body", "box", "button", "buttons", "container", "entry", "form", "icons", "item",
+          "items", "link", "links", "list", "post", "section", "site", "wrapper"}
 
 
 @dataclass
@@ -49,11 +55,46 @@ class Block:
     heading: bool
 
 
+def _mark(name: str, attributes: str) -> int:
+    """0: not marked as boilerplate, 1: marked, 2: marked as a place of others' articles."""
+    if name in CONTENT or name in ("body", "html"):
+        return 0
+    mark = int(name == "form")
+    if "=" in attributes:
+        for hint in " ".join(a or b or c for a, b, c in _HINTS.findall(attributes)).lower().split():
+            words = set(_WORDS.findall(hint))
+            if not words.isdisjoint(MARKS) and words <= MARKS | JOINED:
+                mark = max(mark, 1 if words.isdisjoint(OTHERS) else 2)
+    return mark
+
+
+def _marked(above: list[int], marks: list[int], articles: list[int]) -> list[bool]:
+    """Whether each element is inside a mark that holds; elements are numbered as they open.
+
+    What contains an article is not boilerplate, whatever its name. Comments and teasers
+    can be articles too, so their places stay marked if the page has an article elsewhere.
+    """
+    holds, others = [False] * len(above), [False] * len(above)
+    for i in articles:
+        while i and not holds[i]:
+            holds[i] = True
+            i = above[i]
+    for i in range(1, len(above)):
+        others[i] = others[above[i]] or marks[i] == 2
+    kept = 1 if any(not others[i] for i in articles) else 2
+    marked = [False] * len(above)
+    for i in range(1, len(above)):
+        marked[i] = marked[above[i]] or marks[i] > (kept if holds[i] else 0)
+    return marked
+
+
 def read_blocks(html: str) -> list[Block]:
     """Blocks of visible text in page order; broken and cut-off markup is read as far as it goes."""
     blocks: list[Block] = []
     # Open elements: name, number, inside content, inside boilerplate, heading.
     stack = [("", 0, False, False, False)]
+    # Of each element, by number: the one around it and its mark. Of each block: its element.
+    above, marks, articles, inside = [0], [0], [], []
     parts: list[str] = []
     links = in_link = size = count = at = 0
 
@@ -65,6 +106,7 @@ def read_blocks(html: str) -> list[Block]:
             name, number, content, boilerplate, heading = stack[-1]
             parent = stack[-2][1] if name in CLOSED_BY_PARENT or heading else number
             blocks.append(Block(text, parent, links / max(1, size), content, boilerplate, heading))
+            inside.append(number)
         parts.clear()
         links = size = 0
 
@@ -124,15 +166,20 @@ def read_blocks(html: str) -> list[Block]:
             continue
         if stack[-1][0] == "p" or name in CLOSED_BY_PARENT and stack[-1][0] == name:
             stack.pop()
-        _, _, content, boilerplate, _ = stack[-1]
-        hints = " ".join(a or b or c for a, b, c in _HINTS.findall(tag[3])).lower() if "=" in tag[3] else ""
-        marked = name not in ("body", "html") and not MARKS.isdisjoint(_WORDS.findall(hints))
+        _, parent, content, boilerplate, _ = stack[-1]
         count += 1
+        above.append(parent)
+        marks.append(_mark(name, tag[3]))
+        if name in CONTENT:
+            articles.append(count)
         stack.append((
-            name, count, content or name in CONTENT, boilerplate or name in BOILERPLATE or marked or name == "header" and not content,
+            name, count, content or name in CONTENT, boilerplate or name in BOILERPLATE or name == "header" and not content,
             len(name) == 2 and name[0] == "h" and name[1].isdigit(),
         ))
     close()
+    marked = _marked(above, marks, articles)
+    for block, number in zip(blocks, inside, strict=True):
+        block.boilerplate |= marked[number]
     return blocks
 
 

@@ -36,3 +36,31 @@ def test_articles_without_what_surrounds_them(spark):
     assert got[2].text == got[3].text == "" and got[4].text == "Some words that were cut o"
     assert got[6].text == ("Only paragraphs tell a story here. " * 8).strip()
     assert main_text("<a title='" + "x" * 50_000) == ""
+
+
+def test_articles_in_elements_named_after_other_things():
+    # Made-up pages.
+    text = "<p>The ferry leaves at noon.</p><p>Bring a coat.</p>"
+    want = "The ferry leaves at noon.\n\nBring a coat."
+    menu = "<div class='site-nav'><p>All the pages of this site in one long list of names</p></div>"
+    for page in (
+        f'<div class="layout has-sidebar"><article>{text}</article></div>',
+        f'<main class="no-sidebar">{text}</main>',
+        f'<article class="post category-social">{text}</article>',
+        f'<article class="social">{text}</article>',
+        f'<main><div class="widget"><div id="search"><article>{text}</article></div></div></main>',
+        f'<div class="related"><article>{text}</article></div>',
+        f'<form id="page"><main>{text}</main></form>',
+    ):
+        assert main_text(menu + page + menu) == want, page
+    long = "Only paragraphs tell a story here. " * 8
+    assert main_text(f'<div class="content with-sidebar"><p>{long}</p></div>') == long.strip()
+
+
+def test_comments_and_teasers_that_are_articles():
+    # Made-up page.
+    comment = '<li class="comment"><article class="comment-body"><p>Nice post, I liked it very much.</p></article></li>'
+    page = f"""<div class="widget"><article><p>The ferry leaves at noon.</p></article><ol class="comment-list">{comment * 3}</ol>
+    <div class="related"><article><p>Ten more ferries that you will love</p></article></div></div>"""
+    assert main_text(page) == "The ferry leaves at noon."
+    assert main_text("<div class=ad>" * 50_000 + "text") == ""
