@@ -29,7 +29,7 @@ _DIGIT = re.compile(r"[0-9]")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_LABELLED = re.compile(r"""(?<![^\s"'(,;])([^\s:=#"'(,;]{2,30})\s{0,3}[:=#]\s{0,3}["'(]?([^\s"'(),;]{1,80})""")
+_LABELLED = re.compile(r"""(?<![^\s"'(,;])([^\s:=#"'(,;]{2,30})\s{0,3}[:=#]\s{0,3}["'(]?([^\s"'(),;]+)""")
 _IDENTIFIER = re.compile(r"(?=.{6})(?=.*[0-9@])[A-Za-z0-9@._%+/-]+$")
 
 
@@ -67,7 +67,12 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _labelled(text: str, spans: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """Values after labels; those that overlap a span are seeds."""
+    """Values after labels, to the end of their token; one that overlaps a span is a seed.
+
+    A seed's value is the whole span, since a number may go on after a space. Values are
+    only compared, so a digest stands for them, however long they are. ``open`` says that
+    the token has letters or digits outside all spans.
+    """
     if not any(mark in text for mark in ":=#"):
         return
     at = 0
@@ -75,13 +80,21 @@ def _labelled(text: str, spans: list[tuple[int, int, int]]) -> Iterator[dict]:
         start, end = m.span(2)
         while at < len(spans) and spans[at][2] <= start:
             at += 1
-        seed = any(a < end and b > start for a, _, b in spans[at : at + 4])
-        label = _DIGIT.sub("0", m[1].lower())
-        yield {"label": label, "value": m[2], "seed": seed, "likely": bool(_IDENTIFIER.match(m[2])), "start": start, "end": end}
+        seed = at < len(spans) and spans[at][0] < end
+        value = text[spans[at][0] : spans[at][2]] if seed else m[2]
+        rest, done, i = "", start, at
+        while i < len(spans) and spans[i][0] < end:
+            rest += text[done : spans[i][0]]
+            done, i = max(done, spans[i][2]), i + 1
+        rest += text[done:end]
+        yield {
+            "label": _DIGIT.sub("0", m[1].lower()), "value": hashlib.blake2b(value.encode(), digest_size=16).hexdigest(), "seed": seed,
+            "likely": bool(_IDENTIFIER.match(m[2])), "open": any(map(str.isalnum, rest)), "start": start, "end": end,
+        }
 
 
 _CONTEXTS = pa.list_(pa.struct([("label", pa.string()), ("value", pa.string()), ("seed", pa.bool_()),
-                                ("likely", pa.bool_()), ("start", pa.int64()), ("end", pa.int64())]))
+                                ("likely", pa.bool_()), ("open", pa.bool_()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,14 +155,14 @@ def find_personal_data(
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
                              row_key(id_column, text_column).alias("row_key"))
     kind = texts.schema["id"].dataType.simpleString()
-    item = "struct<label: string, value: string, seed: boolean, likely: boolean, start: bigint, end: bigint>"
+    item = "struct<label: string, value: string, seed: boolean, likely: boolean, open: boolean, start: bigint, end: bigint>"
     found = materialize(texts.mapInArrow(
         _search,
         f"id {kind}, row_key bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string, contexts array<{item}>",
     )).withColumn("row", F.monotonically_increasing_id())
     contexts = found.where(F.size("contexts") > 0).select("row", F.explode("contexts").alias("c")).select("row", "c.*")
     labels = _trusted_labels(contexts, rounds, least, share)
-    added = contexts.where("likely AND NOT seed").join(labels, "label").groupBy("row").agg(
+    added = contexts.where("likely AND open").join(labels, "label").groupBy("row").agg(
         F.collect_set(F.concat_ws(":", F.lit("id"), "start", "end")).alias("added")
     )
     spans = F.concat(F.when(F.col("spans") != "", F.split("spans", ",")).otherwise(F.array()), "added")

@@ -58,6 +58,19 @@ def test_labels_of_known_values_reveal_others(spark):
     assert got[103] == "id:9:20" and got[101] == "" and got[102] == "" and got[0].count(":") == 2
 
 
+def test_labels_of_numbers_with_spaces_and_of_long_values(spark):
+    # Made-up phone numbers and keys.
+    key = "k7/" * 100 + "end"
+    rows = [(i, f"phone: +1 555 010 {i:04} or later") for i in range(60)]
+    rows += [(100 + i, f"phone: 555-{i:04}") for i in range(40)]
+    rows += [(200, f"phone: {key} and more"), (201, f"phone: {key}/me@site.example, more"), (202, f"size: {key}")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in mask_personal_data(df).collect()}
+    assert {got[i] for i in range(60)} == {"phone: [PHONE] or later"}
+    assert {got[100 + i] for i in range(40)} == {"phone: [ID]"}
+    assert got[200] == "phone: [ID] and more" and got[201] == "phone: [ID], more" and got[202] == f"size: {key}"
+
+
 def test_masked_texts_keep_everything_else(spark):
     # Made-up addresses and numbers.
     rows = [(1, "é me@site.example, +1 555 555 0100!", "a"), (1, "é me@site.example, +1 555 555 0100!", "a"), (1, "plain", "b"),
