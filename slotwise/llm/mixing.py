@@ -5,7 +5,8 @@ source. A token budget flows from the root down: siblings share their parent's b
 by weight, but no node gets more than its documents give in the allowed number of
 epochs. What a node cannot use goes to its siblings first; only what all of them
 together cannot use reaches the level above. Each leaf then repeats its documents for
-whole epochs and takes a prefix of the next one, in an order drawn from the seed.
+whole epochs and takes documents of the next one, in an order drawn from the seed, until
+its budget is reached.
 """
 
 from __future__ import annotations
@@ -61,10 +62,11 @@ def mix_sources(
     ``levels`` names the tree's columns from the root down, ``tokens`` the column with a
     row's token count. ``weights`` gives a level's values their weight (1 if not named;
     all above 0). The budget is ``budget_share`` of all tokens. Returns the input's rows
-    that are used, with ``copies`` (a long, at least 1) added or replaced. A document
-    that crosses the end of its leaf's budget is left out of the last epoch. Null levels
-    form leaves of their own, rows without tokens come along with every epoch, and an
-    empty table gives no rows. Only built-in functions run here.
+    that are used, with ``copies`` (a long, at least 1) added or replaced. The document
+    that crosses the end of its leaf's budget is still used, so a leaf gets its budget and
+    less than one document more. Null levels form leaves of their own, rows without
+    tokens come along with every epoch, and an empty table gives no rows. Only built-in
+    functions run here.
     """
     names = [f"_level{i}" for i in range(len(levels))]
     drawn = documents
@@ -82,9 +84,9 @@ def mix_sources(
         budgets = _shared_out(nodes, parents, name).drop("most")
     leaves = leaves.join(budgets, ["_root", *names]).drop("_root")
     whole = F.when(F.col("held") > 0, F.floor(F.col("budget") / F.col("held") + 1e-9)).otherwise(F.lit(1))
-    leaves = materialize(leaves.select(
-        *names, whole.cast("bigint").alias("_whole"), (F.col("budget") - whole * F.col("held")).alias("_left")
-    ))
+    left = F.col("budget") - whole * F.col("held")
+    left = F.when(left > F.col("held") * 1e-9, left).otherwise(0.0)  # no further document for a rounding error
+    leaves = materialize(leaves.select(*names, whole.cast("bigint").alias("_whole"), left.alias("_left")))
 
     # The last epoch's order: a range of the drawn number first, then the number itself.
     place = F.xxhash64(F.lit(seed), F.col(id_column))
@@ -95,15 +97,15 @@ def mix_sources(
     ranges = materialize(
         sums.join(leaves, names).select(
             *names, "_range", "_whole", "_left", "_before",
-            (F.col("_before") + F.col("_in_range") <= F.col("_left")).alias("_inside"),
+            (F.col("_before") + F.col("_in_range") < F.col("_left")).alias("_inside"),
             (F.col("_before") >= F.col("_left")).alias("_outside"),
         )
     )
     settled = drawn.join(ranges.where("_inside OR _outside"), [*names, "_range"])
     settled = settled.withColumn("copies", F.col("_whole") + F.col("_inside").cast("bigint"))
     cut = drawn.join(ranges.where("NOT _inside AND NOT _outside"), [*names, "_range"])
-    order = Window.partitionBy(*names, "_range").orderBy("_place", id_column).rowsBetween(Window.unboundedPreceding, 0)
-    reached = F.col("_before") + F.sum("_tokens").over(order)
-    cut = cut.withColumn("copies", F.col("_whole") + (reached <= F.col("_left")).cast("bigint"))
+    order = Window.partitionBy(*names, "_range").orderBy("_place", id_column).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.col("_before") + F.coalesce(F.sum("_tokens").over(order), F.lit(0.0))
+    cut = cut.withColumn("copies", F.col("_whole") + (reached < F.col("_left")).cast("bigint"))
     columns = [*[c for c in documents.columns if c != "copies"], "copies"]
     return settled.select(columns).unionByName(cut.select(columns)).where("copies > 0")

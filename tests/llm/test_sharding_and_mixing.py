@@ -53,7 +53,21 @@ def test_budgets_follow_weights_and_pass_shortages_to_siblings_first(spark):
     web = (budget - 1000 - 20) / 2
     want = {("web", "en", "b"): 2000, ("web", "en", "a"): web - 2000, ("web", "de", "a"): web, ("books", "en", "c"): 1000, (None, "en", "a"): 20}
     assert set(used) == set(want)
-    assert all(0 <= want[k] - used[k] < 10 for k in want)
+    assert all(0 <= used[k] - want[k] < 10 for k in want)
     assert mix_sources(df.limit(0), ["lang"], "n").collect() == []
     again = mix_sources(df.repartition(7), ["domain", "lang", "source"], "n", 0.5, {"domain": {"web": 3.0}}, epochs=2, seed=1)
     assert sorted(map(str, got)) == sorted(map(str, again.collect()))
+
+
+def test_a_very_long_document_leaves_no_budget_unused(spark):
+    rows = [(f"{source}{i}", f"s{source}", 1000 if i == 0 else 10) for source in range(20) for i in range(101)]
+    df = spark.createDataFrame(rows, "doc_id string, source string, n int")
+    used, longest = Counter(), Counter()
+    for r in mix_sources(df, ["source"], "n", 0.5).collect():
+        assert r.copies == 1
+        used[r.source] += r.n
+        longest[r.source] = max(longest[r.source], r.n)
+    assert len(used) == 20 and all(1000 <= used[k] < 1000 + longest[k] for k in used)
+    # Whole epochs only: no document gets one more copy, also if it has no tokens.
+    even = mix_sources(df.unionByName(df.limit(5).selectExpr("'e' || doc_id AS doc_id", "source", "0 AS n")), ["source"], "n", 3.0, epochs=3)
+    assert {r.copies for r in even.collect()} == {3}
