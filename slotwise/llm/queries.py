@@ -10,6 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwise.llm.centroids import cluster_vectors
+from slotwise.llm.fill_in_middle import fill_in_middle, restored
 from slotwise.llm.inner_products import largest_products
 from slotwise.llm.language_model import score_texts
 from slotwise.llm.main_text import extract_main_texts
@@ -20,6 +22,7 @@ from slotwise.llm.pieces import encode_texts
 from slotwise.llm.quality import quality_scores
 from slotwise.llm.sharding import shard_documents
 from slotwise.llm.similar_vectors import similar_vectors
+from slotwise.llm.token_counts import count_tokens
 from slotwise.session import materialize
 
 #: Target weights of the training mixture; languages and sources not named weigh 1.
@@ -104,3 +107,23 @@ def tokenizer_model(folder: str | None = None) -> bytes:
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, with a check that they decode to its text."""
     return encode_texts(_table(spark, source_dir, "documents"), tokenizer_model())
+
+
+def fill_in_middle_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests that prove it can be undone."""
+    examples = fill_in_middle(_table(spark, source_dir, "documents"))
+    return examples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens of every document, and which documents exceed a context of 4,096."""
+    return count_tokens(_table(spark, source_dir, "documents"), tokenizer_model())
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding's cluster among 16, after three rounds."""
+    return cluster_vectors(_table(spark, source_dir, "embeddings"))
