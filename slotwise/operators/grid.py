@@ -57,6 +57,14 @@ def current_exports(heads: DataFrame) -> DataFrame:
     ))
 
 
+def current_exports_at(sheet_rows: DataFrame, as_of: str | datetime | None) -> DataFrame:
+    """The current snapshot of every sheet at ``as_of``, found by one scan of four columns.
+
+    A run that needs it more than once takes it here and hands it on as ``current``.
+    """
+    return current_exports(export_heads(loaded_rows(sheet_rows, as_of)))
+
+
 def ranked_rows(rows: DataFrame) -> DataFrame:
     """Distinct (export_id, row_idx) rows with ``rank`` (0-based) and ``row_count``.
 
@@ -114,15 +122,17 @@ def grid_scan(sheet_rows: DataFrame, as_of: str | datetime | None) -> DataFrame:
     )
 
 
-def current_grid(sheet_rows: DataFrame, as_of: str | datetime | None) -> DataFrame:
+def current_grid(
+    sheet_rows: DataFrame, as_of: str | datetime | None, current: DataFrame | None = None
+) -> DataFrame:
     """Distinct rows of each sheet's current snapshot, with rank and row_count.
 
     Older snapshots are removed before the shuffle by a semi-join against the
     (one row per sheet) table of current exports.
     """
-    rows = loaded_rows(sheet_rows, as_of)
-    current = current_exports(export_heads(rows))
-    rows = rows.select("sheet_id", "export_id", "row_idx", "cells").join(
+    if current is None:
+        current = current_exports_at(sheet_rows, as_of)
+    rows = loaded_rows(sheet_rows, as_of).select("sheet_id", "export_id", "row_idx", "cells").join(
         current.select("export_id"), "export_id", "left_semi"
     )
     return ranked_rows(rows)
@@ -138,9 +148,10 @@ def trim_grid(
     as_of: str | datetime | None,
     skip_head: int = HEADER_ROWS,
     skip_tail: int = FOOTER_ROWS,
+    current: DataFrame | None = None,
 ) -> DataFrame:
     """Rows between the header and footer rows of every current snapshot."""
-    return trim_rows(current_grid(sheet_rows, as_of), skip_head, skip_tail).select(
+    return trim_rows(current_grid(sheet_rows, as_of, current), skip_head, skip_tail).select(
         "sheet_id", "export_id", "row_idx", "cells"
     )
 
@@ -193,15 +204,17 @@ def unlisted_sheets(sheet_rows: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def current_snapshot_sizes(sheet_rows: DataFrame, as_of: str | datetime | None) -> DataFrame:
+def current_snapshot_sizes(
+    sheet_rows: DataFrame, as_of: str | datetime | None, current: DataFrame | None = None
+) -> DataFrame:
     """sheet_id and row_count (distinct rows) of every sheet's current snapshot.
 
     Counted per (export, row block) first, so a huge snapshot is counted by
     many tasks.
     """
-    rows = loaded_rows(sheet_rows, as_of)
-    current = current_exports(export_heads(rows))
-    keyed = rows.join(current.select("export_id"), "export_id", "left_semi").select(
+    if current is None:
+        current = current_exports_at(sheet_rows, as_of)
+    keyed = loaded_rows(sheet_rows, as_of).join(current.select("export_id"), "export_id", "left_semi").select(
         "sheet_id", "export_id", "row_idx"
     )
     distinct = keyed.distinct()

@@ -74,15 +74,17 @@ def name_columns(trimmed: DataFrame, *keys: str) -> DataFrame:
 
 def site_zones(sites: DataFrame, as_of: str | datetime) -> DataFrame:
     """Sites with ``zone`` (timezone, default America/New_York), ``zone_valid``
-    and, for valid zones, ``week_start``: the local Monday of as_of's week."""
+    and, for valid zones, ``clock_zone``, the name by which Spark converts times, and
+    ``week_start``, the local Monday of as_of's week."""
     zone = clock.zone_or_default(F.col("timezone"))
-    zone = F.when(zone == "ROC", "Asia/Taipei").otherwise(zone)  # a link Java does not know
     valid = is_iana_zone(f"coalesce(timezone, '{clock.DEFAULT_ZONE}')")
-    safe_zone = F.when(valid, zone)
+    # ROC is a link that Java does not know.
+    safe_zone = F.when(valid, F.when(zone == "ROC", "Asia/Taipei").otherwise(zone))
     return sites.select(
         "*",
         zone.alias("zone"),
         valid.alias("zone_valid"),
+        safe_zone.alias("clock_zone"),
         clock.local_week_start(clock.instant_lit(as_of), safe_zone).alias("week_start"),
     )
 
@@ -129,6 +131,7 @@ def assess_rows(
     wall_clock: bool = False,
     skip_head: int = HEADER_ROWS,
     skip_tail: int = FOOTER_ROWS,
+    current: DataFrame | None = None,
 ) -> DataFrame:
     """Every trimmed current row of every valid-zone site, judged.
 
@@ -138,21 +141,21 @@ def assess_rows(
     week when ``wall_clock``).
     """
     as_of_dt = clock.parse_instant(as_of)
-    parsed = parse_rows(name_columns(trim_grid(sheet_rows, as_of_dt, skip_head, skip_tail)))
+    parsed = parse_rows(name_columns(trim_grid(sheet_rows, as_of_dt, skip_head, skip_tail, current)))
     zones = site_zones(sites, as_of_dt).filter("zone_valid").select(
-        "site_id", "sheet_id", "zone", "week_start"
+        "site_id", "sheet_id", "clock_zone", "week_start"
     )
     paired = parsed.join(zones, "sheet_id")
     kept = F.col("reject_reason").isNull()
     candidate = F.when(
         kept & F.col("in_range"),
         clock.slot_instant(
-            F.col("week_start"), F.col("weekday"), F.col("hour"), F.col("minute"), F.col("zone")
+            F.col("week_start"), F.col("weekday"), F.col("hour"), F.col("minute"), F.col("clock_zone")
         ),
     )
     paired = paired.withColumn("candidate", candidate)
     roll = (
-        clock.roll_wall_clock(F.col("candidate"), F.col("zone"), as_of_dt)
+        clock.roll_wall_clock(F.col("candidate"), F.col("clock_zone"), as_of_dt)
         if wall_clock
         else clock.roll_elapsed(F.col("candidate"), as_of_dt)
     )

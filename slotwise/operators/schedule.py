@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions import clock
-from slotwise.operators.grid import current_exports, export_heads, loaded_rows
+from slotwise.operators.grid import current_exports_at
 from slotwise.operators.ranking import BLOCK_ROWS, blocked_rank
 from slotwise.operators.rows import site_zones
 from slotwise.session import materialize
@@ -159,14 +159,11 @@ def template_scan(templates: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def _site_health(sites: DataFrame, sheet_rows: DataFrame, templates: DataFrame, as_of: str | datetime) -> DataFrame:
+def _site_health(sites: DataFrame, current: DataFrame, templates: DataFrame, as_of: str | datetime) -> DataFrame:
     """site_id, zone_valid and status of every site; needs no parsed rows."""
     zones = site_zones(sites, as_of)
-    # Every sheet with a row loaded by as_of has a current snapshot, and the
-    # (cached) current-snapshot table holds one row per such sheet.
-    loaded_sheets = current_exports(export_heads(loaded_rows(sheet_rows, as_of))).select(
-        "sheet_id", F.lit(True).alias("_has_rows")
-    )
+    # Every sheet with a row loaded by as_of has a current snapshot.
+    loaded_sheets = current.select("sheet_id", F.lit(True).alias("_has_rows"))
     keys = templates.select("template_key").distinct().withColumn("_has_template", F.lit(True))
     joined = (
         zones.select("site_id", "sheet_id", "template_key", "zone_valid")
@@ -182,9 +179,12 @@ def _site_health(sites: DataFrame, sheet_rows: DataFrame, templates: DataFrame,
     return joined.select("site_id", "zone_valid", status.alias("status"))
 
 
-def ok_sites(sites: DataFrame, sheet_rows: DataFrame, templates: DataFrame, as_of: str | datetime) -> DataFrame:
-    """site_id of every site whose status is ok at ``as_of``."""
-    health = _site_health(sites, sheet_rows, templates, as_of)
+def ok_sites(sites: DataFrame, current: DataFrame, templates: DataFrame, as_of: str | datetime) -> DataFrame:
+    """site_id of every site whose status is ok at ``as_of``.
+
+    ``current`` holds each sheet's current snapshot (``grid.current_exports_at``).
+    """
+    health = _site_health(sites, current, templates, as_of)
     return health.filter(F.col("status") == "ok").select("site_id")
 
 
@@ -194,6 +194,7 @@ def site_status(
     templates: DataFrame,
     assessed: DataFrame,
     as_of: str | datetime,
+    current: DataFrame | None = None,
 ) -> DataFrame:
     """Status of every site at ``as_of`` with its kept and rejected row counts.
 
@@ -204,7 +205,9 @@ def site_status(
         F.count_if(F.col("reject_reason").isNull()).alias("_kept"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("_rejected"),
     )
-    joined = _site_health(sites, sheet_rows, templates, as_of).join(counts, "site_id", "left")
+    if current is None:
+        current = current_exports_at(sheet_rows, as_of)
+    joined = _site_health(sites, current, templates, as_of).join(counts, "site_id", "left")
     return joined.select(
         "site_id",
         "status",
@@ -213,13 +216,14 @@ def site_status(
     )
 
 
-def order_merged_meetings(merged: DataFrame, materialized: bool = False) -> DataFrame:
+def order_merged_meetings(merged: DataFrame) -> DataFrame:
     """Add ``position`` to sheet and feed meetings of each site.
 
     Order: next_occurrence ascending with nulls last, then source (sheet
     before feed), then row_idx for sheet rows or feed_id, channel_pos,
     session_pos for feed sessions. Sheet rows are blocked by row_idx, feed
-    sessions by feed, so every block holds a bounded number of rows.
+    sessions by feed, so every block holds a bounded number of rows. The
+    ranking reads ``merged`` twice, so it should be a written table.
     """
     keyed = merged.withColumns(
         {
@@ -241,11 +245,13 @@ def order_merged_meetings(merged: DataFrame, materialized: bool = False) -> Data
 
 
 def render_pages(documents: DataFrame, sites: DataFrame, templates: DataFrame) -> DataFrame:
-    """Each document injected into its site's template: site_id, injected, page."""
-    paired = (
-        documents.join(sites.select("site_id", "template_key"), "site_id")
-        .join(templates.select("template_key", "html"), "template_key")
-    )
+    """Each document injected into its site's template: site_id, injected, page.
+
+    Documents join on site_id only, so sites that share a template don't meet in one task
+    with their documents.
+    """
+    pages = sites.select("site_id", "template_key").join(templates.select("template_key", "html"), "template_key")
+    paired = documents.join(pages, "site_id")
     page, injected = inject(F.col("html"), F.col("document"))
     return paired.select("site_id", injected.alias("injected"), page.alias("page"))
 

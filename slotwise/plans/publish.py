@@ -24,11 +24,12 @@ import re
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions import clock
-from slotwise.operators import grid, meetings, reports, rows, schedule
+from slotwise.operators import feeds, grid, meetings, reports, rows, schedule
 from slotwise.plans.files import write_site_files
 from slotwise.sources import SourceTables
 
@@ -51,6 +52,11 @@ class Inputs:
     #: Rows dropped at the start and end of every sheet.
     skip_head: int = grid.HEADER_ROWS
     skip_tail: int = grid.FOOTER_ROWS
+    #: Each sheet's current snapshot at the run's clock, where the caller knows it.
+    current: DataFrame | None = None
+
+    def current_at(self, as_of: str | datetime) -> DataFrame:
+        return grid.current_exports_at(self.sheet_rows, as_of) if self.current is None else self.current
 
     @classmethod
     def of(cls, tables: SourceTables, site_ids: list[str] | None = None) -> "Inputs":
@@ -94,9 +100,9 @@ def evaluate(inputs: Inputs, as_of: str | datetime) -> tuple[DataFrame, DataFram
     template, so the ok list is computed from those small tables and the
     parsed rows are consumed once.
     """
-    assessed = rows.assess_rows(inputs.sheet_rows, inputs.sites, as_of)
-    ok = schedule.ok_sites(inputs.sites, inputs.sheet_rows, inputs.templates, as_of)
-    return assessed, ok
+    current = inputs.current_at(as_of)
+    assessed = rows.assess_rows(inputs.sheet_rows, inputs.sites, as_of, current=current)
+    return assessed, schedule.ok_sites(inputs.sites, current, inputs.templates, as_of)
 
 
 def publish(inputs: Inputs, out_dir: str, as_of: str | datetime, run_name: str | None = None) -> DataFrame:
@@ -106,20 +112,21 @@ def publish(inputs: Inputs, out_dir: str, as_of: str | datetime, run_name: str |
     run_dir = f"{out_dir}/runs/{run_name or run_stamp(as_of)}"
     site_dir = f"{out_dir}/site"
 
+    current = inputs.current_at(as_of)
     judged = rows.assess_rows(
-        inputs.sheet_rows, inputs.sites, as_of, skip_head=inputs.skip_head, skip_tail=inputs.skip_tail
+        inputs.sheet_rows, inputs.sites, as_of, False, inputs.skip_head, inputs.skip_tail, current
     )
     assessed = persist(judged, f"{run_dir}/rows")
     assessed.filter(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS).write.mode("overwrite").parquet(
         f"{run_dir}/rejects"
     )
-    sizes = grid.current_snapshot_sizes(inputs.sheet_rows, as_of)
+    sizes = grid.current_snapshot_sizes(inputs.sheet_rows, as_of, current)
     valid = rows.site_zones(inputs.sites, as_of).filter("zone_valid").select("site_id", "sheet_id")
     sized = valid.join(sizes, "sheet_id").select("site_id", "row_count")
     reports.row_counts(assessed, sized, inputs.skip_tail).write.mode("overwrite").parquet(f"{run_dir}/metrics")
 
     status = persist(
-        schedule.site_status(inputs.sites, inputs.sheet_rows, inputs.templates, assessed, as_of),
+        schedule.site_status(inputs.sites, inputs.sheet_rows, inputs.templates, assessed, as_of, current),
         f"{run_dir}/status",
     )
     ok = status.filter(F.col("status") == "ok").select("site_id")
@@ -144,15 +151,50 @@ def publish_one(tables: SourceTables, site_id: str, out_dir: str, as_of: str | d
 
 
 def gzip_documents(tables: SourceTables, folder: str, as_of: str | datetime) -> DataFrame:
-    """Write ``folder/<output_name>.json.gz`` for every ok site; return the manifest."""
+    """Write ``folder/<output_name>.json.gz`` for every ok site; return the manifest.
+
+    The documents are built once and kept as a table under ``folder/_runs``.
+    """
     inputs = Inputs.of(tables)
-    assessed, ok = evaluate(inputs, as_of)
-    documents = documents_for(assessed, ok, as_of)
+    run_dir = f"{folder.rstrip('/')}/_runs/{run_stamp(as_of)}"
+    documents = persist(documents_for(*evaluate(inputs, as_of), as_of), f"{run_dir}/documents")
     named = documents.join(inputs.sites.select("site_id", "output_name"), "site_id")
     manifest = write_site_files(named, folder, "document", ".json.gz", compress=True)
-    path = f"{folder.rstrip('/')}/_manifest/{run_stamp(as_of)}"
-    manifest.join(documents.select("site_id", "meeting_count"), "site_id").write.mode("overwrite").parquet(path)
-    return tables.spark.read.parquet(path).select("site_id", "file_name", "meeting_count")
+    manifest = manifest.join(documents.select("site_id", "meeting_count"), "site_id")
+    return persist(manifest, f"{run_dir}/published").select("site_id", "file_name", "meeting_count")
+
+
+def publish_merged(
+    tables: SourceTables,
+    out_dir: str,
+    as_of: str | datetime,
+    prefix: str = feeds.DEFAULT_PREFIX,
+    contact_info: str | None = None,
+    fellowship: str = feeds.DEFAULT_FELLOWSHIP,
+) -> tuple[DataFrame, DataFrame]:
+    """Publish every ok site's sheet meetings and feed sessions as one document.
+
+    Writes ``site/<output_name>.json`` under ``out_dir`` and returns the ordered entries
+    and the documents. Entries are written before they are ordered, since ordering reads
+    them more than once.
+    """
+    inputs = Inputs.of(tables)
+    assessed, ok = evaluate(inputs, as_of)
+    sheet = meetings.sheet_meeting_json(rows.kept_rows(assessed).join(ok, "site_id", "left_semi")).select(
+        "site_id", "row_idx", F.col("name_out").alias("name"), "next_occurrence", "meeting_json"
+    )
+    sessions = feeds.flatten_sessions(feeds.feed_sessions(tables.event_feeds), prefix, contact_info, fellowship)
+    feed = feeds.feed_meeting_json(sessions.join(ok, "site_id", "left_semi")).select(
+        "site_id", "feed_id", "channel_pos", "session_pos", "name", "next_occurrence", "meeting_json"
+    )
+    out_dir = out_dir.rstrip("/")
+    run_dir = f"{out_dir}/runs/{run_stamp(as_of)}"
+    merged = persist(feeds.union_sessions(sheet, feed), f"{run_dir}/meetings")
+    ordered = persist(schedule.order_merged_meetings(merged), f"{run_dir}/entries")
+    documents = persist(schedule.site_documents(ordered, ok, as_of), f"{run_dir}/documents")
+    named = documents.join(inputs.sites.select("site_id", "output_name"), "site_id")
+    persist(write_site_files(named, f"{out_dir}/site", "document", ".json"), f"{run_dir}/published")
+    return ordered, documents
 
 
 def meeting_list_digests(assessed: DataFrame, ok_sites: DataFrame) -> DataFrame:
@@ -161,34 +203,45 @@ def meeting_list_digests(assessed: DataFrame, ok_sites: DataFrame) -> DataFrame:
     return schedule.meeting_list_digests(positioned_sheet_meetings(kept), ok_sites)
 
 
+def published_digests(spark: SparkSession, out_dir: str, as_of: str | datetime) -> DataFrame | None:
+    """site_id and digest of each document that the run at ``as_of`` published.
+
+    None when ``out_dir`` holds no such run, or one that did not get as far as its files.
+    """
+    run_dir = f"{out_dir.rstrip('/')}/runs/{run_stamp(as_of)}"
+    try:
+        spark.read.schema("site_id string").parquet(f"{run_dir}/published")
+        return spark.read.schema("site_id string, digest string").parquet(f"{run_dir}/documents")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def changed_sites(
     tables: SourceTables,
     as_of: str | datetime,
     previous: str | datetime | None = None,
-    previous_documents: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Ok sites at ``as_of`` whose meeting list differs from the run at ``previous``.
 
-    With ``previous_documents`` (the documents table an earlier publishing run
-    wrote, holding site_id and digest) the earlier run is read, not rebuilt;
-    sites missing from it were not ok then and count as changed.
+    ``previous`` is an hour earlier unless given. When that run published to ``out_dir``,
+    its stored digests are read; otherwise its meeting lists are built again. Sites that
+    were not ok then count as changed.
     """
     now = clock.parse_instant(as_of)
+    before = clock.parse_instant(previous) if previous is not None else now - timedelta(hours=1)
     inputs = Inputs.of(tables)
 
     def digests(at: datetime) -> DataFrame:
         assessed, ok = evaluate(inputs, at)
         return meeting_list_digests(assessed, ok)
 
-    current = digests(now)
-    if previous_documents is not None:
-        prior = tables.spark.read.parquet(previous_documents).select(
-            "site_id", F.col("digest").alias("_prior")
-        )
-    else:
-        before = clock.parse_instant(previous) if previous is not None else now - timedelta(hours=1)
-        prior = digests(before).withColumnRenamed("digest", "_prior")
-    return current.join(prior, "site_id", "left").select(
+    prior = published_digests(tables.spark, out_dir, before) if out_dir is not None else None
+    if prior is None:
+        prior = digests(before)
+    return digests(now).join(prior.withColumnRenamed("digest", "_prior"), "site_id", "left").select(
         "site_id", (F.col("_prior").isNull() | (F.col("_prior") != F.col("digest"))).alias("changed")
     )
 
@@ -199,6 +252,7 @@ def forced_refresh(
     last_published: DataFrame | None = None,
     min_hours: int = 6,
     max_hours: int = 12,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Which ok sites to republish at ``as_of``: changed ones, plus unchanged
     ones whose last publication is older than their refresh interval.
@@ -209,7 +263,7 @@ def forced_refresh(
     it a site counts as last published when its current snapshot arrived.
     """
     now = clock.parse_instant(as_of)
-    changes = changed_sites(tables, now)
+    changes = changed_sites(tables, now, out_dir=out_dir)
     if last_published is None:
         rows_now = grid.loaded_rows(tables.sheet_rows, now)
         current = grid.current_exports(grid.export_heads(rows_now))

@@ -12,12 +12,12 @@ import hashlib
 import uuid
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions import clock, text
 from slotwise.operators import feeds, grid, history, meetings, reports, rows, schedule
-from slotwise.plans import files, grid_store, publish
+from slotwise.plans import grid_store, publish
 from slotwise.session import shared_dir, use_utc
 from slotwise.sources import SourceTables, read_grid_exports, read_template_files
 from slotwise.streaming import refresh
@@ -238,11 +238,11 @@ def soonest_meetings_topk(
     spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF, k: int = 3
 ) -> DataFrame:
     """The next ``k`` meetings with a known start of every site."""
-    up = upcoming_meetings(spark, source_dir, as_of)
-    # Positions order known starts first, so the first k known starts are
-    # exactly the positions 1..k that have a start.
-    return up.filter(F.col("next_occurrence").isNotNull() & (F.col("position") <= k)).select(
-        "site_id", F.col("position").alias("rank"), "row_idx", "name", "next_occurrence"
+    known = meetings.with_defaults(_kept(spark, source_dir, as_of)).filter(F.col("next_occurrence").isNotNull())
+    # A limit on a rank lets every task drop all but its own first k before the shuffle.
+    rank = F.row_number().over(Window.partitionBy("site_id").orderBy("next_occurrence", "row_idx"))
+    return known.withColumn("rank", rank).filter(F.col("rank") <= k).select(
+        "site_id", "rank", "row_idx", F.col("name_out").alias("name"), "next_occurrence"
     )
 
 
@@ -299,8 +299,9 @@ def template_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 def site_status(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
     """Status of every site with its kept and rejected row counts."""
     t = _tables(spark, source_dir)
-    assessed = rows.assess_rows(t.sheet_rows, t.sites, as_of)
-    return schedule.site_status(t.sites, t.sheet_rows, t.templates, assessed, as_of)
+    current = grid.current_exports_at(t.sheet_rows, as_of)
+    assessed = rows.assess_rows(t.sheet_rows, t.sites, as_of, current=current)
+    return schedule.site_status(t.sites, t.sheet_rows, t.templates, assessed, as_of, current)
 
 
 def late_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -327,8 +328,9 @@ def row_counts(
     """
     folder = out_dir or f"{_out(spark, 'row_counts', source_dir)}/{uuid.uuid4().hex}"
     t = _tables(spark, source_dir)
-    assessed = rows.assess_rows(t.sheet_rows, t.sites, as_of)
-    snapshot_sizes = grid.current_snapshot_sizes(t.sheet_rows, as_of)
+    current = grid.current_exports_at(t.sheet_rows, as_of)
+    assessed = rows.assess_rows(t.sheet_rows, t.sites, as_of, current=current)
+    snapshot_sizes = grid.current_snapshot_sizes(t.sheet_rows, as_of, current)
     sites = rows.site_zones(t.sites, as_of).filter("zone_valid").select("site_id", "sheet_id")
     counts = reports.row_counts(assessed, sites.join(snapshot_sizes, "sheet_id").select("site_id", "row_count"))
     return publish.persist(counts, f"{folder}/metrics")
@@ -459,23 +461,35 @@ def publish_one_site(
 
 
 def gzip_json_sink(
-    spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF, folder: str | None = None
+    spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF, folder: str = "schedules"
 ) -> DataFrame:
-    """Gzip copies of every ok site's schedule document under ``folder``."""
+    """Gzip copies of every ok site's schedule document under ``folder``.
+
+    A folder without a slash is taken to lie in the shared folder.
+    """
     t = _tables(spark, source_dir)
-    return publish.gzip_documents(t, folder or _out(spark, "schedules", source_dir), as_of)
+    return publish.gzip_documents(t, folder if "/" in folder else f"{shared_dir(spark)}/{folder}", as_of)
 
 
 def changed_sites(
-    spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF, previous: Instant | None = None
+    spark: SparkSession,
+    source_dir: str,
+    as_of: Instant = DEFAULT_AS_OF,
+    previous: Instant | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Ok sites whose meeting list differs from the previous hourly run."""
-    return publish.changed_sites(_tables(spark, source_dir), as_of, previous)
+    """Ok sites whose meeting list differs from the previous hourly run.
+
+    What that run published to ``out_dir`` (where ``publish_schedules`` writes unless told
+    otherwise) is read back; without such a run its meeting lists are built again.
+    """
+    published = out_dir or _out(spark, "publish", source_dir)
+    return publish.changed_sites(_tables(spark, source_dir), as_of, previous, published)
 
 
 def forced_refresh(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
     """Ok sites to republish: changed ones and those due a periodic refresh."""
-    return publish.forced_refresh(_tables(spark, source_dir), as_of)
+    return publish.forced_refresh(_tables(spark, source_dir), as_of, out_dir=_out(spark, "publish", source_dir))
 
 
 def current_grid_upsert(
@@ -586,27 +600,31 @@ def publish_with_feeds(
     Writes the merged documents as ``<output_name>.json`` under ``out_dir``
     and returns the ordered entries.
     """
-    t = _tables(spark, source_dir)
-    inputs = publish.Inputs.of(t)
-    assessed, ok = publish.evaluate(inputs, as_of)
-    sheet = meetings.sheet_meeting_json(rows.kept_rows(assessed).join(ok, "site_id", "left_semi")).select(
-        "site_id", "row_idx", F.col("name_out").alias("name"), "next_occurrence", "meeting_json"
-    )
-    flat = feeds.flatten_sessions(feeds.feed_sessions(t.event_feeds), prefix).join(ok, "site_id", "left_semi")
-    feed = feeds.feed_meeting_json(flat).select(
-        "site_id", "feed_id", "channel_pos", "session_pos", "name", "next_occurrence", "meeting_json"
-    )
     folder = out_dir or _out(spark, "publish_with_feeds", source_dir)
-    ordered = schedule.order_merged_meetings(feeds.union_sessions(sheet, feed))
-    ordered = publish.persist(ordered, f"{folder}/runs/{publish.run_stamp(as_of)}/entries")
-    documents = schedule.site_documents(ordered, ok, as_of)
-    named = documents.join(t.sites.select("site_id", "output_name"), "site_id")
-    files.write_site_files(named, f"{folder}/site", "document", ".json").write.mode("overwrite").parquet(
-        f"{folder}/runs/{publish.run_stamp(as_of)}/published"
-    )
+    ordered, _ = publish.publish_merged(_tables(spark, source_dir), folder, as_of, prefix)
     return ordered.select("site_id", "position", "source", "name", "next_occurrence")
 
 
+def publish_with_feeds_documents(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: Instant = DEFAULT_AS_OF,
+    prefix: str = feeds.DEFAULT_PREFIX,
+    contact_info: str | None = None,
+    fellowship: str = feeds.DEFAULT_FELLOWSHIP,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The document of every ok site's sheet meetings and feed sessions together.
+
+    Writes them as ``<output_name>.json`` under ``out_dir``. ``contact_info`` and
+    ``fellowship`` are published with every feed session.
+    """
+    folder = out_dir or _out(spark, "publish_with_feeds_documents", source_dir)
+    tables = _tables(spark, source_dir)
+    _, documents = publish.publish_merged(tables, folder, as_of, prefix, contact_info, fellowship)
+    return documents.select("site_id", "document", "meeting_count")
+
+
 def meeting_records(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
     """Each kept meeting's published record, nested and as compact JSON."""
     df = meetings.sheet_meeting_json(_kept(spark, source_dir, as_of))

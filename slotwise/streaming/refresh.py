@@ -75,7 +75,9 @@ def start_refresh(
         grid_store.merge_exports(batch.filter(F.col("_tick").isNull()).drop("_tick"), store)
         as_of = clock()
         tables = SourceTables(spark, tables_dir)
-        inputs = Inputs(tables.sites, grid_store.current_sheet_rows(spark, store, as_of), tables.templates)
+        current = grid_store.current_snapshots(spark, store, as_of)
+        sheet_rows = grid_store.current_sheet_rows(spark, store, as_of, current)
+        inputs = Inputs(tables.sites, sheet_rows, tables.templates, current=current)
         publish(inputs, out_dir, as_of, run_name=run_stamp(as_of))
 
     writer = (

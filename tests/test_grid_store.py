@@ -101,6 +101,42 @@ def test_a_repeated_delivery_adds_no_batch(spark, tmp_path):
     assert len(table(spark, path)) == len(new) + len(other)
 
 
+def test_merged_batches_hold_the_same_and_a_stopped_merge_keeps_the_old_ones(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "store")
+    monkeypatch.setattr(grid_store, "merge_batches", lambda *_: None)
+    for day in range(5):
+        at = T + timedelta(days=day)
+        rows = export("s1", day, [["Monday", "7:00 PM", f"Day {day}"]], exported_at=at)
+        grid_store.merge_exports(spark.createDataFrame(rows, SHEET_ROWS_SCHEMA), path)
+    monkeypatch.undo()
+    clocks = [T + timedelta(days=day) for day in range(5)]
+
+    def answers():
+        return [sorted(map(tuple, grid_store.current_grid_table(spark, path, at).collect())) for at in clocks]
+
+    before = answers()
+    write = DataFrameWriter.parquet
+    for part in ("snapshots/", "commits/", "versions"):
+
+        def stop(self, target, *args, part=part, **kwargs):
+            if f"/{part}" in target:
+                raise InterruptedError(part)
+            return write(self, target, *args, **kwargs)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+        with pytest.raises(InterruptedError):
+            grid_store.merge_batches(spark, path, most=2)
+        monkeypatch.undo()
+        assert answers() == before
+    grid_store.merge_batches(spark, path, most=2)
+    assert [size for _, size in grid_store._batches(spark, path)[2]] == [1]
+    assert answers() == before
+    late = export("s1", 9, [["Friday", "7:00 PM", "Late"]], exported_at=T - timedelta(days=1), loaded_at=clocks[-1])
+    grid_store.merge_exports(spark.createDataFrame(late, SHEET_ROWS_SCHEMA), path)
+    assert answers() == before
+    assert len(grid_store._batches(spark, path)[2]) == 2
+
+
 def test_late_snapshots_are_reported(spark):
     old, new, other = snapshots()
     rows = spark.createDataFrame(old + new + other, SHEET_ROWS_SCHEMA)

@@ -6,8 +6,8 @@ import shutil
 import pytest
 
 from slotwise import queries
-from slotwise.operators import rows
 from slotwise.plans.files import client_path
+from tests.tables import export, site, write_tables
 
 AS_OF = "2025-01-08T17:00:00Z"
 
@@ -51,7 +51,13 @@ def test_stream_reads_a_folder_of_part_files(spark, source, tmp_path):
     assert sorted(map(str, got.select("site_id", "status").collect())) == want
 
 
-def test_zone_with_another_name_in_java(spark):
-    sites = spark.createDataFrame([("a", "ROC"), ("b", "Nowhere/City")], "site_id string, timezone string")
-    got = {r.site_id: (r.zone, r.zone_valid) for r in rows.site_zones(sites, AS_OF).collect()}
-    assert got == {"a": ("Asia/Taipei", True), "b": ("Nowhere/City", False)}
+def test_zone_is_shown_as_the_site_writes_it(spark, tmp_path):
+    body = [["Monday", "7:00 PM", "Evening", "1"]]
+    zones = {"a": "ROC", "b": "Asia/Taipei", "c": "Nowhere/City", "d": None}
+    folder = write_tables(spark, tmp_path, [site(k, "s", zone) for k, zone in zones.items()], export("s", 1, body))
+    got = {r.site_id: (r.zone, r.zone_valid) for r in queries.attach_site(spark, folder, AS_OF).collect()}
+    assert got == {
+        "a": ("ROC", True), "b": ("Asia/Taipei", True), "c": ("Nowhere/City", False), "d": ("America/New_York", True)
+    }
+    starts = {r.site_id: r.next_occurrence for r in queries.next_occurrence(spark, folder, AS_OF).collect()}
+    assert starts["a"] == starts["b"] != starts["d"]

@@ -5,6 +5,7 @@ import json
 import os
 
 from slotwise import queries
+from slotwise.session import shared_dir
 from tests.tables import export, site, template, write_tables
 
 AS_OF = "2024-01-10T17:00:00Z"
@@ -86,6 +87,9 @@ def test_gzip_copies_round_trip(spark, tmp_path):
         with gzip.open(os.path.join(target, row.file_name), "rt", encoding="utf-8") as f:
             assert json.loads(f.read()) == json.loads(docs[site_id])
         assert row.meeting_count == 1
+    named = queries.gzip_json_sink(spark, folder, AS_OF).collect()
+    assert sorted(tuple(r) for r in named) == sorted(tuple(r) for r in got.values())
+    assert os.path.exists(os.path.join(shared_dir(spark), "schedules", "site-a.json.gz"))
     queries.gzip_json_sink(spark, folder, AS_OF, folder=target).collect()
     assert sorted(n for n in os.listdir(target) if n.endswith(".gz")) == [
         "site-a.json.gz",
@@ -104,7 +108,7 @@ def test_changed_sites_detects_rollover(spark, tmp_path):
     assert steady == {"a": False, "b": False, "c": False}
 
 
-def test_changed_sites_from_stored_documents_equals_recompute(spark, tmp_path):
+def test_changed_sites_reads_what_the_previous_run_published(spark, tmp_path):
     from slotwise.plans import publish as plans
     from slotwise.sources import SourceTables
 
@@ -112,11 +116,16 @@ def test_changed_sites_from_stored_documents_equals_recompute(spark, tmp_path):
     out = str(tmp_path / "out")
     for previous, now in (("2024-01-11T02:00:00Z", "2024-01-11T03:00:00Z"), ("2024-01-11T04:00:00Z", "2024-01-11T05:00:00Z")):
         queries.publish_schedules(spark, folder, previous, out_dir=out).collect()
-        stored = os.path.join(out, "runs", plans.run_stamp(previous), "documents")
-        tables = SourceTables(spark, folder)
-        from_store = sorted(tuple(r) for r in plans.changed_sites(tables, now, previous_documents=stored).collect())
-        rebuilt = sorted(tuple(r) for r in plans.changed_sites(tables, now, previous).collect())
+        from_store = sorted(tuple(r) for r in queries.changed_sites(spark, folder, now, out_dir=out).collect())
+        rebuilt = sorted(tuple(r) for r in plans.changed_sites(SourceTables(spark, folder), now, previous).collect())
         assert from_store == rebuilt
+    # The stored digests count, not what the tables would give for that hour now.
+    run_dir = os.path.join(out, "runs", plans.run_stamp("2024-01-11T04:00:00Z"))
+    spark.createDataFrame([("a", "another list")], "site_id string, digest string").write.mode("overwrite").parquet(
+        f"{run_dir}/documents"
+    )
+    changed = queries.changed_sites(spark, folder, "2024-01-11T05:00:00Z", out_dir=out).collect()
+    assert {r.site_id: r.changed for r in changed} == {"a": True, "b": True, "c": True}
 
 
 def test_forced_refresh_republishes_changed_or_due_sites(spark, tmp_path):
