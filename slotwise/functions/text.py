@@ -133,6 +133,15 @@ def platform(join_url: Column) -> Column:
     )
 
 
+def shared_link(join_url: Column) -> Column:
+    """The trimmed join link when it names one room that meetings share, else null.
+
+    A text without a colon is a remark, not a link, and one mailbox may serve many meetings.
+    """
+    link = trim_ws(join_url)
+    return F.when(link.contains(":") & (platform(join_url) != "email"), link)
+
+
 def _any_term(terms: tuple[str, ...], whole_words: bool) -> str:
     alternatives = "|".join(terms)
     if whole_words:

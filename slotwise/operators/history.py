@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.functions import clock
 from slotwise.operators import grid
 from slotwise.operators.rows import CELL_NAMES, name_columns, parse_rows
 
@@ -88,3 +89,38 @@ def publication_audit(sites: DataFrame, sheet_rows: DataFrame, publication_log:
         "exported_at",
         F.when(F.col("export_id").isNotNull(), F.coalesce("_meetings", F.lit(0))).alias("meeting_count"),
     )
+
+
+def publication_outages(
+    sites: DataFrame, sheet_rows: DataFrame, publication_log: DataFrame, as_of: str | datetime
+) -> DataFrame:
+    """Pauses of more than ``LONGEST_PAUSE`` in a site's publications, up to ``as_of``.
+
+    A pause left visitors with an outdated list when the sheet's current snapshot changed
+    during it. Both ends of each pause are put on one time line per sheet with the arrivals
+    of snapshots; the running maximum of (exported_at, export_id) is the current snapshot.
+    A site that was never published has one row without a pause.
+    """
+    now = clock.instant_lit(as_of)
+    runs = publication_log.filter(F.col("published_at") <= now).select("site_id", "published_at").distinct()
+    following = F.lead("published_at").over(Window.partitionBy("site_id").orderBy("published_at"))
+    runs = runs.select("site_id", F.col("published_at").alias("last_published"), following.alias("resumed_at"))
+    until = F.coalesce("resumed_at", now)
+    pauses = (
+        runs.filter(until > F.col("last_published") + F.expr(LONGEST_PAUSE))
+        .join(sites.select("site_id", "sheet_id"), "site_id")
+        .withColumn("at", F.explode(F.array("last_published", until)))
+    )
+    arrivals = grid.export_heads(grid.loaded_rows(sheet_rows, as_of)).select(
+        "sheet_id", F.col("loaded_at").alias("at"), F.struct("exported_at", "export_id").alias("snapshot")
+    )
+    until_then = Window.partitionBy("sheet_id").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = pauses.unionByName(arrivals, allowMissingColumns=True).withColumn("snapshot", F.max("snapshot").over(until_then))
+    hours = F.floor((F.unix_micros(F.max("at")) - F.unix_micros("last_published")) / F.lit(3_600_000_000))
+    outages = ends.filter(F.col("last_published").isNotNull()).groupBy("site_id", "last_published", "resumed_at").agg(
+        hours.alias("hours"),
+        # One end without a snapshot differs from one with; two without are equal.
+        ((F.count("snapshot") == 1) | F.coalesce(F.min("snapshot") != F.max("snapshot"), F.lit(False))).alias("outdated"),
+    )
+    never = sites.select("site_id").join(runs, "site_id", "left_anti")
+    return outages.unionByName(never, allowMissingColumns=True)

@@ -120,12 +120,9 @@ def reject_details(assessed: DataFrame) -> DataFrame:
 def meeting_directory(kept: DataFrame) -> DataFrame:
     """Upcoming meetings of all sites; rows with equal start and join link are one meeting.
 
-    A text without a colon is a remark, not a link, and one mailbox may serve many
-    meetings, so such rows stay meetings of their own.
+    Rows without a link that names one room stay meetings of their own.
     """
-    link = text.trim_ws(F.col("join_url"))
-    shared = link.contains(":") & (text.platform(F.col("join_url")) != "email")
-    rows = kept.filter(F.col("next_occurrence").isNotNull()).withColumn("_link", F.when(shared, link))
+    rows = kept.filter(F.col("next_occurrence").isNotNull()).withColumn("_link", text.shared_link(F.col("join_url")))
     alone = F.when(F.col("_link").isNull(), F.struct("site_id", "row_idx"))
     merged = rows.withColumn("_alone", alone).groupBy("next_occurrence", "_link", "_alone").agg(
         F.min(F.struct("site_id", "row_idx", F.col("name_out").alias("name"), "join_url")).alias("_first"),

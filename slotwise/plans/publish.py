@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions import clock
-from slotwise.operators import feeds, grid, meetings, reports, rows, schedule
+from slotwise.operators import calendars, feeds, grid, meetings, reports, rows, schedule
 from slotwise.plans.files import write_site_files
 from slotwise.sources import SourceTables
 
@@ -164,6 +164,18 @@ def gzip_documents(tables: SourceTables, folder: str, as_of: str | datetime) ->
     return persist(manifest, f"{run_dir}/published").select("site_id", "file_name", "meeting_count")
 
 
+def publish_calendars(tables: SourceTables, out_dir: str, as_of: str | datetime) -> DataFrame:
+    """Write ``site/<output_name>.ics`` for every ok site; return the calendars."""
+    inputs = Inputs.of(tables)
+    assessed, ok = evaluate(inputs, as_of)
+    run_dir = f"{out_dir.rstrip('/')}/runs/{run_stamp(as_of)}"
+    kept = meetings.with_defaults(rows.kept_rows(assessed))
+    documents = persist(calendars.site_calendars(kept, ok, as_of), f"{run_dir}/calendars")
+    named = documents.join(inputs.sites.select("site_id", "output_name"), "site_id")
+    persist(write_site_files(named, f"{out_dir.rstrip('/')}/site", "document", ".ics"), f"{run_dir}/published_calendars")
+    return documents
+
+
 def publish_merged(
     tables: SourceTables,
     out_dir: str,

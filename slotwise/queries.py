@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions import clock, text
-from slotwise.operators import feeds, grid, history, meetings, reports, rows, schedule
+from slotwise.operators import feeds, grid, history, meetings, reports, rows, schedule, spelling, week
 from slotwise.plans import grid_store, publish
 from slotwise.session import shared_dir, use_utc
 from slotwise.sources import SourceTables, read_grid_exports, read_template_files
@@ -392,6 +392,38 @@ def publication_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.publication_audit(t.sites, t.sheet_rows, t.publication_log)
 
 
+def publication_outages(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """When each site's pages stopped being refreshed, and whether visitors saw an old list."""
+    t = _tables(spark, source_dir)
+    return history.publication_outages(t.sites, t.sheet_rows, t.publication_log, as_of)
+
+
+def double_booked_links(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Different meetings that use one join link or phone line at overlapping times."""
+    return week.double_booked_links(meeting_directory(spark, source_dir, as_of))
+
+
+def coverage_gaps(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """When in the coming week no meeting is under way, per site and across all sites."""
+    t = _tables(spark, source_dir)
+    current = grid.current_exports_at(t.sheet_rows, as_of)
+    sites = rows.site_zones(t.sites, as_of).filter("zone_valid").join(current.select("sheet_id"), "sheet_id", "left_semi")
+    kept = rows.kept_rows(rows.assess_rows(t.sheet_rows, t.sites, as_of, current=current))
+    return week.coverage_gaps(kept.select("site_id", "next_occurrence"), sites.select("site_id"), as_of)
+
+
+def sheet_corrections(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Accepted spellings for the weekdays and times that got sheet rows rejected."""
+    return spelling.sheet_corrections(_assessed(spark, source_dir, as_of))
+
+
+def respelled_meetings(
+    spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF, min_similarity: float = 0.75
+) -> DataFrame:
+    """Meetings that a site probably lists twice under slightly different names."""
+    return spelling.respelled_meetings(_kept(spark, source_dir, as_of), min_similarity)
+
+
 # ------------------------------------------------------ documents and runs
 
 
@@ -460,6 +492,13 @@ def publish_one_site(
     return publish.publish_one(t, site_id, out_dir or _out(spark, "publish", source_dir), as_of)
 
 
+def publish_calendars(
+    spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Every ok site's upcoming meetings as a calendar file ``<output_name>.ics``."""
+    return publish.publish_calendars(_tables(spark, source_dir), out_dir or _out(spark, "publish", source_dir), as_of)
+
+
 def gzip_json_sink(
     spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF, folder: str = "schedules"
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each constant is an independent statement of one query in ``slotwise.queries``
 at its default parameters, over views named ``sites``, ``sheet_rows``,
-``templates`` and ``event_feeds``. Tests run both and compare the results.
+``templates``, ``event_feeds`` and ``publication_log``. Tests run both and compare the results.
 The SQL uses plain windows and joins; it is a specification, not a plan.
 """
 
@@ -14,6 +14,8 @@ AS_OF = "TIMESTAMPTZ '2025-01-08 17:00:00+00'"
 _WS = r"[\t\n\x0B\f\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
 _ANY = r"[^\n\r\x{2028}\x{2029}]"
 _CLOCK = r"^(\d{1,2}| \d):" + _WS + r"*(\d+)" + _ANY + r"*(AM|PM)\z"
+_TWELVE = r"^(0?[1-9]|1[0-2])(:([0-5][0-9])(:[0-5][0-9])?)?(AM|PM)\p{L}*$"
+_LATE = r"^(00?|1[3-9]|2[0-3]):([0-5][0-9])(:[0-5][0-9])?$"
 _EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
 
@@ -337,6 +339,85 @@ FROM (SELECT *, CASE WHEN contains(join_url, ':') AND platform <> 'email' THEN {
 GROUP BY next_occurrence, meeting"""
 )
 
+DOUBLE_BOOKED_LINKS_SQL = f"""WITH starts AS (
+  SELECT {_trim('join_url')} AS link, site_id, row_idx, epoch(next_occurrence)::BIGINT AS start
+  FROM ({MEETING_DIRECTORY_SQL}) WHERE contains(join_url, ':') AND NOT contains(join_url, 'mailto:')
+), pairs AS (
+  SELECT a.link, a.site_id AS first_site_id, a.row_idx AS first_row_idx, b.site_id AS second_site_id,
+    b.row_idx AS second_row_idx, ((b.start - a.start) % 604800 + 604800) % 604800 AS apart
+  FROM starts a JOIN starts b USING (link)
+)
+SELECT * EXCLUDE (apart), (60 - apart // 60)::INTEGER AS overlap_minutes FROM pairs WHERE apart > 0 AND apart < 3600"""
+
+COVERAGE_GAPS_SQL = _with(
+    f"""SELECT site_id, {AS_OF} + to_seconds(start) AS gap_start, {AS_OF} + to_seconds(stop) AS gap_end,
+  ((stop - start) // 60)::BIGINT AS minutes
+FROM (
+  WITH listed AS (SELECT site_id FROM valid_sites WHERE sheet_id IN (SELECT sheet_id FROM cur)),
+  own AS (SELECT DISTINCT site_id, (epoch(next_occurrence - {AS_OF})::BIGINT + 604800) % 604800 AS began
+          FROM nexted WHERE next_occurrence IS NOT NULL AND site_id IN (SELECT site_id FROM listed)),
+  week AS (SELECT * FROM own UNION SELECT NULL, began FROM own),
+  busy AS (SELECT coalesce(site_id, '') AS who, began FROM week UNION ALL SELECT coalesce(site_id, ''), began - 604800 FROM week),
+  free AS (SELECT coalesce(site_id, '') AS who, 0 AS start FROM listed UNION SELECT '', 0
+           UNION SELECT who, began + 3600 FROM busy WHERE began + 3600 BETWEEN 0 AND 604799)
+  SELECT nullif(who, '') AS site_id, start,
+    coalesce((SELECT min(began) FROM busy b WHERE b.who = f.who AND began > start), 604800) AS stop
+  FROM free f
+  WHERE NOT EXISTS (SELECT 1 FROM busy b WHERE b.who = f.who AND b.began <= start AND start < b.began + 3600)
+)"""
+)
+
+PUBLICATION_OUTAGES_SQL = f"""WITH runs AS (
+  SELECT site_id, published_at, lead(published_at) OVER (PARTITION BY site_id ORDER BY published_at) AS resumed_at
+  FROM (SELECT DISTINCT site_id, published_at FROM publication_log WHERE published_at <= {AS_OF})
+), outages AS (
+  SELECT s.site_id, s.sheet_id, published_at AS last_published, resumed_at, coalesce(resumed_at, {AS_OF}) AS stop
+  FROM runs JOIN sites s USING (site_id) WHERE coalesce(resumed_at, {AS_OF}) > published_at + INTERVAL 12 HOUR
+)
+SELECT site_id, last_published, resumed_at, ((epoch_us(stop) - epoch_us(last_published)) // 3600000000)::BIGINT AS hours,
+  (SELECT max((exported_at, export_id)) FROM sheet_rows r WHERE r.sheet_id = o.sheet_id AND loaded_at <= last_published)
+  IS DISTINCT FROM
+  (SELECT max((exported_at, export_id)) FROM sheet_rows r WHERE r.sheet_id = o.sheet_id AND loaded_at <= stop) AS outdated
+FROM outages o
+UNION ALL
+SELECT site_id, NULL, NULL, NULL, NULL FROM sites WHERE site_id NOT IN (SELECT site_id FROM runs)"""
+
+SHEET_CORRECTIONS_SQL = _with(
+    rf"""SELECT site_id, row_idx, day_text, time_text,
+  CASE WHEN weekday IS NOT NULL THEN day_text WHEN len(days) = 1 THEN days[1] END AS suggested_day,
+  CASE WHEN matched THEN time_text
+       WHEN half <> '' THEN twelve::INTEGER || ':' || coalesce(nullif(twelve_minute, ''), '00') || ' ' || half
+       WHEN late <> '' THEN (CASE WHEN late::INTEGER = 0 THEN 12 ELSE late::INTEGER - 12 END) || ':' || late_minute
+         || (CASE WHEN late::INTEGER = 0 THEN ' AM' ELSE ' PM' END) END AS suggested_time
+FROM (SELECT *,
+    regexp_extract(t, '{_TWELVE}', 1) AS twelve, regexp_extract(t, '{_TWELVE}', 3) AS twelve_minute,
+    regexp_extract(t, '{_TWELVE}', 5) AS half,
+    regexp_extract(t, '{_LATE}', 1) AS late, regexp_extract(t, '{_LATE}', 2) AS late_minute,
+    list_filter(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'],
+      lambda x: damerau_levenshtein(d, lower(x)) <= 1 OR (length(d) >= 3 AND starts_with(lower(x), d))) AS days
+  FROM (SELECT *, lower(regexp_replace(day_text, '\.|{_WS}', '', 'g')) AS d,
+          upper(regexp_replace(time_text, '\.|{_WS}', '', 'g')) AS t
+        FROM assessed WHERE reject_reason IN ('bad_weekday', 'bad_time')))"""
+)
+
+RESPELLED_MEETINGS_SQL = _with(
+    r"""SELECT site_id, row_idx, name, twin_row_idx, twin_name, similarity
+FROM (
+  WITH named AS (
+    SELECT site_id, next_occurrence, row_idx, name,
+      list_distinct(regexp_extract_all(lower(name), '[\p{L}\p{M}\p{Nd}]+')) AS words
+    FROM nexted WHERE name IS NOT NULL AND next_occurrence IS NOT NULL
+  ), pairs AS (
+    SELECT a.site_id, a.row_idx, a.name, b.row_idx AS twin_row_idx, b.name AS twin_name,
+      len(list_intersect(a.words, b.words)) / len(list_distinct(a.words || b.words)) AS similarity
+    FROM named a JOIN named b ON a.site_id = b.site_id AND a.next_occurrence = b.next_occurrence AND a.row_idx <> b.row_idx
+    WHERE len(a.words) > 0 AND len(b.words) > 0
+  )
+  SELECT *, row_number() OVER (PARTITION BY site_id, row_idx ORDER BY similarity DESC, twin_row_idx) AS place
+  FROM pairs WHERE similarity >= 0.75
+) WHERE place = 1"""
+)
+
 ATTACH_TEMPLATE_SQL = """SELECT s.site_id, s.template_key, (t.template_key IS NOT NULL) AS has_template,
   CASE WHEN t.template_key IS NOT NULL THEN
     ((length(t.html) - length(replace(t.html, '/* INJECT_SCHEDULE_JSON */', ''))) // 26)::INTEGER END AS marker_count

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
 
-TABLES = ("sites", "sheet_rows", "templates", "event_feeds")
+TABLES = ("sites", "sheet_rows", "templates", "event_feeds", "publication_log")
 
 
 def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in filter(lambda name: os.path.exists(f"{source_dir}/{name}.parquet"), TABLES):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     return con
 
