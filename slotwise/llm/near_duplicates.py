@@ -82,13 +82,17 @@ def _overlap(threshold: float) -> int:
 
 
 def _rarest_values(classes: DataFrame, threshold: float) -> DataFrame:
-    """Inverted lists ``(value, id, size)`` of each sketch's rarest values that others share."""
+    """Inverted lists ``(value, id, size, central)`` of each sketch's rarest values that others share.
+
+    ``central`` is high for documents whose sketches hold what most of their likes hold, so
+    of many edited copies the least edited one comes first.
+    """
     values = classes.select("id", "size", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").count().where("count > 1")
     kept = (
         values.join(shared, "value")
         .groupBy("id", "size")
-        .agg(F.sort_array(F.collect_set(F.struct("count", "value"))).alias("shared"))
+        .agg(F.sort_array(F.collect_set(F.struct("count", "value"))).alias("shared"), F.sum("count").alias("central"))
     )
     needed = F.least(F.lit(_overlap(threshold)), F.ceil(F.lit(threshold) * F.col("size") - 1e-9))
     # Values that no other sketch holds are the rarest; they fill places but list nothing.
@@ -96,8 +100,8 @@ def _rarest_values(classes: DataFrame, threshold: float) -> DataFrame:
     places = F.least(F.lit(SKETCH), "size") - needed + 1 - alone
     return (
         kept.where(places > 0)
-        .select("id", "size", F.explode(F.slice("shared", F.lit(1), places.cast("int"))).alias("v"))
-        .select("v.value", "id", "size")
+        .select("id", "size", "central", F.explode(F.slice("shared", F.lit(1), places.cast("int"))).alias("v"))
+        .select("v.value", "id", "size", "central")
     )
 
 
@@ -139,6 +143,26 @@ def _shared_counts(packed: DataFrame, width: int) -> DataFrame:
     return rows.join(common, "shingle").groupBy("id").agg(F.count("*").alias("shared"))
 
 
+def _inside_counts(placed: DataFrame, packed: DataFrame, width: int) -> DataFrame:
+    """``(id, largest, inside)``: how many shingles of a text the members of a component hold.
+
+    Counted for each document and the largest component of each of its lists, if it is not
+    in it. Members put their shingles together, so a component counts once, not per member.
+    """
+    asked = placed.where("component <> largest").select("id", "largest").distinct()
+    members = placed.select("id", F.col("component").alias("largest")).distinct()
+    members = members.join(asked.select("largest").distinct(), "largest", "left_semi")
+
+    def shingles(of: DataFrame) -> DataFrame:
+        texts = packed.join(of.select("id").distinct(), "id", "left_semi")
+        return texts.mapInArrow(_shingle_rows(width), "id bigint, shingle bigint").join(of, "id")
+
+    held = shingles(members).select("largest", "shingle").distinct()
+    return shingles(asked).join(held, ["largest", "shingle"], "left_semi").groupBy("id", "largest").agg(
+        F.count("*").alias("inside")
+    )
+
+
 def near_duplicates(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -173,12 +197,13 @@ def near_duplicates(
     heads = lists.groupBy("value").agg(
         F.min("id").alias("first"),
         F.min_by("id", F.xxhash64("id", "value")).alias("drawn"),
+        F.max_by("id", F.struct("central", "id")).alias("central"),
         F.count("*").alias("length"),
     ).where("length > 1")
     heads = materialize(heads.select(
         "value",
         "length",
-        F.when(F.col("length") > LONG_LIST, F.array("first", "drawn"))
+        F.when(F.col("length") > LONG_LIST, F.array_distinct(F.array("first", "drawn", "central")))
         .otherwise(F.array("first")).alias("heads"),
     ))
     listed = lists.join(heads, "value", "left_semi").select("id").distinct()
@@ -212,13 +237,19 @@ def near_duplicates(
     shared = _shared_counts(packed.join(listed.select("id"), "id", "left_semi"), width)
     placed = placed.join(shared, "id").where(F.col("shared") >= F.lit(threshold) * F.col("size") - 1e-9)
     placed = materialize(placed.join(listed, "id").join(classes.select("id", "sketch"), "id"))
-    apart = placed.where("component <> largest").select("value", F.col("id").alias("x"), *[
+    # No member of a component has more in common with a document than all members together,
+    # so most documents need not be held against the members of their lists' largest ones.
+    inside = F.coalesce("inside", F.lit(0))
+    near = F.when(inside >= F.lit(threshold) * F.col("size") - 1e-9, True)
+    apart = placed.where("component <> largest").join(_inside_counts(placed, packed, width), ["id", "largest"], "left")
+    apart = apart.select("value", F.col("id").alias("x"), inside.alias("inside_x"), *[
         F.col(c).alias(f"{c}_x") for c in ("size", "component", "shared", "sketch", "listed")
-    ])
+    ], F.explode(F.array_compact(F.array(F.lit(False), near))).alias("in_largest"))
     fewest = F.lit(threshold / (1 + threshold)) * (F.col("size") + F.col("size_x")) - 1e-6
+    common = F.least("shared", F.when(F.col("in_largest"), F.col("inside_x")).otherwise(F.col("shared_x")))
     rest = (
-        apart.join(placed, "value")
-        .where((F.col("component") != F.col("component_x")) & (F.least("shared", "shared_x") >= fewest))
+        apart.join(placed.withColumn("in_largest", F.col("component") == F.col("largest")), ["value", "in_largest"])
+        .where((F.col("component") != F.col("component_x")) & (common >= fewest))
         .where(F.least("size", "size_x") >= F.lit(threshold) * F.greatest("size", "size_x") - 1e-9)
         .where((F.col("component") == F.col("largest")) | (F.col("id") < F.col("x")))
         .where(_likely("", "_x", threshold))
