@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from slotwise.llm.words import pieces as runs_of_rows
 
 SPACE = "▁"
+#: Characters of new words that are joined and indexed at a time.
+INDEXED = 1 << 18
 #: Encoded words that a worker remembers.
 REMEMBERED = 400_000
 
@@ -202,8 +204,14 @@ class PieceModel:
             self.known.clear()
         new = set().union(*split) - self.known.keys() - {""}
         new = sorted({SPACE + w for w in new} | {w for w in first if w and SPACE + w not in self.known})
-        if new:
-            self.learn(new)
+        # Words don't depend on each other, so a text of many new ones is learned in runs.
+        ends = np.cumsum([len(w) + 1 for w in new], dtype=np.int64)
+        low = 0
+        while low < len(new):
+            reached = ends[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(ends, reached + INDEXED, side="right")))
+            self.learn(new[low:high])
+            low = high
         bare = np.array([self.spaces[1]], dtype=np.int32).tobytes()
         out = []
         for start, words in zip(first, split, strict=True):
