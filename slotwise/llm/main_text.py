@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 _TAG = re.compile(r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"<]*"|'[^'<]*')*+)>""")
 _HINTS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_MAIN_ROLE = re.compile(r"""(?:^|\s)role\s*=\s*["']?main["'\s/]*(?:\s|$)""", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]{2,}")
 #: Elements whose content is never text of the page.
 HIDDEN = {"script", "style", "template", "noscript", "svg", "iframe", "textarea", "select", "button", "title", "object"}
@@ -169,11 +170,12 @@ def read_blocks(html: str) -> list[Block]:
         _, parent, content, boilerplate, _ = stack[-1]
         count += 1
         above.append(parent)
-        marks.append(_mark(name, tag[3]))
-        if name in CONTENT:
+        kind = "main" if "=" in tag[3] and _MAIN_ROLE.search(tag[3]) else name
+        marks.append(_mark(kind, tag[3]))
+        if kind in CONTENT:
             articles.append(count)
         stack.append((
-            name, count, content or name in CONTENT, boilerplate or name in BOILERPLATE or name == "header" and not content,
+            name, count, content or kind in CONTENT, boilerplate or name in BOILERPLATE or name == "header" and not content,
             len(name) == 2 and name[0] == "h" and name[1].isdigit(),
         ))
     close()
@@ -183,10 +185,14 @@ def read_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def evidence(block: Block) -> float:
-    """The classifier's log-odds that a block is content."""
+def evidence(block: Block, unmarked: bool = False) -> float:
+    """The classifier's log-odds that a block is content.
+
+    On an ``unmarked`` page no element says where the content is, so text that isn't mostly
+    links counts as content until something speaks against it.
+    """
     words = block.text.count(" ") + 1
-    return (-1.0 + 0.7 * log2(1 + words / 8) - 3.0 * block.linked + 4.0 * block.content
+    return (-1.0 + 0.7 * log2(1 + words / 8) - 3.0 * block.linked + 4.0 * block.content + 2.0 * (unmarked and block.linked < 0.5)
             - 12.0 * block.boilerplate + 0.5 * block.heading)
 
 
@@ -238,7 +244,8 @@ def main_text(html: str) -> str:
         if latest.get(block.parent, i - 1) < i - 1:
             edges.append((latest[block.parent], i, 0.4))
         latest[block.parent] = i
-    labels = minimum_cut([evidence(b) for b in blocks], edges)
+    unmarked = not any(b.content for b in blocks)
+    labels = minimum_cut([evidence(b, unmarked) for b in blocks], edges)
     return "\n\n".join(b.text for b, content in zip(blocks, labels, strict=True) if content)
 
 

@@ -64,3 +64,20 @@ def test_comments_and_teasers_that_are_articles():
     <div class="related"><article><p>Ten more ferries that you will love</p></article></div></div>"""
     assert main_text(page) == "The ferry leaves at noon."
     assert main_text("<div class=ad>" * 50_000 + "text") == ""
+
+
+def test_short_pages_without_an_article_keep_their_text():
+    # Made-up pages.
+    menu = "<ul class=menu><li><a href=/a>Home</a></li><li><a href=/b>All ferries</a></li></ul>"
+    links = "<div><a href=/a>Home</a> <a href=/b>All ferries</a></div>"
+    around = "<nav><p>Find your way</p></nav>" + menu + links, "<div class=footer><p>All rights reserved.</p></div>" + links
+    long = "The ferry leaves at noon and comes back in the evening when the tide allows it, so bring a coat and some bread along."
+    pages = {
+        "<h1>Ferry news</h1><p>The ferry leaves at noon.</p><p>Bring a coat.</p>": "Ferry news\n\nThe ferry leaves at noon.\n\nBring a coat.",
+        '<div role="main"><p>Short text.</p></div>': "Short text.",
+        "<div class='no-sidebar' role = main><p>Short text.</p></div><p>Not this.</p>": "Short text.",
+        f"<div><p>{long}</p><p>Bring a coat.</p></div>": f"{long}\n\nBring a coat.",
+    }
+    for page, want in pages.items():
+        assert main_text(f"<html><body>{page}</body></html>") == want
+        assert main_text(f"<body>{around[0]}{page}{around[1]}</body>") == want, page
