@@ -226,7 +226,11 @@ def similar_vectors(
         F.coalesce("component", "id").alias("component_id"),
     )
     by_row = units.join(by_vector, ["label", "unit"]).select("id", "n_links", "component_id")
-    alone = source.select("id").join(units.select("id"), "id", "left_anti")
+    # An id may stand on rows with and without a usable vector; each of the latter is alone.
+    usable = units.groupBy("id").agg(F.count("*").alias("usable"))
+    alone = source.groupBy("id").agg(F.count("*").alias("rows")).join(usable, "id", "left")
+    alone = alone.withColumn("rows", F.col("rows") - F.coalesce("usable", F.lit(0))).where("rows > 0")
+    alone = alone.select("id", F.explode(F.sequence(F.lit(1), F.col("rows"))))
     found = by_row.unionByName(
         alone.select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"))
     )

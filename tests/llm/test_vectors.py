@@ -64,3 +64,10 @@ def test_empty_tables_give_no_rows(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<double>, label int")
     assert similar_vectors(df).collect() == []
     assert largest_products(df, df).collect() == []
+
+
+def test_no_row_vanishes_when_an_id_repeats(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, None, 1), (1, [0.0, 0.0], 1), (2, [1.0, 0.0], 1), (None, None, 1), (None, [1.0, 0.0], 1)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in similar_vectors(df).collect())
+    assert got == [(0, 0, 0), (0, 0, 0), (1, 0, 1), (1, 0, 1), (1, 1, 1), (2, 1, 1)]
