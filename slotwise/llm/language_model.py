@@ -1,15 +1,20 @@
 """Log-probabilities of texts under a word model learned from the same table.
 
-The model is a weighted automaton. Its states are the words of the training texts, each
-standing for "this word came last". A state has an arc for every word seen after it and a
-failure arc to the root, where any word has an arc. A text is read once from left to
-right: each word takes its arc, or the failure arc and the root's arc, and the weights
-add up. Failure weights depend on how often a state's word occurs and are estimated by
-leaving each training word out in turn.
+The model is a weighted automaton. Its states are the last two words, the last word, or
+nothing (the root). A state has an arc for every word seen after it in the training texts
+and a failure arc to the state without its first word; at the root any word has an arc. A
+text is read once from left to right: each word takes its arc, or failure arcs until a
+state has one, and the logarithms of the weights add up.
+
+With ``n`` occurrences of a state and ``c`` of them before a word, the word's weight is
+``(c + k * lower) / (n + k)``, where ``lower`` is its weight one state further down; the
+failure arc weighs ``k / (n + k)``. So the weights of all words after a state, with one
+for all unknown words, add up to one. The strength ``k`` of each order is the one at
+which the training texts would be expected to hold as many distinct arcs as they do.
 
 No task holds the whole automaton. Texts are dealt into chunks of bounded size. A chunk
-asks for the counts of its distinct words and word pairs, the askings meet by hash, and
-each chunk gets the part of the automaton that its texts walk through.
+asks for the counts of its distinct words, pairs and triples, the askings meet by hash,
+and each chunk gets the part of the automaton that its texts walk through.
 """
 
 from __future__ import annotations
@@ -25,11 +30,15 @@ from slotwise.session import materialize
 #: UTF-8 bytes of the texts in one chunk, and chunks whose askings fill one bucket.
 CHUNK_BYTES = 8 << 20
 CHUNKS_A_BUCKET = 3
-#: States are grouped by the binary logarithm of their word's count.
-LEVELS = 32
-_END, _START, _PAIR = (np.uint64(x) for x in (0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3))
-#: Bytes kept of a hash inside its bucket: words need exact counts, pairs may rarely meet.
-_KEPT = (6, 5)
+#: Counts are summed up by their binary logarithm to find the strengths.
+LEVELS = 48
+_END, _START, _PAIR, _TRIPLE = (
+    np.uint64(x) for x in (0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3, 0x1D8E4E27C47D124F)
+)
+#: Bytes kept of the hashes of words, pairs and triples inside a bucket: words need exact
+#: counts, others may rarely meet.
+_KEPT = (6, 5, 5)
+_KINDS = len(_KEPT)
 
 
 def _walk(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,31 +84,38 @@ def _unpack_counts(data: bytes, count: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, 8 * count, "zstd", asbytes=True), dtype=np.int64)
 
 
-def _grams(tokens: np.ndarray, before: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words, each text's start among them, and pairs of words."""
-    starts = np.full(texts, _START, dtype=np.uint64)
-    return np.concatenate([tokens, starts]), mix(before * _PAIR + tokens)
+def _grams(tokens: np.ndarray, before: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words followed by each text's start, pairs, and triples; a text begins after two starts."""
+    starts = np.full(len(offsets) - 1, _START, dtype=np.uint64)
+    pairs = mix(before * _PAIR + tokens)
+    return np.concatenate([tokens, starts]), pairs, mix(_previous(pairs, offsets, starts) * _TRIPLE + tokens)
+
+
+def _previous(values: np.ndarray, offsets: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each token's predecessor's value; the first token of a text gets the text's own."""
+    shifted = np.concatenate([values[:1], values[:-1]])
+    shifted[offsets[:-1]] = first
+    return shifted
 
 
 def _ask(buckets: int):
-    """A chunk's distinct words and pairs with their counts in its training texts."""
+    """A chunk's distinct words, pairs and triples with their counts in its training texts."""
 
     def run(table: pa.Table) -> pa.Table:
         tokens, before, offsets = _walk(unpack_texts(table))
         learned = np.asarray(table["learned"].to_pylist(), dtype=bool)
         weight = np.repeat(learned, np.diff(offsets))
         rows = []
-        for kind, (grams, counted) in enumerate(
-            zip(_grams(tokens, before, len(learned)), (np.concatenate([weight, learned]), weight), strict=True)
-        ):
+        for kind, grams in enumerate(_grams(tokens, before, offsets)):
             distinct, at = np.unique(grams, return_inverse=True)
+            counted = np.concatenate([weight, learned]) if kind == 0 else weight
             counts = np.bincount(at, counted, len(distinct)).astype(np.int64)
             order, cuts = _askings(distinct, buckets)
             for bucket, (low, high) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                 if high > low:
                     values, place = _short(distinct[order[low:high]], _KEPT[kind])
                     sums = np.bincount(place, counts[order[low:high]]).astype(np.int64)
-                    rows.append((2 * bucket + kind, table["chunk"][0].as_py(), len(values),
+                    rows.append((_KINDS * bucket + kind, table["chunk"][0].as_py(), len(values),
                                  _pack_hashes(values, _KEPT[kind]), _pack_counts(sums)))
         names = ["bucket", "chunk", "size", "grams", "counts"]
         return pa.table([pa.array(x, t) for x, t in zip(
@@ -110,98 +126,86 @@ def _ask(buckets: int):
 
 
 def _answer(buckets: int):
-    """Total counts of one bucket's words or pairs, for each chunk that asked."""
+    """Total counts in one bucket for each chunk that asked, and a summary of the counts.
+
+    The summary says how many distinct grams have a total at each level, and their sum.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         bucket, sizes = table["bucket"][0].as_py(), table["size"].to_pylist()
-        kept = _KEPT[bucket % 2]
+        kept = _KEPT[bucket % _KINDS]
         grams = np.concatenate([_unpack_hashes(x, n, kept) for x, n in zip(table["grams"].to_pylist(), sizes, strict=True)])
         counts = np.concatenate([_unpack_counts(x, n) for x, n in zip(table["counts"].to_pylist(), sizes, strict=True)])
         distinct, at = np.unique(grams, return_inverse=True)
         totals = np.bincount(at, counts, len(distinct)).astype(np.int64)
-        tokens = kinds = 0
-        if bucket % 2 == 0:
-            real = np.ones(len(distinct), dtype=bool)
-            if int(_START) % buckets == bucket // 2:  # starts are counted but are no words
-                real = distinct != _START >> np.uint64(64 - 8 * kept)
-            tokens, kinds = int(totals[real].sum()), int((totals[real] > 0).sum())
-        ends = np.cumsum(sizes)[:-1]
-        answers = [_pack_counts(x) for x in np.split(totals[at], ends)]
-        once = [0] * (len(sizes) - 1)
+        known = totals > 0
+        if bucket % _KINDS == 0 and int(_START) % buckets == bucket // _KINDS:
+            known &= distinct != _START >> np.uint64(64 - 8 * kept)  # starts are counted but are no words
+        level = np.log2(totals[known]).astype(np.int64)
+        once = [None] * (len(sizes) - 1)
         return pa.table({
             "chunk": table["chunk"], "bucket": table["bucket"], "size": table["size"],
-            "totals": pa.array(answers, pa.binary()),
-            "tokens": pa.array([tokens, *once], pa.int64()), "kinds": pa.array([kinds, *once], pa.int64()),
+            "totals": pa.array([_pack_counts(x) for x in np.split(totals[at], np.cumsum(sizes)[:-1])], pa.binary()),
+            "grams": pa.array([np.bincount(level, minlength=LEVELS).tolist(), *once], pa.list_(pa.int64())),
+            "sums": pa.array([np.bincount(level, totals[known], LEVELS).astype(np.int64).tolist(), *once], pa.list_(pa.int64())),
         })
 
     return run
 
 
-def _level(counts: np.ndarray) -> np.ndarray:
-    return np.minimum(np.log2(np.maximum(counts, 1)).astype(np.int64), LEVELS - 1)
+def strength(states: list[tuple[int, int]], arcs: int) -> float:
+    """The ``k`` at which states are expected to have ``arcs`` distinct arcs in all.
 
+    ``states`` holds ``(number of states, sum of their counts)`` of states with similar
+    counts. A state's next occurrence after ``i`` others brings a new arc with probability
+    ``k / (i + k)``.
+    """
+    number, total = (np.array(x, dtype=float) for x in zip(*states, strict=True)) if states else (np.zeros(0), np.zeros(0))
+    mean = total / np.maximum(number, 1)
+    low, high = 1e-3, 1e9
+    for _ in range(100):
+        k = (low * high) ** 0.5
+        expected = (number * (1 + k * np.log((k + mean - 0.5) / (k + 0.5)))).sum()
+        low, high = (k, high) if expected < arcs else (low, k)
+    return float(k)
 
-def _read(buckets: int, tokens_in_all: int, kinds_in_all: int):
-    """Reads a chunk's texts with its part of the automaton.
 
-    Failure weights are not known yet, so each text keeps how often it took an arc or the
-    failure arc at every level of states.
-    """
+def _read(buckets: int, tokens_in_all: int, kinds_in_all: int, strengths: list[float]):
+    """Reads a chunk's texts with its part of the automaton."""
 
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, before, offsets = _walk(unpack_texts(table))
         texts = table.num_rows
-        given = {b: _unpack_counts(x, n) for b, x, n in zip(
+        given = {b: (x, n) for b, x, n in zip(
             answers["bucket"].to_pylist(), answers["totals"].to_pylist(), answers["size"].to_pylist(), strict=True)}
         found = []
-        for kind, grams in enumerate(_grams(tokens, before, texts)):
+        for kind, grams in enumerate(_grams(tokens, before, offsets)):
             distinct, at = np.unique(grams, return_inverse=True)
             order, cuts = _askings(distinct, buckets)
             totals = np.zeros(len(distinct), dtype=np.int64)
             for bucket, (low, high) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                 if high > low:
                     part = order[low:high]
-                    totals[part] = given[2 * bucket + kind][_short(distinct[part], _KEPT[kind])[1]]
+                    totals[part] = _unpack_counts(*given[_KINDS * bucket + kind])[_short(distinct[part], _KEPT[kind])[1]]
             found.append(totals[at])
-        words, pairs = found[0][: len(tokens)], found[1]
-        states = np.concatenate([[0], words[:-1]])
-        states[offsets[:-1]] = found[0][len(tokens) :]
+        words, starts = found[0][: len(tokens)], found[0][len(tokens) :]
         text = np.repeat(np.arange(texts), np.diff(offsets))
-        root = np.log10((words + 1) / (tokens_in_all + kinds_in_all + 1))
-        seen, failed = pairs > 0, (pairs == 0) & (states > 0)
-        states = np.maximum(states, pairs)
-        weights = np.where(seen, np.log10(np.maximum(pairs, 1) / np.maximum(states, 1)), root)
-        level = _level(states)
-
-        def by_level(mask: np.ndarray) -> pa.Array:
-            counts = np.bincount(text[mask] * LEVELS + level[mask], minlength=texts * LEVELS)
-            return pa.ListArray.from_arrays(pa.array(np.arange(texts + 1, dtype=np.int32) * LEVELS), pa.array(counts.astype(np.int32)))
-
-        # Leaving a training word out: would its state still have the arc?
-        learned = np.repeat(np.asarray(table["learned"].to_pylist(), dtype=bool), np.diff(offsets)) & (states > 1)
-        fewer = _level(states - 1)
-        left_out = np.bincount(fewer[learned], minlength=LEVELS)
-        missing = np.bincount(fewer[learned & (pairs == 1)], minlength=LEVELS)
-        once = [None] * (texts - 1)
+        root = (words + 1) / (tokens_in_all + kinds_in_all + 1)
+        weight, states = root, words
+        for arcs, k in zip(found[1:], strengths, strict=True):
+            weight = (arcs + k * weight) / (_previous(states, offsets, starts) + k)
+            states = arcs
         return pa.table({
             "id": table["id"], "learned": table["learned"],
             "n_tokens": pa.array(np.diff(offsets)),
             "n_known": pa.array(np.bincount(text, words > 0, texts).astype(np.int64)),
-            "base_score": pa.array(np.bincount(text, root, texts)),
-            "fixed": pa.array(np.bincount(text, weights, texts)),
-            "arcs": by_level(seen), "failures": by_level(failed),
-            "left_out": pa.array([left_out.tolist(), *once], pa.list_(pa.int64())),
-            "missing": pa.array([missing.tolist(), *once], pa.list_(pa.int64())),
+            "base_score": pa.array(np.bincount(text, np.log10(root), texts)),
+            "score": pa.array(np.bincount(text, np.log10(weight), texts)),
         })
 
     return run
 
 
-def _weighted(counts: str, weights: list[float]) -> Column:
-    products = F.zip_with(counts, F.array(*map(F.lit, weights)), lambda n, w: n * w)
-    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
-
-
 def score_texts(documents: DataFrame, learned: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every whole text with a model of the texts for which ``learned`` is true.
 
@@ -224,19 +228,24 @@ def score_texts(documents: DataFrame, learned: Column, id_column: str = "doc_id"
         _ask(buckets), "bucket bigint, chunk bigint, size bigint, grams binary, counts binary"
     )
     answers = materialize(asked.groupBy("bucket").applyInArrow(
-        _answer(buckets), "chunk bigint, bucket bigint, size bigint, totals binary, tokens bigint, kinds bigint"
+        _answer(buckets),
+        "chunk bigint, bucket bigint, size bigint, totals binary, grams array<bigint>, sums array<bigint>",
     ))
-    tokens, kinds = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
-    read = materialize(packed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _read(buckets, tokens, kinds),
-        "id bigint, learned boolean, n_tokens bigint, n_known bigint, base_score double, fixed double,"
-        " arcs array<int>, failures array<int>, left_out array<bigint>, missing array<bigint>",
-    ))
-    tries = read.where("left_out IS NOT NULL").select(F.posexplode(F.arrays_zip("left_out", "missing")).alias("level", "n"))
-    tries = {r[0]: r[1:] for r in tries.groupBy("level").agg(F.sum("n.left_out"), F.sum("n.missing")).collect()}
-    failing = [(missing + 1) / (n + 2) for n, missing in (tries.get(i, (0, 0)) for i in range(LEVELS))]
-    score = F.col("fixed") + _weighted("arcs", [float(np.log10(1 - p)) for p in failing])
+    levels = answers.where("grams IS NOT NULL").select(
+        (F.col("bucket") % _KINDS).alias("kind"), F.posexplode(F.arrays_zip("grams", "sums")).alias("level", "n")
+    ).groupBy("kind", "level").agg(F.sum("n.grams").alias("grams"), F.sum("n.sums").alias("sums")).where("grams > 0")
+    counted: list[list[tuple[int, int]]] = [[] for _ in _KEPT]
+    for kind, _, grams, total in levels.collect():  # at most LEVELS rows a kind
+        counted[kind].append((grams, total))
+    distinct = [sum(grams for grams, _ in x) for x in counted]
+    tokens = sum(total for _, total in counted[0])
+    # Ends occur as often as starts, so the counts of words are those of the states too.
+    strengths = [strength(states, arcs) for states, arcs in zip(counted[:-1], distinct[1:], strict=True)]
+    read = packed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        _read(buckets, tokens, distinct[0], strengths),
+        "id bigint, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double",
+    )
     return read.select(
         F.col("id").alias(id_column), "learned", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"),
-        "base_score", (score + _weighted("failures", [float(np.log10(p)) for p in failing])).alias("score"),
+        "base_score", "score",
     )
