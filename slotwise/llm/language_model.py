@@ -12,22 +12,24 @@ failure arc weighs ``k / (n + k)``. So the weights of all words after a state, w
 for all unknown words, add up to one. The strength ``k`` of each order is the one at
 which the training texts would be expected to hold as many distinct arcs as they do.
 
-No task holds the whole automaton. Texts are dealt into chunks of bounded size. A chunk
+No task holds the whole automaton. Texts are gathered into chunks of bounded size. A chunk
 asks for the counts of its distinct words, pairs and triples, the askings meet by hash,
 and each chunk gets the part of the automaton that its texts walk through.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.words import mix, pack_texts, unpack_texts, word_hashes
+from slotwise.llm.words import mix, pieces, text_bytes, word_hashes
 from slotwise.session import materialize
 
-#: UTF-8 bytes of the texts in one chunk, and chunks whose askings fill one bucket.
+#: UTF-8 bytes of the texts in one chunk, and full chunks for each bucket of askings.
 CHUNK_BYTES = 8 << 20
 CHUNKS_A_BUCKET = 3
 #: Counts are summed up by their binary logarithm to find the strengths.
@@ -41,6 +43,44 @@ _KEPT = (6, 5, 5)
 _KINDS = len(_KEPT)
 
 
+def _chunk(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row that holds the texts of all parts, compressed together."""
+    rows = pa.Table.from_batches(parts).combine_chunks()
+    data, offsets = text_bytes(rows["text"])
+    columns = [rows["id"].to_pylist(), rows["learned"].to_pylist(), np.diff(offsets).tolist()]
+    packed = pa.compress(np.ascontiguousarray(data), "zstd", asbytes=True)
+    kinds = (pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()))
+    return pa.RecordBatch.from_arrays(
+        [*(pa.array([x], kind) for x, kind in zip(columns, kinds, strict=True)), pa.array([packed], pa.binary())],
+        ["ids", "learned", "lengths", "packed"],
+    )
+
+
+def _gather(size: int):
+    """Gathers neighbouring rows into chunks of ``size`` bytes; a longer text is a chunk by itself."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in batches:
+            for part in pieces(batch, "text", size // 8):
+                length = int(text_bytes(part["text"])[1][-1])
+                if parts and held + length > size:
+                    yield _chunk(parts)
+                    parts, held = [], 0
+                parts.append(part)
+                held += length
+        if parts:
+            yield _chunk(parts)
+
+    return run
+
+
+def _texts(lengths: list[int], packed: bytes) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    data = pa.decompress(packed, int(offsets[-1]), "zstd") if offsets[-1] else pa.py_buffer(b"")
+    return pa.LargeStringArray.from_buffers(len(lengths), pa.py_buffer(offsets), data)
+
+
 def _walk(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts' words with an end after each text, the word before each, and text offsets."""
     words, offsets = word_hashes(texts)
@@ -101,9 +141,9 @@ def _previous(values: np.ndarray, offsets: np.ndarray, first: np.ndarray) -> np.
 def _ask(buckets: int):
     """A chunk's distinct words, pairs and triples with their counts in its training texts."""
 
-    def run(table: pa.Table) -> pa.Table:
-        tokens, before, offsets = _walk(unpack_texts(table))
-        learned = np.asarray(table["learned"].to_pylist(), dtype=bool)
+    def asked(row: dict) -> pa.RecordBatch:
+        tokens, before, offsets = _walk(_texts(row["lengths"], row["packed"]))
+        learned = np.array(row["learned"], dtype=bool)
         weight = np.repeat(learned, np.diff(offsets))
         rows = []
         for kind, grams in enumerate(_grams(tokens, before, offsets)):
@@ -115,12 +155,18 @@ def _ask(buckets: int):
                 if high > low:
                     values, place = _short(distinct[order[low:high]], _KEPT[kind])
                     sums = np.bincount(place, counts[order[low:high]]).astype(np.int64)
-                    rows.append((_KINDS * bucket + kind, table["chunk"][0].as_py(), len(values),
+                    rows.append((_KINDS * bucket + kind, row["chunk"], len(values),
                                  _pack_hashes(values, _KEPT[kind]), _pack_counts(sums)))
-        names = ["bucket", "chunk", "size", "grams", "counts"]
-        return pa.table([pa.array(x, t) for x, t in zip(
-            zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True
-        )], names=names)
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)],
+            ["bucket", "chunk", "size", "grams", "counts"],
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield asked(batch.slice(i, 1).to_pylist()[0])
 
     return run
 
@@ -174,8 +220,9 @@ def _read(buckets: int, tokens_in_all: int, kinds_in_all: int, strengths: list[f
     """Reads a chunk's texts with its part of the automaton."""
 
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, before, offsets = _walk(unpack_texts(table))
-        texts = table.num_rows
+        row = table.to_pylist()[0]  # a chunk is one row
+        tokens, before, offsets = _walk(_texts(row["lengths"], row["packed"]))
+        texts = len(row["ids"])
         given = {b: (x, n) for b, x, n in zip(
             answers["bucket"].to_pylist(), answers["totals"].to_pylist(), answers["size"].to_pylist(), strict=True)}
         found = []
@@ -196,7 +243,7 @@ def _read(buckets: int, tokens_in_all: int, kinds_in_all: int, strengths: list[f
             weight = (arcs + k * weight) / (_previous(states, offsets, starts) + k)
             states = arcs
         return pa.table({
-            "id": table["id"], "learned": table["learned"],
+            "id": pa.array(row["ids"], pa.int64()), "learned": pa.array(row["learned"], pa.bool_()),
             "n_tokens": pa.array(np.diff(offsets)),
             "n_known": pa.array(np.bincount(text, words > 0, texts).astype(np.int64)),
             "base_score": pa.array(np.bincount(text, np.log10(root), texts)),
@@ -219,14 +266,12 @@ def score_texts(documents: DataFrame, learned: Column, id_column: str = "doc_id"
         F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"),
         F.coalesce(learned, F.lit(False)).alias("learned"),
     )
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = size // CHUNK_BYTES + 1
-    buckets = chunks // CHUNKS_A_BUCKET + 1
-    packed = rows.mapInArrow(pack_texts, "id bigint, length bigint, packed binary, learned boolean")
-    packed = packed.withColumn("chunk", F.pmod(F.xxhash64("id", "length"), F.lit(chunks)))
-    asked = packed.groupBy("chunk").applyInArrow(
-        _ask(buckets), "bucket bigint, chunk bigint, size bigint, grams binary, counts binary"
-    )
+    chunks = materialize(rows.mapInArrow(
+        _gather(CHUNK_BYTES), "ids array<bigint>, learned array<boolean>, lengths array<bigint>, packed binary"
+    ).withColumn("chunk", F.monotonically_increasing_id()))
+    size = chunks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()[0] or 0
+    buckets = size // (CHUNK_BYTES * CHUNKS_A_BUCKET) + 1
+    asked = chunks.mapInArrow(_ask(buckets), "bucket bigint, chunk bigint, size bigint, grams binary, counts binary")
     answers = materialize(asked.groupBy("bucket").applyInArrow(
         _answer(buckets),
         "chunk bigint, bucket bigint, size bigint, totals binary, grams array<bigint>, sums array<bigint>",
@@ -241,7 +286,7 @@ def score_texts(documents: DataFrame, learned: Column, id_column: str = "doc_id"
     tokens = sum(total for _, total in counted[0])
     # Ends occur as often as starts, so the counts of words are those of the states too.
     strengths = [strength(states, arcs) for states, arcs in zip(counted[:-1], distinct[1:], strict=True)]
-    read = packed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+    read = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         _read(buckets, tokens, distinct[0], strengths),
         "id bigint, learned boolean, n_tokens bigint, n_known bigint, base_score double, score double",
     )
