@@ -48,7 +48,7 @@ def _chunk(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     rows = pa.Table.from_batches(parts).combine_chunks()
     data, offsets = text_bytes(rows["text"])
     columns = [rows["id"].to_pylist(), rows["learned"].to_pylist(), np.diff(offsets).tolist()]
-    packed = pa.compress(np.ascontiguousarray(data), "zstd", asbytes=True)
+    packed = pa.Codec("zstd", 5).compress(np.ascontiguousarray(data), asbytes=True)
     kinds = (pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()))
     return pa.RecordBatch.from_arrays(
         [*(pa.array([x], kind) for x, kind in zip(columns, kinds, strict=True)), pa.array([packed], pa.binary())],
@@ -103,16 +103,24 @@ def _short(grams: np.ndarray, kept: int) -> np.ndarray:
     return np.unique(grams >> np.uint64(64 - 8 * kept), return_inverse=True)
 
 
+def _noisy_planes(count: int, kept: int) -> int:
+    """How many low bytes of the differences between sorted hashes are close to random."""
+    return max(0, 8 * kept - count.bit_length()) // 8
+
+
 def _pack_hashes(values: np.ndarray, kept: int) -> bytes:
-    """Sorted hashes as byte planes of their differences, which compress well."""
-    steps = np.diff(values, prepend=np.uint64(0))
-    return pa.compress(steps.view(np.uint8).reshape(-1, 8)[:, :kept].T.tobytes(), "zstd", asbytes=True)
+    """Sorted hashes as byte planes of their differences; only the high planes compress well."""
+    planes = np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)[:, :kept].T
+    noisy = _noisy_planes(len(values), kept)
+    return planes[:noisy].tobytes() + pa.compress(planes[noisy:].tobytes(), "zstd", asbytes=True)
 
 
 def _unpack_hashes(data: bytes, count: int, kept: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, count * kept, "zstd", asbytes=True), dtype=np.uint8)
+    noisy = _noisy_planes(count, kept)
+    cut = noisy * count
+    planes = data[:cut] + pa.decompress(data[cut:], (kept - noisy) * count, "zstd", asbytes=True)
     steps = np.zeros((count, 8), dtype=np.uint8)
-    steps[:, :kept] = planes.reshape(kept, count).T
+    steps[:, :kept] = np.frombuffer(planes, dtype=np.uint8).reshape(kept, count).T
     return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
 
 
