@@ -1,11 +1,12 @@
 """Personal data in texts: fixed patterns plus contexts learned from what they find.
 
 E-mail addresses, IP addresses, payment card and phone numbers are found by their form.
-They are the seeds of a bootstrapped search: texts often announce such values by a label
-("mail:", "account ="). Labels and the values after them form a graph. Labels that
-mostly precede known identifiers become trusted, their other values become likely
-identifiers, and these in turn support further labels, for a few rounds. Values after
-trusted labels that no fixed pattern covers are reported as kind ``id``.
+They are the seeds of a bootstrapped search, for texts often announce such values: by a
+label ("mail:", "account =") or by the two words before or after them ("write to ...").
+These patterns and the values beside them form a graph. Patterns that mostly stand beside
+known identifiers become trusted, their other values become likely identifiers, and these
+in turn support further patterns, for a few rounds. Values beside trusted patterns that no
+fixed form covers are reported as kind ``id``.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LABELLED = re.compile(r"""(?<![^\s"'(,;])([^\s:=#"'(,;]{2,30})\s{0,3}[:=#]\s{0,3}["'(]?([^\s"'(),;]+)""")
+_NUMBERED = re.compile(r"""(?<![^\s"'(),;])[^\s"'(),;0-9@]*[0-9@][^\s"'(),;]*""")
+#: Characters beside a value in which its two neighbouring words must lie.
+_REACH = 64
 _IDENTIFIER = re.compile(r"(?=.{6})(?=.*[0-9@])[A-Za-z0-9@._%+/-]+$")
 
 
@@ -66,12 +70,38 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _digest(value: str) -> str:
+    """Stands for a value, however long it is; values are only compared."""
+    return hashlib.blake2b(value.encode(), digest_size=16).hexdigest()
+
+
+def _between_words(text: str, spans: list[tuple[int, int, int]]) -> Iterator[dict]:
+    """Known values and tokens that look like identifiers, with the two words on either side.
+
+    Other tokens are never reported, so they say nothing about a pattern.
+    """
+    places, at = [(a, b, True) for a, _, b in spans], 0
+    for m in _NUMBERED.finditer(text):
+        while at < len(spans) and spans[at][2] <= m.start():
+            at += 1
+        if (at == len(spans) or spans[at][0] >= m.end()) and _IDENTIFIER.match(m[0]):
+            places.append((*m.span(), False))
+    for start, end, seed in places:
+        before = text[max(0, start - _REACH) : start].split()[start > _REACH :][-2:]
+        after = text[end : end + _REACH].split()
+        after = after[: len(after) - (end + _REACH < len(text))][:2]
+        value = _digest(text[start:end])
+        for words, label in ((before, "{} {} _"), (after, "_ {} {}")):
+            if len(words) == 2:
+                yield {"label": _DIGIT.sub("0", label.format(*words).lower()), "value": value, "seed": seed,
+                       "likely": True, "open": not seed, "start": start, "end": end}
+
+
 def _labelled(text: str, spans: list[tuple[int, int, int]]) -> Iterator[dict]:
     """Values after labels, to the end of their token; one that overlaps a span is a seed.
 
-    A seed's value is the whole span, since a number may go on after a space. Values are
-    only compared, so a digest stands for them, however long they are. ``open`` says that
-    the token has letters or digits outside all spans.
+    A seed's value is the whole span, since a number may go on after a space. ``open`` says
+    that the token has letters or digits outside all spans.
     """
     if not any(mark in text for mark in ":=#"):
         return
@@ -88,7 +118,7 @@ def _labelled(text: str, spans: list[tuple[int, int, int]]) -> Iterator[dict]:
             done, i = max(done, spans[i][2]), i + 1
         rest += text[done:end]
         yield {
-            "label": _DIGIT.sub("0", m[1].lower()), "value": hashlib.blake2b(value.encode(), digest_size=16).hexdigest(), "seed": seed,
+            "label": _DIGIT.sub("0", m[1].lower()), "value": _digest(value), "seed": seed,
             "likely": bool(_IDENTIFIER.match(m[2])), "open": any(map(str.isalnum, rest)), "start": start, "end": end,
         }
 
@@ -106,7 +136,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts.append([sum(k == kind for _, k, _ in spans) for kind in range(4)])
             texts.append(",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans))
             hashes.append(hashlib.sha256(texts[-1].encode()).hexdigest())
-            contexts.append(list(_labelled(text, spans)))
+            contexts.append([*_labelled(text, spans), *_between_words(text, spans)])
         numbers = [pa.array([x[k] for x in counts], pa.int64()) for k in range(4)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), batch.column("row_key"), *numbers, pa.array(hashes, pa.string()), pa.array(texts, pa.string()), pa.array(contexts, _CONTEXTS)],
@@ -115,7 +145,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _trusted_labels(contexts: DataFrame, rounds: int, least: int, share: float) -> DataFrame:
-    """Labels whose distinct values are, by graph scores, identifiers nearly throughout."""
+    """Patterns whose distinct values are, by graph scores, identifiers nearly throughout."""
     edges = materialize(contexts.groupBy("label", "value").agg(
         F.max("seed").alias("seed"), F.max("likely").alias("likely")
     ))
@@ -125,9 +155,14 @@ def _trusted_labels(contexts: DataFrame, rounds: int, least: int, share: float)
             F.sum("trust").alias("known"), (F.sum("trust") / (F.count("*") + 1)).alias("score")
         ).where(F.col("known") >= least))
         if step + 1 < rounds:
-            values = edges.join(labels, "label").groupBy("value").agg(F.max("score").alias("best"))
-            trust = F.when(F.col("seed"), 1.0).when(F.col("likely"), F.coalesce("best", F.lit(0.0))).otherwise(0.0)
-            scored = edges.join(values, "value", "left").withColumn("trust", trust)
+            # Only likely values that are not known wait for a score; others keep theirs. The
+            # mean keeps a value that stands in many places from making all of them trusted.
+            open_values = edges.where("likely AND NOT seed")
+            means = open_values.join(labels, "label", "left").groupBy("value").agg(
+                F.avg(F.coalesce("score", F.lit(0.0))).alias("trust")
+            )
+            settled = edges.where("seed OR NOT likely").withColumn("trust", F.col("seed").cast("double"))
+            scored = settled.unionByName(open_values.join(means, "value"))
     return labels.where(F.col("score") >= share).select("label")
 
 
@@ -149,7 +184,7 @@ def find_personal_data(
     Returns ``(id_column, n_email, n_ip, n_card, n_phone, base_sha256, spans, row_key)`` per row:
     counts of the fixed patterns, the SHA-256 of their list, and the list of all spans as
     ``kind:start:end`` in code points, end exclusive, sorted by start and kind. Spans that
-    learned labels add have the kind ``id``; a label needs ``least`` known values and a
+    learned patterns add have the kind ``id``; a pattern needs ``least`` known values and a
     score of ``share``. Null texts count as empty; empty texts have no spans.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
@@ -199,7 +234,10 @@ def mask_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
     text, stays as it is.
     """
     spans = find_personal_data(documents, id_column, text_column).where("spans <> ''")
-    spans = spans.select("row_key", F.col("spans").alias("_spans")).dropDuplicates(["row_key"])
-    keyed = documents.withColumn("row_key", row_key(id_column, text_column))
-    masked = F.pandas_udf(_mask, "string")(F.col(text_column), F.col("_spans"))
-    return keyed.join(spans, "row_key", "left").withColumn(text_column, masked).select(documents.columns)
+    # Longer than any input column, so these names cannot clash.
+    own = "_" * max(map(len, documents.columns))
+    key, found = f"{own}key", f"{own}spans"
+    spans = spans.select(F.col("row_key").alias(key), F.col("spans").alias(found)).dropDuplicates([key])
+    keyed = documents.withColumn(key, row_key(id_column, text_column))
+    masked = F.pandas_udf(_mask, "string")(F.col(text_column), F.col(found))
+    return keyed.join(spans, key, "left").withColumn(text_column, masked).select(documents.columns)

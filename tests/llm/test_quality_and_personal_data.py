@@ -71,11 +71,49 @@ def test_labels_of_numbers_with_spaces_and_of_long_values(spark):
     assert got[200] == "phone: [ID] and more" and got[201] == "phone: [ID], more" and got[202] == f"size: {key}"
 
 
+def test_words_around_known_values_reveal_others(spark):
+    # Made-up addresses and account names.
+    rows = [(i, f"Please write to user{i}@mail.example today") for i in range(50)]
+    rows += [(100 + i, f"user{i}@mail.example is my account") for i in range(50)]
+    rows += [(200, "you may write to agent_007x/9"), (201, "write to somebody today"), (202, "room agent_008x/9 is free"),
+             (203, "agent_009x/9 is my name"), (204, "x" * 100_000 + " write to " + "7" * 100_000)]
+    got = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[200] == "id:17:29" and got[201] == got[202] == "" and got[203] == "id:0:12"
+    assert got[204] == "id:100010:200010" and got[0] == "email:16:34"
+
+
+def test_trusted_patterns_equal_a_plain_search(spark):
+    # Made-up addresses and codes between random words.
+    rng = random.Random(8)
+    words = ["ask", "for", "see", "to", "by", "mail", "or", "call"]
+    rows = []
+    for i in range(1500):
+        first = rng.choices(words, k=2)
+        known = rng.random() < (0.9 if first[0] in ("ask", "mail") else 0.2)
+        value = f"u{rng.randint(0, 300)}@site.example" if known else f"code-{rng.randint(0, 300)}x"
+        rows.append((i, " ".join([*first, value])))
+    values = {}
+    for _, text in rows:
+        a, b, value = text.split()
+        values.setdefault((a, b), set()).add(value)
+    trust = {v: float("@" in v) for found in values.values() for v in found}
+    for _ in range(3):
+        known = {p: sum(trust[v] for v in found) for p, found in values.items()}
+        score = {p: known[p] / (len(found) + 1) for p, found in values.items() if known[p] >= 5}
+        for v in trust:
+            beside = [score.get(p, 0.0) for p in values if v in values[p]]
+            trust[v] = 1.0 if "@" in v else sum(beside) / len(beside)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: "id:" in r.spans for r in find_personal_data(df).collect()}
+    want = {i: "@" not in text and score.get(tuple(text.split()[:2]), 0) >= 0.6 for i, text in rows}
+    assert got == want and 0 < sum(want.values()) < sum("@" not in text for _, text in rows)
+
+
 def test_masked_texts_keep_everything_else(spark):
     # Made-up addresses and numbers.
     rows = [(1, "é me@site.example, +1 555 555 0100!", "a"), (1, "é me@site.example, +1 555 555 0100!", "a"), (1, "plain", "b"),
             (None, "at 10.0.0.1", "c"), (2, None, "d"), (3, "", "e")]
-    got = mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans string")).collect()
+    got = mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string, row_key string")).collect()
     want = [(1, "é [EMAIL], [PHONE]!", "a")] * 2 + [(1, "plain", "b"), (None, "at [IP]", "c"), (2, None, "d"), (3, "", "e")]
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
 
