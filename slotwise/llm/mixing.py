@@ -68,6 +68,12 @@ def mix_sources(
     tokens come along with every epoch, and an empty table gives no rows. Only built-in
     functions run here.
     """
+    # Input columns go by number until the end, so that none clashes with a working column.
+    numbered = {name: f"c{i}" for i, name in enumerate(documents.columns)}
+    documents = documents.toDF(*numbered.values())
+    given = [weights.get(level, {}) if weights else {} for level in levels]
+    short = {name.lower(): c for name, c in numbered.items()}
+    levels, tokens, id_column = [short[x.lower()] for x in levels], short[tokens.lower()], short[id_column.lower()]
     names = [f"_level{i}" for i in range(len(levels))]
     drawn = documents
     for name, level in zip(names, levels, strict=True):
@@ -80,7 +86,7 @@ def mix_sources(
     for i, name in enumerate(names):
         parents = ["_root", *names[:i]]
         nodes = leaves.groupBy(*parents, name).agg((F.sum("held") * epochs).alias("most"))
-        nodes = nodes.join(budgets, parents).withColumn("weight", _weight(name, (weights or {}).get(levels[i], {})))
+        nodes = nodes.join(budgets, parents).withColumn("weight", _weight(name, given[i]))
         budgets = _shared_out(nodes, parents, name).drop("most")
     leaves = leaves.join(budgets, ["_root", *names]).drop("_root")
     whole = F.when(F.col("held") > 0, F.floor(F.col("budget") / F.col("held") + 1e-9)).otherwise(F.lit(1))
@@ -107,5 +113,5 @@ def mix_sources(
     order = Window.partitionBy(*names, "_range").orderBy("_place", id_column).rowsBetween(Window.unboundedPreceding, -1)
     reached = F.col("_before") + F.coalesce(F.sum("_tokens").over(order), F.lit(0.0))
     cut = cut.withColumn("copies", F.col("_whole") + (reached < F.col("_left")).cast("bigint"))
-    columns = [*[c for c in documents.columns if c != "copies"], "copies"]
+    columns = [*[F.col(c).alias(name) for name, c in numbered.items() if name.lower() != "copies"], F.col("copies")]
     return settled.select(columns).unionByName(cut.select(columns)).where("copies > 0")

@@ -71,3 +71,13 @@ def test_a_very_long_document_leaves_no_budget_unused(spark):
     # Whole epochs only: no document gets one more copy, also if it has no tokens.
     even = mix_sources(df.unionByName(df.limit(5).selectExpr("'e' || doc_id AS doc_id", "source", "0 AS n")), ["source"], "n", 3.0, epochs=3)
     assert {r.copies for r in even.collect()} == {3}
+
+
+def test_mixture_keeps_columns_named_like_working_ones(spark):
+    rows = [(i, f"s{i % 3}", 10, f"a{i}", f"b{i}", i) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, n int, _tokens string, _range string, _level0 long")
+    mixed = mix_sources(df, ["source"], "n", weights={"source": {"s0": 3.0}})
+    assert mixed.columns == [*df.columns, "copies"]
+    got = mixed.collect()
+    assert all(tuple(r)[:-1] == rows[r.doc_id] for r in got)
+    assert sum(r.copies for r in got if r.source == "s0") == 36
