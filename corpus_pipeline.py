@@ -18,7 +18,7 @@ from slotwise.llm.personal_data import mask_personal_data
 from slotwise.llm.pieces import encode_texts
 from slotwise.llm.quality import quality_scores
 from slotwise.llm.queries import KEEP_QUALITY, mixture_copies, tokenizer_model
-from slotwise.session import shared_dir
+from slotwise.session import materialize, shared_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,9 +29,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    repeated = near_duplicates(docs).where("NOT kept")
-    return docs.join(repeated.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows that repeat both id and text, one stays.
+    """
+    found = near_duplicates(docs).groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
+    found = materialize(found.where("NOT kept OR rows > 1"))
+    single = docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    repeated = found.where("kept AND doc_id IS NOT NULL")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mask_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +49,10 @@ def mask_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their weights."""
-    copies = mixture_copies(docs).select(F.col("doc_id").alias("_id"), "copies").dropDuplicates(["_id"])
-    mixed = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    copies = mixture_copies(docs).select("doc_id", "copies").dropDuplicates(["doc_id"])
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
+    rows = rows.join(copies, F.col("id").eqNullSafe(F.col("doc_id")))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
