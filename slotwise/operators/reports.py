@@ -44,6 +44,19 @@ def platform_mix(classified: DataFrame) -> DataFrame:
     )
 
 
+def meeting_totals(classified: DataFrame) -> DataFrame:
+    """Meetings by site, weekday and platform, with every subtotal and the grand total.
+
+    A null in one of these columns stands for all of its values. Subtotals are added up
+    from the finest counts, so the meetings themselves are shuffled and read only once.
+    """
+    levels = ["site_id", "weekday", "platform"]
+    finest = classified.groupBy(*levels).agg(
+        F.count(F.lit(1)).alias("meetings"), F.count_if("must_contact").alias("must_contact")
+    )
+    return finest.cube(*levels).agg(F.sum("meetings").alias("meetings"), F.sum("must_contact").alias("must_contact"))
+
+
 def audience_mix(classified: DataFrame) -> DataFrame:
     return classified.groupBy("site_id", "gender", "open_meeting").agg(F.count(F.lit(1)).alias("meetings"))
 

@@ -341,6 +341,11 @@ def platform_mix(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_
     return reports.platform_mix(_classified(spark, source_dir, as_of))
 
 
+def meeting_totals(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Meetings by site, weekday and platform, with subtotals; null stands for all."""
+    return reports.meeting_totals(_classified(spark, source_dir, as_of))
+
+
 def audience_mix(spark: SparkSession, source_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
     """Per site, meetings per audience restriction and open flag."""
     return reports.audience_mix(_classified(spark, source_dir, as_of))

@@ -292,6 +292,11 @@ PLATFORM_MIX_SQL = _with(
 FROM classified GROUP BY site_id, platform"""
 )
 
+MEETING_TOTALS_SQL = _with(
+    """SELECT site_id, weekday, platform, count(*)::BIGINT AS meetings, count(*) FILTER (WHERE must_contact)::BIGINT AS must_contact
+FROM classified GROUP BY CUBE (site_id, weekday, platform)"""
+)
+
 AUDIENCE_MIX_SQL = _with(
     "SELECT site_id, gender, open_meeting, count(*)::BIGINT AS meetings FROM classified GROUP BY site_id, gender, open_meeting"
 )
