@@ -12,6 +12,9 @@ from slotwise.operators.meetings import DURATION_MINUTES
 
 UTC_FORM = "yyyyMMdd'T'HHmmss'Z'"
 LINE_END = "\r\n"
+#: What stands before and after a calendar's events.
+HEAD = LINE_END.join(["BEGIN:VCALENDAR", "VERSION:2.0", "PRODID:-//slotwise//schedules//EN", ""])
+TAIL = f"END:VCALENDAR{LINE_END}"
 #: Sheet rows whose events are joined by one task before a site's pieces are.
 CHUNK_ROWS = 2048
 
@@ -58,23 +61,40 @@ def event(as_of: str | datetime) -> Column:
     return F.concat_ws(LINE_END, *lines)
 
 
-def site_calendars(meetings: DataFrame, sites: DataFrame, as_of: str | datetime) -> DataFrame:
-    """One calendar per site in ``sites``: site_id, document, event_count.
+def site_events(meetings: DataFrame, as_of: str | datetime) -> DataFrame:
+    """site_id, row_idx and event of each meeting with a known start; takes kept rows with defaults."""
+    known = meetings.filter(F.col("next_occurrence").isNotNull())
+    return known.select("site_id", "row_idx", event(as_of).alias("event"))
 
-    ``meetings`` are kept rows with defaults; those without a known start have no event.
-    Events are joined in pieces of ``CHUNK_ROWS`` sheet rows by many tasks, then per site.
-    """
+
+def calendar_pieces(events: DataFrame) -> DataFrame:
+    """Events joined in pieces of ``CHUNK_ROWS`` sheet rows by many tasks: site_id, part, text, entries."""
     chunk = F.floor(F.col("row_idx") / F.lit(CHUNK_ROWS)).alias("_chunk")
-    events = meetings.filter(F.col("next_occurrence").isNotNull()).select("site_id", chunk, event(as_of).alias("_event"))
-    chunks = events.groupBy("site_id", "_chunk").agg(
-        F.array_join(F.array_sort(F.collect_list("_event")), LINE_END).alias("_part"), F.count(F.lit(1)).alias("_events")
+    return events.groupBy("site_id", chunk).agg(
+        F.min("event").alias("part"),
+        F.concat(F.array_join(F.array_sort(F.collect_list("event")), LINE_END), F.lit(LINE_END)).alias("text"),
+        F.count(F.lit(1)).alias("entries"),
+    ).drop("_chunk")
+
+
+def calendar_files(sites: DataFrame) -> DataFrame:
+    """The calendar file of each site, for ``write_site_files`` to fill with its pieces."""
+    return sites.select(
+        "site_id",
+        F.concat("output_name", F.lit(".ics")).alias("file_name"),
+        F.lit(HEAD).alias("head"),
+        F.lit(TAIL).alias("tail"),
+        F.lit(False).alias("in_script"),
     )
-    bodies = chunks.groupBy("site_id").agg(
-        F.array_join(F.array_sort(F.collect_list("_part")), LINE_END).alias("_body"), F.sum("_events").alias("_events")
+
+
+def site_calendars(events: DataFrame, sites: DataFrame) -> DataFrame:
+    """One calendar per site in ``sites``: site_id, document, event_count."""
+    bodies = calendar_pieces(events).groupBy("site_id").agg(
+        F.array_join(F.array_sort(F.collect_list("text")), "").alias("_body"), F.sum("entries").alias("_events")
     )
-    head = F.lit(LINE_END.join(["BEGIN:VCALENDAR", "VERSION:2.0", "PRODID:-//slotwise//schedules//EN"]))
     return sites.select("site_id").join(bodies, "site_id", "left").select(
         "site_id",
-        F.concat(F.concat_ws(LINE_END, head, "_body", F.lit("END:VCALENDAR")), F.lit(LINE_END)).alias("document"),
+        F.concat(F.lit(HEAD), F.coalesce("_body", F.lit("")), F.lit(TAIL)).alias("document"),
         F.coalesce("_events", F.lit(0)).cast("int").alias("event_count"),
     )

@@ -5,8 +5,10 @@
   file's modification time as ``updated_at``.
 * Sheet exports saved as JSON lines, one export per line with its cell grid
   (``values``: rows of display strings, as a spreadsheet API returns them),
-  are flattened to one row per grid row with its zero-based position. The
-  file's modification time is the load time when the line carries none.
+  are flattened to one row per grid row with its zero-based position. A large
+  export may take several lines; ``first_row`` then says at which position a
+  line's rows begin. The file's modification time is the load time when the
+  line carries none.
 
 Both return DataFrames in the shape of the corresponding input table.
 """
@@ -23,6 +25,7 @@ GRID_EXPORT_SCHEMA = StructType(
         StructField("export_id", LongType()),
         StructField("exported_at", TimestampType()),
         StructField("loaded_at", TimestampType()),
+        StructField("first_row", LongType()),
         StructField("values", ArrayType(ArrayType(StringType()))),
     ]
 )
@@ -47,12 +50,13 @@ def read_grid_exports(spark: SparkSession, path: str) -> DataFrame:
         "export_id",
         "exported_at",
         F.coalesce(F.col("loaded_at"), F.col("_metadata.file_modification_time")).alias("loaded_at"),
+        F.coalesce("first_row", F.lit(0)).alias("first_row"),
         F.posexplode("values").alias("row_idx", "cells"),
     )
     return rows.select(
         "sheet_id",
         "export_id",
-        F.col("row_idx").cast("int").alias("row_idx"),
+        (F.col("first_row") + F.col("row_idx")).cast("int").alias("row_idx"),
         "cells",
         "exported_at",
         "loaded_at",
