@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions import text
-from slotwise.session import materialize
+from slotwise.session import stored
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -88,10 +88,10 @@ def respelled_meetings(kept: DataFrame, min_similarity: float = 0.75) -> DataFra
     slot = ["site_id", "next_occurrence"]
     words = F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower("name"), F.lit(WORD), F.lit(1))))
     named = kept.filter(F.col("next_occurrence").isNotNull()).select(*slot, "row_idx", "name", words.alias("words"))
-    rows = materialize(named.filter(F.size("words") > 0))
+    rows = stored(named.filter(F.size("words") > 0))
     listing = F.struct("row_idx", "name")
     sets = rows.groupBy(*slot, "words").agg(F.min(listing).alias("first"), F.count(F.lit(1)).alias("rows"))
-    sets = materialize(sets)
+    sets = stored(sets)
 
     # Rows that share their words with another row: the first one, or the second for the first.
     repeated = rows.join(sets.filter("rows > 1").drop("rows"), [*slot, "words"])
@@ -104,21 +104,22 @@ def respelled_meetings(kept: DataFrame, min_similarity: float = 0.75) -> DataFra
         F.lit(1.0).alias("similarity"),
     )
 
-    spread = sets.select(*slot, "words", "first", "rows", F.explode("words").alias("word"))
-    frequency = spread.groupBy("word").agg(F.count(F.lit(1)).alias("_sets"))
-    by_rarity = spread.join(frequency, "word").groupBy(*slot, "words", "first", "rows").agg(
-        F.array_sort(F.collect_list(F.struct("_sets", "word"))).alias("_rarest")
+    # A set is known by its first row, so its words travel one by one and are gathered again.
+    spread = sets.select(*slot, "first", "rows", F.explode("words").alias("word"))
+    frequency = stored(spread.groupBy("word").agg(F.count(F.lit(1)).alias("_sets")))
+    by_rarity = spread.join(frequency, "word").groupBy(*slot, "first", "rows").agg(
+        F.array_sort(F.collect_list(F.struct("_sets", "word")))["word"].alias("words")
     )
     # A set of n words shares at least ceil(n * min_similarity) with any similar one.
     size = F.size("words")
     rare = size - F.ceil(size * F.lit(min_similarity) - F.lit(1e-9)).cast("int") + 1
     keys = by_rarity.select(
-        *slot, "words", "first", "rows", F.explode(F.slice("_rarest", F.lit(1), rare)["word"]).alias("word")
+        *slot, "words", "first", "rows", F.explode(F.slice("words", F.lit(1), rare)).alias("word")
     )
     others = keys.select(*slot, "word", F.col("words").alias("_words"), F.col("first").alias("_twin"))
     shared = F.size(F.array_intersect("words", "_words"))
     similarity = shared / (F.size("words") + F.size("_words") - shared)
-    pairs = keys.filter("rows = 1").join(others, [*slot, "word"]).filter("words != _words")
+    pairs = keys.filter("rows = 1").join(others, [*slot, "word"]).filter("first != _twin")
     pairs = pairs.withColumn("similarity", similarity).filter(F.col("similarity") >= min_similarity)
     best = pairs.groupBy("site_id", "first").agg(
         F.min(F.struct((-F.col("similarity")).alias("_order"), "_twin", "similarity")).alias("_best")

@@ -174,3 +174,12 @@ def test_calendars_hold_each_upcoming_meeting(spark, tmp_path):
         },
         "a-4": {"UID": "a-4", **stamp, "DTSTART": "20240110T160000Z", "SUMMARY": "<Untitled Meeting>", "DESCRIPTION": "pw"},
     }
+
+
+def test_frequent_words_are_looked_up_without_a_shuffle(spark):
+    # Names made up for the test.
+    kept = spark.sql("SELECT 'a' AS site_id, timestamp'2025-01-09 01:00:00' AS next_occurrence, CAST(id AS INT) AS row_idx,"
+                     " concat('Monday night circle ', id) AS name FROM range(3)")
+    found = spelling.respelled_meetings(kept, 0.5)
+    assert sorted((r.row_idx, r.twin_row_idx) for r in found.collect()) == [(0, 1), (1, 0), (2, 0)]
+    assert "hashpartitioning(word#" not in found._jdf.queryExecution().executedPlan().toString()
