@@ -4,7 +4,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from slotwise.operators import grid
 from slotwise.operators.ranking import blocked_rank
+from slotwise.sources import SHEET_ROWS_SCHEMA
+from tests.tables import export
 from slotwise.operators.schedule import instant_sort_key
 
 
@@ -52,3 +55,11 @@ def test_blocked_rank_without_segments(spark):
         ("e1", 1, 1, 7), ("e1", 2, 2, 7), ("e1", 3, 3, 7), ("e1", 5, 4, 7),
         ("e1", 7, 5, 7), ("e1", 9, 6, 7), ("e1", 100, 7, 7), ("e2", 4, 1, 1),
     ]
+
+
+def test_sheet_rows_are_shuffled_once(spark, tmp_path):
+    spark.createDataFrame(export("s", 1, [["Monday"]]), SHEET_ROWS_SCHEMA).write.parquet(str(tmp_path / "rows"))
+    ranked = grid.ranked_rows(spark.read.schema(SHEET_ROWS_SCHEMA).parquet(str(tmp_path / "rows")))
+    ranked.collect()
+    plan = ranked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan and plan.count("partial_collect_set") == 1
