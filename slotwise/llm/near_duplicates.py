@@ -12,7 +12,11 @@ documents quote lists just the documents that consist mostly of it.
 Lists are not expanded into all pairs. Every document of a list is first held
 against one or two documents of that list; links found there merge documents
 into components, and only documents of different components are compared
-further. Every link is confirmed on the full shingle sets of both texts.
+further. Around a large component many documents may lie just below the
+threshold. They and its members are told apart by what each does not share with
+the component's centre, the shingles that most members hold: two documents link
+only if enough of these differences agree, and most differences are rare. Every
+link is confirmed on the full shingle sets of both texts.
 """
 
 from __future__ import annotations
@@ -25,12 +29,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.components import connected_components
-from slotwise.llm.words import mix, pack_texts, pieces, shingle_sets, unpack_texts
+from slotwise.llm.words import mix, pack_texts, pieces, shingle_sets, tidy, unpack_texts
 from slotwise.session import materialize
 
 SKETCH = 32
 #: Lists longer than this are also compared with a document drawn by the list's value.
 LONG_LIST = 8
+#: Parts into which the documents around one centre are dealt, so that no task meets them all.
+CENTRE_PARTS = 256
 
 
 def _longs(sets: list[np.ndarray]) -> pa.Array:
@@ -116,7 +122,7 @@ def _links(likely: DataFrame, packed: DataFrame, width: int, threshold: float) -
 
     return materialize(
         likely.join(text("a"), "a").join(text("b"), "b")
-        .mapInArrow(_confirmed(width, round(100 * threshold)), "a bigint, b bigint")
+        .mapInArrow(tidy(_confirmed(width, round(100 * threshold))), "a bigint, b bigint")
     )
 
 
@@ -134,29 +140,154 @@ def _shingle_rows(width: int):
 
 def _shared_counts(packed: DataFrame, width: int) -> DataFrame:
     """``(id, shared)``: how many shingles of each text at least one other text holds."""
-    rows = packed.mapInArrow(_shingle_rows(width), "id bigint, shingle bigint")
+    rows = packed.mapInArrow(tidy(_shingle_rows(width)), "id bigint, shingle bigint")
     common = rows.groupBy("shingle").count().where("count > 1").select("shingle")
     return rows.join(common, "shingle").groupBy("id").agg(F.count("*").alias("shared"))
 
 
-def _inside_counts(placed: DataFrame, packed: DataFrame, width: int) -> DataFrame:
+def _shingles_of(documents: DataFrame, packed: DataFrame, width: int) -> DataFrame:
+    """The rows of ``documents`` once for every shingle of their texts."""
+    texts = packed.join(documents.select("id").distinct(), "id", "left_semi")
+    return texts.mapInArrow(tidy(_shingle_rows(width)), "id bigint, shingle bigint").join(documents, "id")
+
+
+def _held_shingles(placed: DataFrame, packed: DataFrame, width: int) -> DataFrame:
+    """``(largest, shingle, central)``: what members of the lists' largest components hold.
+
+    ``central`` marks the shingles that more than half of a component's members hold.
+    """
+    members = placed.select("id", F.col("component").alias("largest")).distinct()
+    asked = placed.where("component <> largest").select("largest").distinct()
+    members = members.join(asked, "largest", "left_semi")
+    members = members.join(members.groupBy("largest").agg(F.count("*").alias("members")), "largest")
+    return _shingles_of(members, packed, width).groupBy("largest", "shingle").agg(
+        (2 * F.count("*") > F.max("members")).alias("central")
+    )
+
+
+def _inside_counts(placed: DataFrame, held: DataFrame, packed: DataFrame, width: int) -> DataFrame:
     """``(id, largest, inside)``: how many shingles of a text the members of a component hold.
 
     Counted for each document and the largest component of each of its lists, if it is not
     in it. Members put their shingles together, so a component counts once, not per member.
     """
     asked = placed.where("component <> largest").select("id", "largest").distinct()
-    members = placed.select("id", F.col("component").alias("largest")).distinct()
-    members = members.join(asked.select("largest").distinct(), "largest", "left_semi")
+    held = held.select("largest", "shingle")
+    return _shingles_of(asked, packed, width).join(held, ["largest", "shingle"], "left_semi").groupBy(
+        "id", "largest"
+    ).agg(F.count("*").alias("inside"))
+
+
+def _centre_differences(width: int, threshold: float):
+    """Shingles that only a text or only its centre holds, for texts with half of the centre.
+
+    The difference of two texts is at most that of each to the centre taken together, and a
+    link allows a share of both sizes. ``weight`` is a text's difference less its own share.
+    """
+    share = (1 - threshold) / (1 + threshold)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 256):
+                part = batch.slice(low, 256)
+                near, weights, differences = [], [], []
+                for centre, found in zip(part.column("centre"), shingle_sets(unpack_texts(part), width), strict=True):
+                    centre = centre.values.to_numpy().view(np.uint64)
+                    apart = np.setxor1d(found, centre, assume_unique=True)
+                    near.append(len(found) >= len(apart))
+                    if near[-1]:
+                        weights.append(len(apart) - share * len(found))
+                        differences.append(apart)
+                kept = part.select(["id", "largest", "component"]).filter(pa.array(near, pa.bool_()))
+                yield pa.RecordBatch.from_arrays(
+                    [*kept.columns, pa.array(weights, pa.float64()), _longs(differences)],
+                    ["id", "largest", "component", "weight", "differences"],
+                )
+
+    return run
+
+
+def _around_centres(placed: DataFrame, held: DataFrame, packed: DataFrame, width: int, threshold: float) -> DataFrame:
+    """``(id, largest, component, weight, differences)`` of documents near a largest component's centre."""
+    centres = held.where("central").groupBy("largest").agg(F.collect_list("shingle").alias("centre"))
+    part = F.pmod(F.xxhash64("id"), F.lit(CENTRE_PARTS)).alias("part")
+    # An id that stands for several texts has no differences of its own.
+    text = F.xxhash64("packed")
+    hashes = packed.groupBy("id").agg(F.min(text).alias("low"), F.max(text).alias("high"))
+    documents = placed.select("id", "size", "component", "largest", part).distinct()
+    documents = documents.join(hashes.where("low = high"), "id", "left_semi")
+    centres = centres.join(documents.select("largest", "part").distinct(), "largest")
+    return (
+        documents.join(packed, "id")
+        .join(centres, ["largest", "part"])
+        .where(2 * F.col("size") >= F.size("centre"))
+        .mapInArrow(
+            tidy(_centre_differences(width, threshold)),
+            "id bigint, largest bigint, component bigint, weight double, differences array<bigint>",
+        )
+    )
+
+
+def _rarest_differences(rows: DataFrame, needed: Column, *columns: str) -> DataFrame:
+    """One row for each of the rarest ``shared`` differences that a pair with ``needed`` in common can't avoid.
+
+    ``left`` counts the differences from this one on.
+    """
+    places = F.size("shared") - F.greatest(F.lit(1), F.ceil(needed - 1e-6)) + 1
+    rarest = F.posexplode(F.slice("shared", F.lit(1), places.cast("int"))).alias("at", "v")
+    return (
+        rows.where(places > 0)
+        .select("largest", *columns, F.size("shared").alias("n"), rarest)
+        .select("largest", *columns, "v.value", (F.col("n") - F.col("at")).alias("left"))
+    )
 
-    def shingles(of: DataFrame) -> DataFrame:
-        texts = packed.join(of.select("id").distinct(), "id", "left_semi")
-        return texts.mapInArrow(_shingle_rows(width), "id bigint, shingle bigint").join(of, "id")
 
-    held = shingles(members).select("largest", "shingle").distinct()
-    return shingles(asked).join(held, ["largest", "shingle"], "left_semi").groupBy("id", "largest").agg(
-        F.count("*").alias("inside")
+def _pairs_around_centres(around: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` from different components whose differences to a centre allow a link.
+
+    Two documents link if and only if they share at least half the sum of their weights in
+    differences. Where that sum is not positive, both link with the centre's lightest
+    document, so holding them against that one suffices. Other pairs share one of the
+    rarest differences of each, as many as can be left out of what they need.
+    """
+    inside = F.col("component") == F.col("largest")
+    bounds = around.groupBy("largest").agg(
+        F.min("weight").alias("least"),
+        F.min_by(F.struct("id", "component"), F.struct("weight", "id")).alias("first"),
+        F.min(F.when(inside, F.col("weight"))).alias("least_inside"),
+        F.min(F.when(~inside, F.col("weight"))).alias("least_apart"),
+    ).where("least_apart IS NOT NULL")
+    weighed = around.select("id", "largest", "component", "weight").distinct().join(bounds, "largest")
+    with_first = weighed.where("component <> first.component AND weight + least <= 1e-6").select(
+        F.least("id", "first.id").alias("a"), F.greatest("id", "first.id").alias("b")
     )
+    values = around.select("id", "largest", "component", F.explode("differences").alias("value"))
+    # Differences that only one component has can't be shared by a pair.
+    shared = values.groupBy("largest", "value").agg(
+        F.count("*").alias("count"), F.min("component").alias("low"), F.max("component").alias("high")
+    ).where("low < high").select("largest", "value", "count")
+    kept = values.join(shared, ["largest", "value"]).groupBy("id", "largest").agg(
+        F.sort_array(F.collect_set(F.struct("count", "value"))).alias("shared")
+    )
+    rows = materialize(kept.join(weighed.drop("first", "least"), ["id", "largest"]).withColumn("inside", inside))
+
+    # Documents outside the component ask its members and the lighter ones of each other.
+    weight, least_apart = F.col("weight"), F.col("least_apart")
+    columns = ("id", "component", "weight", "inside")
+    listed = _rarest_differences(rows, F.when(F.col("inside"), (weight + least_apart) / 2).otherwise(weight), *columns)
+    asking = rows.where("NOT inside").withColumn("inside", F.explode(F.array(F.lit(True), F.lit(False))))
+    least = F.when(F.col("inside"), F.col("least_inside")).otherwise(least_apart)
+    asking = _rarest_differences(asking, (weight + least) / 2, *columns)
+    for name in ("id", "component", "weight", "left"):
+        asking = asking.withColumnRenamed(name, f"{name}_x")
+    pairs = (
+        listed.join(asking, ["largest", "value", "inside"])
+        .where("component <> component_x")
+        .where("inside OR struct(weight, id) < struct(weight_x, id_x)")
+        .where(F.least("left", "left_x") >= (weight + F.col("weight_x")) / 2 - 1e-6)
+    )
+    pairs = pairs.select(F.least("id", "id_x").alias("a"), F.greatest("id", "id_x").alias("b"))
+    return pairs.unionByName(with_first).distinct()
 
 
 def near_duplicates(
@@ -181,7 +312,7 @@ def near_duplicates(
     )
     signed = materialize(
         documents.mapInArrow(
-            _signatures(width),
+            tidy(_signatures(width)),
             "id bigint, size bigint, key1 bigint, key2 bigint, sketch array<bigint>",
         )
     )
@@ -202,7 +333,7 @@ def near_duplicates(
         .otherwise(F.array("first")).alias("heads"),
     ))
     listed = lists.join(heads, "value", "left_semi").select("id").distinct()
-    texts = documents.where("id IS NOT NULL").mapInArrow(pack_texts, "id bigint, length bigint, packed binary")
+    texts = documents.where("id IS NOT NULL").mapInArrow(tidy(pack_texts), "id bigint, length bigint, packed binary")
     packed = materialize(texts.join(listed, "id", "left_semi"))
     pairs = (
         lists.join(heads, "value")
@@ -234,16 +365,27 @@ def near_duplicates(
     placed = materialize(placed.join(listed, "id").join(classes.select("id", "sketch"), "id"))
     # No member of a component has more in common with a document than all members together,
     # so most documents need not be held against the members of their lists' largest ones.
+    held = materialize(_held_shingles(placed, packed, width))
+    around = materialize(_around_centres(placed, held, packed, width, threshold))
+    central = around.select("id", "largest", F.lit(True).alias("central")).distinct()
+    placed = placed.join(central, ["id", "largest"], "left").withColumn("central", F.coalesce("central", F.lit(False)))
     inside = F.coalesce("inside", F.lit(0))
     near = F.when(inside >= F.lit(threshold) * F.col("size") - 1e-9, True)
-    apart = placed.where("component <> largest").join(_inside_counts(placed, packed, width), ["id", "largest"], "left")
+    apart = placed.where("component <> largest").join(
+        _inside_counts(placed, held, packed, width), ["id", "largest"], "left"
+    )
     apart = apart.select("value", F.col("id").alias("x"), inside.alias("inside_x"), *[
-        F.col(c).alias(f"{c}_x") for c in ("size", "component", "shared", "sketch", "listed")
+        F.col(c).alias(f"{c}_x") for c in ("size", "component", "shared", "sketch", "listed", "central")
     ], F.explode(F.array_compact(F.array(F.lit(False), near))).alias("in_largest"))
+    # Two documents near the same centre are compared by their differences from it.
+    others = F.when(F.col("central_x"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    apart = apart.withColumn("central", F.explode(others))
     fewest = F.lit(threshold / (1 + threshold)) * (F.col("size") + F.col("size_x")) - 1e-6
     common = F.least("shared", F.when(F.col("in_largest"), F.col("inside_x")).otherwise(F.col("shared_x")))
     rest = (
-        apart.join(placed.withColumn("in_largest", F.col("component") == F.col("largest")), ["value", "in_largest"])
+        apart.join(
+            placed.withColumn("in_largest", F.col("component") == F.col("largest")), ["value", "in_largest", "central"]
+        )
         .where((F.col("component") != F.col("component_x")) & (common >= fewest))
         .where(F.least("size", "size_x") >= F.lit(threshold) * F.greatest("size", "size_x") - 1e-9)
         .where((F.col("component") == F.col("largest")) | (F.col("id") < F.col("x")))
@@ -252,7 +394,7 @@ def near_duplicates(
         .where(F.col("value") == F.array_min(F.array_intersect("listed", "listed_x")))
         .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
     )
-    more = _links(rest, packed, width, threshold)
+    more = _links(rest.unionByName(_pairs_around_centres(around)).distinct(), packed, width, threshold)
     for end in ("a", "b"):
         of_end = groups.select(F.col("node").alias(end), F.col("component").alias("to"))
         more = more.join(of_end, end, "left").withColumn(end, F.coalesce("to", end)).drop("to")

@@ -7,7 +7,7 @@ bytes only, so hashes agree between tasks and runs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,22 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPACES = b" \t\n\v\f\r"
 
 
+def tidy(
+    run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, giving Arrow's free memory back to the machine at its end.
+
+    Spark keeps a task's Python worker for later ones; while it waits it would hold on to
+    what the largest batches took.
+    """
+
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return tidied
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, so that near inputs give far outputs."""
     x = values.astype(np.uint64, copy=True)

@@ -1,6 +1,7 @@
 import random
 import re
 
+from slotwise.llm import near_duplicates as module
 from slotwise.llm.components import connected_components
 from slotwise.llm.near_duplicates import near_duplicates
 
@@ -62,6 +63,35 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_texts_just_below_the_threshold_are_not_held_against_every_near_copy(spark, monkeypatch):
+    # Made-up words: 150 close copies of one text, and 60 whose edits take them out of reach.
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    places = range(2, 148, 6)
+
+    def edited(count):
+        words = list(base)
+        for place in rng.sample(places, count):
+            words[place] = f"x{rng.randrange(4)}"
+        return " ".join(words)
+
+    texts = [" ".join(base), *(edited(rng.randint(1, 3)) for _ in range(150))]
+    texts += [edited(rng.randint(5, 7)) for _ in range(60)]
+    sets = dict(enumerate(map(shingles, texts)))
+    pairs = [(a, b) for a in sets for b in sets if a < b]
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    compared, confirm = [], module._links
+
+    def counted(likely, *rest):
+        compared.append(likely.count())
+        return confirm(likely, *rest)
+
+    monkeypatch.setattr(module, "_links", counted)
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == smallest_reachable(sets, links)
+    assert compared[1] < 5 * len(texts)
+
+
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
     schema = "doc_id long, text string"
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f")]
