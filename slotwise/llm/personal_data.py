@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.llm.words import tidy
 from slotwise.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -192,7 +193,7 @@ def find_personal_data(
     kind = texts.schema["id"].dataType.simpleString()
     item = "struct<label: string, value: string, seed: boolean, likely: boolean, open: boolean, start: bigint, end: bigint>"
     found = materialize(texts.mapInArrow(
-        _search,
+        tidy(_search),
         f"id {kind}, row_key bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string, contexts array<{item}>",
     )).withColumn("row", F.monotonically_increasing_id())
     contexts = found.where(F.size("contexts") > 0).select("row", F.explode("contexts").alias("c")).select("row", "c.*")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.words import pieces as runs_of_rows
+from slotwise.llm.words import tidy
 
 SPACE = "▁"
 #: Characters of new words that are joined and indexed at a time.
@@ -279,5 +280,5 @@ def encode_texts(documents: DataFrame, serialized: bytes, id_column: str = "doc_
 
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    found = texts.mapInArrow(run, f"id {kind}, n_tokens bigint, token_ids array<int>, restored boolean")
+    found = texts.mapInArrow(tidy(run), f"id {kind}, n_tokens bigint, token_ids array<int>, restored boolean")
     return found.withColumnRenamed("id", id_column)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.words import pieces, shingle_sets, text_bytes, word_hashes
+from slotwise.llm.words import pieces, shingle_sets, text_bytes, tidy, word_hashes
 from slotwise.session import materialize
 
 BINS, PAIR_BINS = 32, 8
@@ -174,11 +174,11 @@ def quality_scores(
     the share of label 1, and a half without any label. Ids are integers.
     """
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    rows = materialize(texts.mapInArrow(_feature_rows, "id bigint, features binary"))
+    rows = materialize(texts.mapInArrow(tidy(_feature_rows), "id bigint, features binary"))
     known = labels.select(F.col(id_column).cast("bigint").alias("id"), F.col(label_column).cast("int").alias("label"))
     known = known.where("label IS NOT NULL").join(rows, "id").orderBy(F.xxhash64("id"), "id", "label").limit(sample)
     learned = known.select("label", "features").toArrow()
     packed = b"".join(learned["features"].to_pylist())
     model = fit(np.frombuffer(packed, dtype=np.float32).reshape(-1, FEATURES).astype(np.float64),
                 (learned["label"].to_numpy() > 0).astype(np.float64))
-    return rows.mapInArrow(_scored(model), "id bigint, score double").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(tidy(_scored(model)), "id bigint, score double").withColumnRenamed("id", id_column)
