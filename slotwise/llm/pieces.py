@@ -256,6 +256,10 @@ def _model(serialized: bytes) -> PieceModel:
     return _MODELS[key]
 
 
+#: Bytes of text encoded together; their ids are Python objects of many times the size.
+ENCODED_BYTES = 1 << 19
+
+
 def encode_texts(documents: DataFrame, serialized: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode every whole text with a SentencePiece model, given as its file's bytes.
 
@@ -267,7 +271,7 @@ def encode_texts(documents: DataFrame, serialized: bytes, id_column: str = "doc_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(serialized)
         for batch in batches:
-            for part in runs_of_rows(batch, "text"):
+            for part in runs_of_rows(batch, "text", ENCODED_BYTES):
                 texts = [x or "" for x in part.column("text").to_pylist()]
                 ids = model.encode(texts)
                 restored = [model.decode(x) == t.replace(SPACE, " ") for x, t in zip(ids, texts, strict=True)]
