@@ -55,3 +55,9 @@ def test_pages_shuffle_records_once_and_by_site(spark, large_sites, capsys):
     pages = queries.render_pages(spark, large_sites)
     assert text_shuffles(pages, capsys) == [(["meeting_json"], ["site_id"])]
     assert "Hope" in pages.first().page
+
+
+def test_refresh_shuffles_hashes_instead_of_records(spark, large_sites, capsys):
+    due = queries.forced_refresh(spark, large_sites)
+    assert text_shuffles(due, capsys) == []
+    assert [(r.site_id, r.changed) for r in due.collect()] == [("a", False)]
